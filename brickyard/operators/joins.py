@@ -48,28 +48,30 @@ def left_lookup(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     salts: int = 32,
     hot_share: float = 0.01,
+    extra: Column | None = None,
 ) -> DataFrame:
-    """``df LEFT JOIN lookup ON df.left_key = lookup.right_key``.
+    """``df LEFT JOIN lookup ON df.left_key = lookup.right_key [AND extra]``.
 
-    Repeated keys on the right multiply rows, and NULL never matches.  The
+    Repeated keys on the right multiply rows, and NULL never matches.
+    ``extra`` is a further condition over column names of both sides (for
+    example a validity range); it filters matches, never left rows.  The
     right key column is dropped from the result.
     """
     right = lookup.withColumnRenamed(right_key, "_rk")
+    more = extra if extra is not None else F.lit(True)
     if row_count_at_most(right, max_broadcast_rows):
-        joined = df.join(F.broadcast(right), df[left_key] == right["_rk"], "left")
+        joined = df.join(F.broadcast(right), (df[left_key] == right["_rk"]) & more, "left")
         return joined.drop("_rk")
     hot = hot_keys(df, left_key, share=hot_share)
-    if not hot:
-        joined = df.join(right, df[left_key] == right["_rk"], "left")
-        return joined.drop("_rk")
     # Spread each hot key over ``salts`` tasks: a fact row takes a salt from a
     # hash of its own values, and the dimension rows of hot keys are copied
-    # once per salt.  Cold keys keep salt 0 and are not copied.
-    is_hot = F.col(left_key).isin(hot)
+    # once per salt.  Cold keys keep salt 0 and are not copied.  NULL keys,
+    # which never match, are spread the same way.
+    is_hot = F.col(left_key).isin(hot) | F.col(left_key).isNull()
     salted = df.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*df.columns), F.lit(salts))).otherwise(0))
     copies = F.when(F.col("_rk").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     right = right.withColumn("_rsalt", F.explode(copies).cast("long"))
-    cond = (salted[left_key] == right["_rk"]) & (salted["_salt"] == right["_rsalt"])
+    cond = (salted[left_key] == right["_rk"]) & (salted["_salt"] == right["_rsalt"]) & more
     return salted.join(right, cond, "left").drop("_rk", "_salt", "_rsalt")
 
 

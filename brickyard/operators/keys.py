@@ -50,6 +50,40 @@ def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
     return F.when(key < bounds[mid], _search(key, bounds, lo, mid)).otherwise(_search(key, bounds, mid + 1, hi))
 
 
+def _bucketed(
+    df: DataFrame,
+    order: Sequence[str],
+    rows_per_bucket: int,
+    max_buckets: int,
+    samples_per_bucket: int,
+    seed: int,
+) -> tuple[DataFrame, int, int]:
+    """``df`` with its sort key and bucket columns, the number of buckets and the row count."""
+    key, _ = _sort_key(df, order)
+    keyed = df.withColumn(_KEY, key)
+    total = keyed.count()
+    buckets = max(1, min(max_buckets, math.ceil(total / rows_per_bucket)))
+    bucket = F.lit(0)
+    if buckets > 1:
+        fraction = min(1.0, buckets * samples_per_bucket / total)
+        dtype = keyed.schema[_KEY].dataType
+        sample = keyed.select(_KEY).sample(fraction=fraction, seed=seed).orderBy(_KEY).collect()
+        buckets = max(1, min(buckets, len(sample)))
+        picks = [sample[(j * len(sample)) // buckets][0] for j in range(1, buckets)]
+        bounds = [_literal(row, dtype) for row in picks]
+        if bounds:
+            bucket = _search(F.col(_KEY), bounds, 0, len(bounds))
+    return keyed.withColumn(_BUCKET, bucket.cast("int")), buckets, total
+
+
+def _offsets(per_bucket: dict[int, int], buckets: int) -> Column:
+    offsets, running = [], 0
+    for b in range(buckets):
+        offsets.append(running)
+        running += per_bucket.get(b, 0) or 0
+    return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_BUCKET) + 1)
+
+
 def dense_number(
     df: DataFrame,
     order: Sequence[str],
@@ -64,28 +98,48 @@ def dense_number(
     Ties are ordered by the remaining columns in column order, ascending with
     NULLs last.  The new column is placed first.
     """
-    key, _ = _sort_key(df, order)
-    keyed = df.withColumn(_KEY, key)
-    total = keyed.count()
-    buckets = max(1, min(max_buckets, math.ceil(total / rows_per_bucket)))
-    if buckets == 1:
-        bucket = F.lit(0)
-    else:
-        fraction = min(1.0, buckets * samples_per_bucket / total)
-        dtype = keyed.schema[_KEY].dataType
-        sample = keyed.select(_KEY).sample(fraction=fraction, seed=seed).orderBy(_KEY).collect()
-        if len(sample) < buckets:
-            buckets = max(1, len(sample))
-        picks = [sample[(j * len(sample)) // buckets][0] for j in range(1, buckets)]
-        bounds = [_literal(row, dtype) for row in picks]
-        bucket = _search(F.col(_KEY), bounds, 0, len(bounds)) if bounds else F.lit(0)
-    bucketed = keyed.withColumn(_BUCKET, bucket.cast("int"))
+    bucketed, buckets, total = _bucketed(df, order, rows_per_bucket, max_buckets, samples_per_bucket, seed)
     sizes = dict(bucketed.groupBy(_BUCKET).count().collect()) if buckets > 1 else {0: total}
-    offsets, running = [], 0
-    for b in range(buckets):
-        offsets.append(running)
-        running += sizes.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_BUCKET) + 1)
     w = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc())
-    numbered = bucketed.withColumn(name, (F.row_number().over(w) + offset).cast("long"))
+    numbered = bucketed.withColumn(name, (F.row_number().over(w) + _offsets(sizes, buckets)).cast("long"))
     return numbered.select(name, *df.columns)
+
+
+def running_total(
+    df: DataFrame,
+    order: Sequence[str],
+    weight: str,
+    name: str,
+    rows_per_bucket: int = 8_000_000,
+    max_buckets: int = 1024,
+    samples_per_bucket: int = 50,
+    seed: int = 7,
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows up to and including this one in ``order``.
+
+    Same bucketing as ``dense_number``; the per-bucket offsets are weight sums.
+    """
+    bucketed, buckets, _ = _bucketed(df, order, rows_per_bucket, max_buckets, samples_per_bucket, seed)
+    sums = dict(bucketed.groupBy(_BUCKET).agg(F.sum(weight)).collect())
+    w = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = bucketed.withColumn(name, (F.sum(weight).over(w) + _offsets(sums, buckets)).cast("long"))
+    return out.select(*df.columns, name)
+
+
+def rank_desc_within(df: DataFrame, group: str, value: str, name: str, **kw) -> DataFrame:
+    """Add ``name``: ``rank() OVER (PARTITION BY group ORDER BY value DESC NULLS LAST)``.
+
+    Rank is 1 + the number of rows of the group with a greater value (NULL
+    values rank after all others).  It is computed from the distinct (group,
+    value) pairs with a parallel running total, so one large group is spread
+    over many tasks instead of being sorted in one.  ``value`` must be numeric.
+    """
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_neg", -F.col(value))
+    cum = running_total(counts, [group, "_neg"], "_c", "_cum", **kw).withColumn("_before", F.col("_cum") - F.col("_c"))
+    cum = cum.select(F.col(group).alias("_g"), F.col(value).alias("_v"), "_before")
+    starts = cum.groupBy(F.col("_g").alias("_sg")).agg(F.min("_before").alias("_start"))
+    ranked = cum.join(starts, F.col("_g").eqNullSafe(F.col("_sg"))).select(
+        "_g", "_v", (F.col("_before") - F.col("_start") + 1).cast("int").alias(name)
+    )
+    joined = df.join(ranked, F.col(group).eqNullSafe(F.col("_g")) & F.col(value).eqNullSafe(F.col("_v")), "left")
+    return joined.drop("_g", "_v")

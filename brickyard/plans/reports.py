@@ -1,36 +1,304 @@
 """Reports over the star schema.
 
-Reports that need only dimension attributes read them through the natural
-keys (see ``gold.sales_with_attributes``), and aggregate before any large
-shuffle: order lines are first summed per (attribute, customer) next to the
-scan, so a customer holding a large share of the lines reaches the customer
-join as a handful of rows.
+Additive reports (sums and line counts by product or customer attributes)
+are computed from the order lines through the natural keys with
+``star_rollup``: lines are summed per (group, customer) next to the scan,
+before the customer lookup shuffles, so a customer holding a large share of
+the lines reaches that shuffle as a handful of rows.  The fact's join
+fan-out (a product number or customer id on several dimension rows) is kept
+by weighting each line with the number of rows it would match.
+
+Reports that need surrogate keys or distinct counts read the fact itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.operators.joins import left_lookup
+from brickyard.operators.keys import rank_desc_within
+
+
+def month_start(c: str | Column) -> Column:
+    """First day of the calendar month of a date."""
+    return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
+
+
+def months_between_calendar(later: Column, earlier: Column) -> Column:
+    """Whole calendar months from ``earlier`` to ``later``: year difference * 12 + month difference."""
+    return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
+
+
+def _multiplicity(rows: DataFrame, key: str) -> DataFrame:
+    """Keys held by two or more rows, with their row count; any other key matches at most once."""
+    counted = rows.groupBy(F.col(key).alias("_mk")).agg(F.count(F.lit(1)).alias("_m"))
+    return counted.where((F.col("_m") > 1) & F.col("_mk").isNotNull())
+
+
+def star_rollup(
+    sales: DataFrame,
+    product_rows: DataFrame,
+    customer_rows: DataFrame,
+    product_attrs: list[str],
+    customer_attrs: dict[str, Column],
+    line_keys: dict[str, Column],
+    sums: dict[str, Column],
+    lines_name: str | None = None,
+) -> DataFrame:
+    """Sums over the sales fact grouped by product attributes, customer attributes and line keys.
+
+    The result equals grouping the fact joined to both dimensions, but
+    neither dimension is numbered and the fact is never built.
+    """
+    cols = [F.col("slsPrdKey"), F.col("slsCustId")]
+    cols += [c.alias(a) for a, c in line_keys.items()] + [c.alias(a) for a, c in sums.items()]
+    lines = sales.select(*cols)
+    if product_attrs:
+        p = product_rows.select(F.col("productNumber").alias("_pn"), *product_attrs)
+        lines = left_lookup(lines, p, "slsPrdKey", "_pn").withColumn("_w", F.lit(1).cast("long"))
+    else:
+        lines = left_lookup(lines, _multiplicity(product_rows, "productNumber"), "slsPrdKey", "_mk")
+        lines = lines.withColumn("_w", F.coalesce(F.col("_m"), F.lit(1)).cast("long")).drop("_m")
+    group = [*product_attrs, *line_keys]
+    partial = lines.groupBy(*group, "slsCustId").agg(
+        *[F.sum(F.col(a) * F.col("_w")).alias(a) for a in sums], F.sum("_w").alias("_lines")
+    )
+    if customer_attrs:
+        c = customer_rows.select(F.col("customerId").alias("_cid"), *[e.alias(a) for a, e in customer_attrs.items()])
+        joined = left_lookup(partial, c, "slsCustId", "_cid").withColumn("_cw", F.lit(1).cast("long"))
+    else:
+        joined = left_lookup(partial, _multiplicity(customer_rows, "customerId"), "slsCustId", "_mk")
+        joined = joined.withColumn("_cw", F.coalesce(F.col("_m"), F.lit(1)).cast("long"))
+    out = joined.groupBy(*group, *customer_attrs).agg(
+        *[F.sum(F.col(a) * F.col("_cw")).cast("long").alias(a) for a in sums],
+        F.sum(F.col("_lines") * F.col("_cw")).cast("long").alias(lines_name or "_lines"),
+    )
+    return out if lines_name else out.drop("_lines")
+
+
+def fact_rows_with(
+    sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, product_attrs: list[str], line_cols: dict[str, Column]
+) -> DataFrame:
+    """The fact's row multiset (with fan-out) carrying product attributes and chosen line columns."""
+    lines = sales.select("slsPrdKey", "slsCustId", *[c.alias(a) for a, c in line_cols.items()])
+    p = product_rows.select(F.col("productNumber").alias("_pn"), *product_attrs)
+    lines = left_lookup(lines, p, "slsPrdKey", "_pn")
+    lines = left_lookup(lines, _multiplicity(customer_rows, "customerId"), "slsCustId", "_mk")
+    copies = F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_m"), F.lit(1)).cast("int")))
+    return lines.select(*product_attrs, *line_cols, copies.alias("_copy")).drop("_copy")
 
 
 def sales_by_category_country(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
-    """Total sales and line count per (product category, customer country).
+    """Total sales and line count per (product category, customer country); NULL is its own group."""
+    return star_rollup(
+        sales, product_rows, customer_rows, ["category"], {"country": F.col("country")}, {},
+        {"totalSales": F.col("slsSales")}, lines_name="orderLines",
+    )
+
+
+def category_share(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """Each category's sales and its share of all sales."""
+    per = star_rollup(sales, product_rows, customer_rows, ["category"], {}, {}, {"totalSales": F.col("slsSales")})
+    grand = F.sum("totalSales").over(Window.partitionBy(F.lit(1)))
+    return per.select("category", "totalSales", (F.col("totalSales") / grand).cast("double").alias("share"))
+
+
+def sales_yoy_by_category(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """Yearly sales per category with the prior year's sales and the change."""
+    dated = sales.where(F.col("slsOrderDt").isNotNull())
+    per = star_rollup(
+        dated, product_rows, customer_rows, ["category"], {},
+        {"orderYear": F.year("slsOrderDt").cast("int")}, {"totalSales": F.col("slsSales")},
+    )
+    w = Window.partitionBy("category").orderBy("orderYear")
+    prev_year, prev_sales = F.lag("orderYear").over(w), F.lag("totalSales").over(w)
+    prior = F.when(prev_year == F.col("orderYear") - 1, prev_sales)
+    out = per.withColumn("priorYearSales", prior)
+    change = F.col("totalSales") - F.col("priorYearSales")
+    pct = F.when(F.col("priorYearSales") != 0, change / F.col("priorYearSales"))
+    return out.select(
+        "category", "orderYear", "totalSales", "priorYearSales",
+        change.alias("yoyChange"), pct.cast("double").alias("yoyPct"),
+    )
+
+
+def sales_trend_fit(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """Least-squares line through monthly sales per category; x counts months from January 2019."""
+    dated = sales.where(F.col("slsOrderDt").isNotNull())
+    x = (F.year("slsOrderDt") - 2019) * 12 + (F.month("slsOrderDt") - 1)
+    monthly = star_rollup(dated, product_rows, customer_rows, ["category"], {}, {"x": x}, {"y": F.col("slsSales")})
+    points = monthly.where(F.col("y").isNotNull()).select("category", F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    fit = points.groupBy("category").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.regr_slope("y", "x").alias("slope"),
+        F.regr_intercept("y", "x").alias("intercept"),
+        F.regr_r2("y", "x").alias("_r2"),
+        F.var_pop("y").alias("_vy"),
+    )
+    enough = F.col("months") >= 2
+    return fit.select(
+        "category",
+        F.col("months").cast("long"),
+        F.when(enough, F.col("slope")).alias("slope"),
+        F.when(enough, F.col("intercept")).alias("intercept"),
+        F.when(enough & (F.col("_vy") > 0), F.col("_r2")).alias("r2"),
+    )
+
+
+def agg_sales_monthly(fact: DataFrame) -> DataFrame:
+    """Monthly sales, units, orders and customers with a running total and the change from the prior month."""
+    monthly = (
+        fact.where(F.col("orderDate").isNotNull())
+        .groupBy(month_start("orderDate").alias("orderMonth"))
+        .agg(
+            F.sum("salesAmount").cast("long").alias("totalSales"),
+            F.sum("quantity").cast("long").alias("totalQuantity"),
+            F.count_distinct("orderNumber").alias("orders"),
+            F.count_distinct("customerKey").alias("customers"),
+        )
+    )
+    # One row per month: a window over all months is small.
+    w = Window.partitionBy(F.lit(1)).orderBy("orderMonth")
+    running = F.sum("totalSales").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    prev_month, prev_sales = F.lag("orderMonth").over(w), F.lag("totalSales").over(w)
+    change = F.when(prev_month == F.add_months("orderMonth", -1), F.col("totalSales") - prev_sales)
+    return monthly.select(
+        "orderMonth", "totalSales", "totalQuantity", F.col("orders").cast("long"), F.col("customers").cast("long"),
+        running.cast("long").alias("runningSales"), change.cast("long").alias("changeFromPrior"),
+    )
+
+
+def report_customer_orders(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Orders, spend, units and first and last order per customer key.
 
-    Lines take the category of every product row matching their product
-    number and the country of every customer row matching their customer id;
-    a miss gives NULL, which forms its own group.
+    The fact is aggregated per key first; only the small per-customer result
+    meets the dimension.
     """
-    lines = sales.select("slsPrdKey", "slsCustId", "slsSales")
-    categories = product_rows.select(F.col("productNumber").alias("_pn"), "category")
-    with_category = left_lookup(lines, categories, "slsPrdKey", "_pn")
-    per_customer = with_category.groupBy("category", "slsCustId").agg(
-        F.sum("slsSales").alias("_sales"), F.count(F.lit(1)).alias("_lines")
-    )
-    countries = customer_rows.select(F.col("customerId").alias("_cid"), "country")
-    with_country = left_lookup(per_customer, countries, "slsCustId", "_cid")
-    return with_country.groupBy("category", "country").agg(
-        F.sum("_sales").cast("long").alias("totalSales"),
-        F.sum("_lines").cast("long").alias("orderLines"),
+    per = fact.where(F.col("customerKey").isNotNull()).groupBy("customerKey").agg(
+        F.count_distinct("orderNumber").cast("long").alias("orders"),
+        F.sum("salesAmount").cast("long").alias("totalSales"),
+        F.sum("quantity").cast("long").alias("totalQuantity"),
+        F.min("orderDate").alias("firstOrderDate"),
+        F.max("orderDate").alias("lastOrderDate"),
     )
+    d = dim_customer.select(F.col("customerKey").alias("_ck"), "customerId", "customerNumber")
+    joined = left_lookup(per, d, "customerKey", "_ck")
+    return joined.select(
+        "customerKey", "customerId", "customerNumber", "orders", "totalSales", "totalQuantity", "firstOrderDate", "lastOrderDate"
+    )
+
+
+def customer_segments_rule(customer_orders: DataFrame, vip_sales: int = 5000, loyal_months: int = 12) -> DataFrame:
+    """VIP, Regular or New from relationship length in months and total spend."""
+    span = months_between_calendar(F.col("lastOrderDate"), F.col("firstOrderDate"))
+    long_enough = F.col("lifespanMonths") >= loyal_months
+    segment = (
+        F.when(long_enough & (F.col("totalSales") > vip_sales), "VIP")
+        .when(long_enough & (F.coalesce(F.col("totalSales") <= vip_sales, F.lit(True))), "Regular")
+        .otherwise("New")
+    )
+    return customer_orders.select("customerKey", span.alias("lifespanMonths"), "totalSales").withColumn("segment", segment)
+
+
+def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Sales, units, orders, cost, margin and in-category sales rank per sold product.
+
+    Cost is constant per product row, so total cost is cost times the summed
+    quantity; the fact is aggregated per key before meeting the dimension.
+    """
+    per = fact.where(F.col("productKey").isNotNull()).groupBy("productKey").agg(
+        F.sum("salesAmount").cast("long").alias("totalSales"),
+        F.sum("quantity").cast("long").alias("totalQuantity"),
+        F.count_distinct("orderNumber").cast("long").alias("orders"),
+    )
+    d = dim_products.select(F.col("productKey").alias("_pk"), "productNumber", "productName", "category", "cost")
+    joined = left_lookup(per, d, "productKey", "_pk")
+    total_cost = (F.col("cost").cast("long") * F.col("totalQuantity")).alias("totalCost")
+    out = joined.select(
+        "productKey", "productNumber", "productName", "category", "totalSales", "totalQuantity", "orders", total_cost,
+    ).withColumn("margin", F.col("totalSales") - F.col("totalCost"))
+    return rank_desc_within(out, "category", "totalSales", "salesRank")
+
+
+def top_products_per_category(performance: DataFrame, top: int = 5) -> DataFrame:
+    """Products ranked within the top ``top`` of their category, ties included."""
+    return performance.where(F.col("salesRank") <= top).select("category", "productKey", "productNumber", "totalSales", "salesRank")
+
+
+def fulfilment_lead_times(sales: DataFrame) -> DataFrame:
+    """Per order month: lines, days to ship, shipments before order and after due date."""
+    dated = sales.where(F.col("slsOrderDt").isNotNull())
+    days = F.datediff("slsShipDt", "slsOrderDt")
+    return dated.groupBy(month_start("slsOrderDt").alias("orderMonth")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg(days).cast("double").alias("avgDaysToShip"),
+        F.max(days).cast("int").alias("maxDaysToShip"),
+        F.count_if(F.col("slsShipDt") < F.col("slsOrderDt")).cast("long").alias("shipBeforeOrder"),
+        F.count_if(F.col("slsShipDt") > F.col("slsDueDt")).cast("long").alias("shippedAfterDue"),
+    )
+
+
+def customer_months(sales: DataFrame) -> DataFrame:
+    """Distinct (customer, order month) pairs of dated lines with a customer id."""
+    active = sales.where(F.col("slsOrderDt").isNotNull() & F.col("slsCustId").isNotNull())
+    return active.select("slsCustId", month_start("slsOrderDt").alias("orderMonth")).distinct()
+
+
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Customers of each first-order month still ordering 0, 1, 2, ... months later."""
+    months = customer_months(sales)
+    cohorts = months.groupBy("slsCustId").agg(F.min("orderMonth").alias("cohortMonth"))
+    sizes = cohorts.groupBy("cohortMonth").agg(F.count(F.lit(1)).alias("cohortSize"))
+    activity = months.join(cohorts, "slsCustId").select(
+        "cohortMonth", months_between_calendar(F.col("orderMonth"), F.col("cohortMonth")).alias("monthsSince")
+    )
+    counts = activity.groupBy("cohortMonth", "monthsSince").agg(F.count(F.lit(1)).alias("activeCustomers"))
+    out = counts.join(sizes, "cohortMonth")
+    return out.select(
+        "cohortMonth", "monthsSince", F.col("activeCustomers").cast("long"), F.col("cohortSize").cast("long"),
+        (F.col("activeCustomers") / F.col("cohortSize")).cast("double").alias("retention"),
+    )
+
+
+def new_vs_returning_monthly(sales: DataFrame) -> DataFrame:
+    """Active customers per month split into first-time and returning."""
+    months = customer_months(sales)
+    cohorts = months.groupBy("slsCustId").agg(F.min("orderMonth").alias("orderMonth"))
+    new = cohorts.groupBy("orderMonth").agg(F.count(F.lit(1)).alias("newCustomers"))
+    active = months.groupBy("orderMonth").agg(F.count(F.lit(1)).alias("activeCustomers"))
+    out = active.join(new, "orderMonth", "left").fillna(0, ["newCustomers"])
+    return out.select(
+        "orderMonth", F.col("activeCustomers").cast("long"), F.col("newCustomers").cast("long"),
+        (F.col("activeCustomers") - F.col("newCustomers")).cast("long").alias("returningCustomers"),
+    )
+
+
+def age_in_years(birth: Column, as_of: dt.date) -> Column:
+    """Whole years from ``birth`` to ``as_of``."""
+    ref = F.lit(as_of)
+    before_birthday = (F.month(ref) < F.month(birth)) | ((F.month(ref) == F.month(birth)) & (F.dayofmonth(ref) < F.dayofmonth(birth)))
+    return F.year(ref) - F.year(birth) - F.when(before_birthday, 1).otherwise(0)
+
+
+def age_band(birth: Column, as_of: dt.date) -> Column:
+    age = age_in_years(birth, as_of)
+    return (
+        F.when(birth.isNull(), "unknown").when(age < 30, "under 30").when(age < 40, "30-39")
+        .when(age < 50, "40-49").when(age < 60, "50-59").otherwise("60 and over")
+    )
+
+
+def customer_age_bands(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """Customer dimension rows and fact sales per age band on ``as_of``."""
+    band = age_band(F.col("birthDate"), as_of)
+    customers = customer_rows.groupBy(band.alias("ageBand")).agg(F.count(F.lit(1)).cast("long").alias("customers"))
+    sold = star_rollup(sales, product_rows, customer_rows, [], {"ageBand": band}, {}, {"totalSales": F.col("slsSales")})
+    return customers.join(sold, "ageBand", "left").select("ageBand", "customers", "totalSales")
+
+
+def customers_by_country_gender(customer_rows: DataFrame) -> DataFrame:
+    """Customer dimension rows per (country, gender)."""
+    return customer_rows.groupBy("country", "gender").agg(F.count(F.lit(1)).cast("long").alias("customers"))

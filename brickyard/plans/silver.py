@@ -116,3 +116,26 @@ def build_silver(raw: dict[str, DataFrame], as_of: dt.date, load_ts: dt.datetime
         "erpLocA101": silver_locations(raw["erp_loc_a101"], load_ts),
         "erpPxCatG1V2": silver_categories(raw["erp_px_cat_g1v2"], load_ts),
     }
+
+
+def product_versions_with_previous_cost(raw: DataFrame) -> DataFrame:
+    """Each clean product version with the preceding version's cost and the change.
+
+    Versions are ordered within their full source key exactly as
+    ``silver_products`` orders them, in the same window.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("prdKey").orderBy(F.col("prdStartDt").asc_nulls_last(), F.col("prdId").asc_nulls_last())
+    cost = F.coalesce(F.col("prdCost"), F.lit(0))
+    previous = F.lag(cost).over(w)
+    return raw.select(
+        "prdId",
+        R.category_id("prdKey").alias("catId"),
+        R.product_number("prdKey").alias("prdKey"),
+        F.col("prdStartDt").cast("date").alias("prdStartDt"),
+        F.date_sub(F.lead(F.col("prdStartDt")).over(w).cast("date"), 1).alias("prdEndDt"),
+        cost.alias("prdCost"),
+        previous.alias("previousCost"),
+        (cost - previous).alias("costChange"),
+    )
