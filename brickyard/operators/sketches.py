@@ -1,0 +1,74 @@
+"""One-pass frequency sketch: Misra-Gries heavy hitters, merged across tasks.
+
+Each task summarises its rows into at most ``k`` (value, count) counters;
+summaries of different tasks are merged by adding counts and reducing to
+``k`` counters again (Agarwal et al., "Mergeable Summaries", 2012).  Every
+estimate is a lower bound of the true count and falls short of it by at most
+N / (k + 1), where N is the number of rows summarised.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "value string, count long, rows long"
+
+
+def _summaries(column: str, k: int):
+    """The per-task summarising function.
+
+    It is built as a closure with everything it needs inside, so Spark ships
+    it to the Python workers by value and they need not import this package.
+    """
+
+    def reduce_to(counts: pd.Series) -> pd.Series:
+        # Keep the k largest counters, each lowered by the (k+1)-th largest count.
+        if len(counts) <= k:
+            return counts
+        ordered = counts.sort_values(ascending=False, kind="stable")
+        kept = ordered.iloc[:k] - ordered.iloc[k]
+        return kept[kept > 0]
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            counts = batch[column].value_counts(dropna=True)
+            acc = counts if acc.empty else acc.add(counts, fill_value=0)
+            if len(acc) > 4 * k:
+                acc = reduce_to(acc)
+        acc = reduce_to(acc)
+        out = pd.DataFrame({"value": acc.index.astype(str), "count": acc.to_numpy(dtype="int64"), "rows": 0})
+        total = pd.DataFrame({"value": [None], "count": [0], "rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, report_share: float, max_error: float) -> DataFrame:
+    """Values of ``column`` holding at least ``report_share`` of all rows, with estimated counts.
+
+    Every value at or above ``report_share`` of the rows is returned, no value
+    below ``report_share - max_error`` is, and every estimate is within
+    ``max_error`` of the rows of the true count.  NULL is never reported but
+    its rows count towards the total.  The data is read once; only the
+    per-task summaries (at most ``k`` rows each) are shuffled.
+    """
+    k = math.ceil(2 / max_error)
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_summaries(column, k), _SUMMARY_SCHEMA)
+    merged = summaries.groupBy("value").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+    total = merged.agg(F.sum("rows")).collect()[0][0] or 0
+    counters = merged.where(F.col("value").isNotNull())
+    top = [r[0] for r in counters.orderBy(F.desc("count")).select("count").limit(k + 1).collect()]
+    cut = top[k] if len(top) > k else 0
+    threshold = (report_share - max_error) * total
+    estimate = (F.col("count") - F.lit(cut)).cast("double")
+    return counters.select(F.col("value").alias(column), estimate.alias("estimatedCount")).where(
+        (F.col("estimatedCount") > 0) & (F.col("estimatedCount") >= F.lit(threshold))
+    )
