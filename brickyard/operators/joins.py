@@ -70,7 +70,7 @@ def left_lookup(
     is_hot = F.col(left_key).isin(hot) | F.col(left_key).isNull()
     salted = df.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*df.columns), F.lit(salts))).otherwise(0))
     copies = F.when(F.col("_rk").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    right = right.withColumn("_rsalt", F.explode(copies).cast("long"))
+    right = right.withColumn("_rsalt", F.explode(copies.cast("array<bigint>")))
     cond = (salted[left_key] == right["_rk"]) & (salted["_salt"] == right["_rsalt"]) & more
     return salted.join(right, cond, "left").drop("_rk", "_salt", "_rsalt")
 
