@@ -49,17 +49,20 @@ def left_lookup(
     salts: int = 32,
     hot_share: float = 0.01,
     extra: Column | None = None,
+    right_rows: int | None = None,
 ) -> DataFrame:
     """``df LEFT JOIN lookup ON df.left_key = lookup.right_key [AND extra]``.
 
     Repeated keys on the right multiply rows, and NULL never matches.
     ``extra`` is a further condition over column names of both sides (for
     example a validity range); it filters matches, never left rows.  The
-    right key column is dropped from the result.
+    right key column is dropped from the result.  ``right_rows``, when the
+    caller already knows the lookup's row count, saves counting it again.
     """
     right = lookup.withColumnRenamed(right_key, "_rk")
     more = extra if extra is not None else F.lit(True)
-    if row_count_at_most(right, max_broadcast_rows):
+    small = right_rows <= max_broadcast_rows if right_rows is not None else row_count_at_most(right, max_broadcast_rows)
+    if small:
         joined = df.join(F.broadcast(right), (df[left_key] == right["_rk"]) & more, "left")
         return joined.drop("_rk")
     hot = hot_keys(df, left_key, share=hot_share)

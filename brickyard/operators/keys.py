@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brickyard.operators.materialize import materialize
+
 _KEY = "_sortKey"
 _BUCKET = "_bucket"
 
@@ -57,11 +59,12 @@ def _bucketed(
     max_buckets: int,
     samples_per_bucket: int,
     seed: int,
+    total: int | None = None,
 ) -> tuple[DataFrame, int, int]:
     """``df`` with its sort key and bucket columns, the number of buckets and the row count."""
     key, _ = _sort_key(df, order)
     keyed = df.withColumn(_KEY, key)
-    total = keyed.count()
+    total = keyed.count() if total is None else total
     buckets = max(1, min(max_buckets, math.ceil(total / rows_per_bucket)))
     bucket = F.lit(0)
     if buckets > 1:
@@ -92,13 +95,15 @@ def dense_number(
     max_buckets: int = 1024,
     samples_per_bucket: int = 50,
     seed: int = 7,
+    total: int | None = None,
 ) -> DataFrame:
     """Add ``name`` (bigint): 1..N over ``order`` ascending, NULLs last.
 
     Ties are ordered by the remaining columns in column order, ascending with
-    NULLs last.  The new column is placed first.
+    NULLs last.  The new column is placed first.  ``total``, the row count of
+    ``df`` when already known, saves one pass.
     """
-    bucketed, buckets, total = _bucketed(df, order, rows_per_bucket, max_buckets, samples_per_bucket, seed)
+    bucketed, buckets, total = _bucketed(df, order, rows_per_bucket, max_buckets, samples_per_bucket, seed, total)
     sizes = dict(bucketed.groupBy(_BUCKET).count().collect()) if buckets > 1 else {0: total}
     w = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc())
     numbered = bucketed.withColumn(name, (F.row_number().over(w) + _offsets(sizes, buckets)).cast("long"))
@@ -114,12 +119,13 @@ def running_total(
     max_buckets: int = 1024,
     samples_per_bucket: int = 50,
     seed: int = 7,
+    total: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over all rows up to and including this one in ``order``.
 
     Same bucketing as ``dense_number``; the per-bucket offsets are weight sums.
     """
-    bucketed, buckets, _ = _bucketed(df, order, rows_per_bucket, max_buckets, samples_per_bucket, seed)
+    bucketed, buckets, _ = _bucketed(df, order, rows_per_bucket, max_buckets, samples_per_bucket, seed, total)
     sums = dict(bucketed.groupBy(_BUCKET).agg(F.sum(weight)).collect())
     w = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = bucketed.withColumn(name, (F.sum(weight).over(w) + _offsets(sums, buckets)).cast("long"))
@@ -134,8 +140,8 @@ def rank_desc_within(df: DataFrame, group: str, value: str, name: str, **kw) ->
     value) pairs with a parallel running total, so one large group is spread
     over many tasks instead of being sorted in one.  ``value`` must be numeric.
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_neg", -F.col(value))
-    cum = running_total(counts, [group, "_neg"], "_c", "_cum", **kw).withColumn("_before", F.col("_cum") - F.col("_c"))
+    pairs = materialize(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_neg", -F.col(value)))
+    cum = running_total(pairs.df, [group, "_neg"], "_c", "_cum", total=pairs.rows, **kw).withColumn("_before", F.col("_cum") - F.col("_c"))
     cum = cum.select(F.col(group).alias("_g"), F.col(value).alias("_v"), "_before")
     starts = cum.groupBy(F.col("_g").alias("_sg")).agg(F.min("_before").alias("_start"))
     ranked = cum.join(starts, F.col("_g").eqNullSafe(F.col("_sg"))).select(

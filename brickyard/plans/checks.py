@@ -125,7 +125,13 @@ def check_product_number_dupes(product_rows: DataFrame) -> DataFrame:
     return Q.duplicate_keys(product_rows, ["productNumber"])
 
 
-def check_fact_integrity(fact: DataFrame, dim_customer: DataFrame, dim_products: DataFrame) -> DataFrame:
+def check_fact_integrity(
+    fact: DataFrame,
+    dim_customer: DataFrame,
+    dim_products: DataFrame,
+    customer_count: int | None = None,
+    product_count: int | None = None,
+) -> DataFrame:
     """Fact rows that found no customer or no product, with both dimensions' columns alongside.
 
     Only the misses are joined back to the dimensions, so the lookups see a
@@ -136,7 +142,8 @@ def check_fact_integrity(fact: DataFrame, dim_customer: DataFrame, dim_products:
     product_cols = [c for c in dim_products.columns if c != "productKey"]
     c = dim_customer.select(F.col("customerKey").alias("_ck"), *customer_cols)
     p = dim_products.select(F.col("productKey").alias("_pk"), *product_cols)
-    joined = left_lookup(left_lookup(misses, c, "customerKey", "_ck"), p, "productKey", "_pk")
+    with_customer = left_lookup(misses, c, "customerKey", "_ck", right_rows=customer_count)
+    joined = left_lookup(with_customer, p, "productKey", "_pk", right_rows=product_count)
     return joined.select(*fact.columns, *customer_cols, *product_cols)
 
 
@@ -232,3 +239,27 @@ def bronze_completeness(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("tableName", "r.columnName", F.col("rowCount").cast("long"), "r.nullCount", "r.blankCount", "r.distinctCount")
+
+
+def check_sales_orphans(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean order lines per kind of unresolved reference: unknown customer id, unknown product number.
+
+    A line counts under a kind when its key is NULL or matches no clean
+    record (customers by ``cstId``, current and past product versions by
+    product number).  One row per kind with lines, distinct keys and sales.
+    """
+    known_customers = customers.select(F.col("cstId").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    known_products = products.select(F.col("prdKey").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    lines = sales.select("slsCustId", "slsPrdKey", "slsSales")
+
+    def orphans(kind: str, key: str, known: DataFrame) -> DataFrame:
+        missing = lines.join(known, lines[key] == known["_k"], "left_anti")
+        return missing.groupBy(F.lit(kind).alias("kind")).agg(
+            F.count(F.lit(1)).cast("long").alias("lines"),
+            F.count_distinct(F.col(key).cast("string")).cast("long").alias("distinctKeys"),
+            F.sum("slsSales").cast("long").alias("totalSales"),
+        )
+
+    return orphans("unknown_customer", "slsCustId", known_customers).unionByName(
+        orphans("unknown_product", "slsPrdKey", known_products)
+    )

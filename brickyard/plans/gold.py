@@ -81,16 +81,25 @@ def dim_products(products: DataFrame, categories: DataFrame, **kw) -> DataFrame:
     return dense_number(product_rows(products, categories), ["startDate", "productNumber"], "productKey", **kw)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, **kw) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    product_count: int | None = None,
+    customer_count: int | None = None,
+    **kw,
+) -> DataFrame:
     """Order lines with natural keys replaced by the dimensions' surrogate keys.
 
     Every line gets the current product version whatever its order date.  Only
-    the two key columns of each dimension take part in the joins.
+    the two key columns of each dimension take part in the joins.  The
+    dimensions' row counts, when known, decide the join strategy without
+    another pass.
     """
     p = products.select(F.col("productNumber").alias("_pn"), "productKey")
     c = customers.select(F.col("customerId").alias("_cid"), "customerKey")
-    with_product = left_lookup(sales, p, "slsPrdKey", "_pn", **kw)
-    with_customer = left_lookup(with_product, c, "slsCustId", "_cid", **kw)
+    with_product = left_lookup(sales, p, "slsPrdKey", "_pn", right_rows=product_count, **kw)
+    with_customer = left_lookup(with_product, c, "slsCustId", "_cid", right_rows=customer_count, **kw)
     return with_customer.select(
         F.col("slsOrdNum").alias("orderNumber"),
         "productKey",
@@ -110,6 +119,8 @@ def sales_with_attributes(
     customers: DataFrame,
     product_columns: list[str],
     customer_columns: list[str],
+    product_count: int | None = None,
+    customer_count: int | None = None,
     **kw,
 ) -> DataFrame:
     """Order lines with chosen dimension attributes, looked up on the natural keys.
@@ -121,4 +132,5 @@ def sales_with_attributes(
     """
     p = products.select(F.col("productNumber").alias("_pn"), *product_columns)
     c = customers.select(F.col("customerId").alias("_cid"), *customer_columns)
-    return left_lookup(left_lookup(sales, p, "slsPrdKey", "_pn", **kw), c, "slsCustId", "_cid", **kw)
+    with_product = left_lookup(sales, p, "slsPrdKey", "_pn", right_rows=product_count, **kw)
+    return left_lookup(with_product, c, "slsCustId", "_cid", right_rows=customer_count, **kw)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from brickyard.operators.joins import left_lookup
 from brickyard.operators.keys import rank_desc_within
+from brickyard.operators.materialize import materialize
 
 
 def month_start(c: str | Column) -> Column:
@@ -47,20 +48,24 @@ def star_rollup(
     line_keys: dict[str, Column],
     sums: dict[str, Column],
     lines_name: str | None = None,
+    product_count: int | None = None,
+    customer_count: int | None = None,
 ) -> DataFrame:
     """Sums over the sales fact grouped by product attributes, customer attributes and line keys.
 
     The result equals grouping the fact joined to both dimensions, but
-    neither dimension is numbered and the fact is never built.
+    neither dimension is numbered and the fact is never built.  The row
+    counts of the dimension rows, when known, bound every lookup side built
+    from them, so no lookup needs a counting pass.
     """
     cols = [F.col("slsPrdKey"), F.col("slsCustId")]
     cols += [c.alias(a) for a, c in line_keys.items()] + [c.alias(a) for a, c in sums.items()]
     lines = sales.select(*cols)
     if product_attrs:
         p = product_rows.select(F.col("productNumber").alias("_pn"), *product_attrs)
-        lines = left_lookup(lines, p, "slsPrdKey", "_pn").withColumn("_w", F.lit(1).cast("long"))
+        lines = left_lookup(lines, p, "slsPrdKey", "_pn", right_rows=product_count).withColumn("_w", F.lit(1).cast("long"))
     else:
-        lines = left_lookup(lines, _multiplicity(product_rows, "productNumber"), "slsPrdKey", "_mk")
+        lines = left_lookup(lines, _multiplicity(product_rows, "productNumber"), "slsPrdKey", "_mk", right_rows=product_count)
         lines = lines.withColumn("_w", F.coalesce(F.col("_m"), F.lit(1)).cast("long")).drop("_m")
     group = [*product_attrs, *line_keys]
     partial = lines.groupBy(*group, "slsCustId").agg(
@@ -68,9 +73,9 @@ def star_rollup(
     )
     if customer_attrs:
         c = customer_rows.select(F.col("customerId").alias("_cid"), *[e.alias(a) for a, e in customer_attrs.items()])
-        joined = left_lookup(partial, c, "slsCustId", "_cid").withColumn("_cw", F.lit(1).cast("long"))
+        joined = left_lookup(partial, c, "slsCustId", "_cid", right_rows=customer_count).withColumn("_cw", F.lit(1).cast("long"))
     else:
-        joined = left_lookup(partial, _multiplicity(customer_rows, "customerId"), "slsCustId", "_mk")
+        joined = left_lookup(partial, _multiplicity(customer_rows, "customerId"), "slsCustId", "_mk", right_rows=customer_count)
         joined = joined.withColumn("_cw", F.coalesce(F.col("_m"), F.lit(1)).cast("long"))
     out = joined.groupBy(*group, *customer_attrs).agg(
         *[F.sum(F.col(a) * F.col("_cw")).cast("long").alias(a) for a in sums],
@@ -80,38 +85,44 @@ def star_rollup(
 
 
 def fact_rows_with(
-    sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, product_attrs: list[str], line_cols: dict[str, Column]
+    sales: DataFrame,
+    product_rows: DataFrame,
+    customer_rows: DataFrame,
+    product_attrs: list[str],
+    line_cols: dict[str, Column],
+    product_count: int | None = None,
+    customer_count: int | None = None,
 ) -> DataFrame:
     """The fact's row multiset (with fan-out) carrying product attributes and chosen line columns."""
     lines = sales.select("slsPrdKey", "slsCustId", *[c.alias(a) for a, c in line_cols.items()])
     p = product_rows.select(F.col("productNumber").alias("_pn"), *product_attrs)
-    lines = left_lookup(lines, p, "slsPrdKey", "_pn")
-    lines = left_lookup(lines, _multiplicity(customer_rows, "customerId"), "slsCustId", "_mk")
+    lines = left_lookup(lines, p, "slsPrdKey", "_pn", right_rows=product_count)
+    lines = left_lookup(lines, _multiplicity(customer_rows, "customerId"), "slsCustId", "_mk", right_rows=customer_count)
     copies = F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_m"), F.lit(1)).cast("int")))
     return lines.select(*product_attrs, *line_cols, copies.alias("_copy")).drop("_copy")
 
 
-def sales_by_category_country(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+def sales_by_category_country(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, product_count: int | None = None, customer_count: int | None = None) -> DataFrame:
     """Total sales and line count per (product category, customer country); NULL is its own group."""
     return star_rollup(
         sales, product_rows, customer_rows, ["category"], {"country": F.col("country")}, {},
-        {"totalSales": F.col("slsSales")}, lines_name="orderLines",
+        {"totalSales": F.col("slsSales")}, lines_name="orderLines", product_count=product_count, customer_count=customer_count,
     )
 
 
-def category_share(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+def category_share(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, product_count: int | None = None, customer_count: int | None = None) -> DataFrame:
     """Each category's sales and its share of all sales."""
-    per = star_rollup(sales, product_rows, customer_rows, ["category"], {}, {}, {"totalSales": F.col("slsSales")})
+    per = star_rollup(sales, product_rows, customer_rows, ["category"], {}, {}, {"totalSales": F.col("slsSales")}, product_count=product_count, customer_count=customer_count)
     grand = F.sum("totalSales").over(Window.partitionBy(F.lit(1)))
     return per.select("category", "totalSales", (F.col("totalSales") / grand).cast("double").alias("share"))
 
 
-def sales_yoy_by_category(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+def sales_yoy_by_category(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, product_count: int | None = None, customer_count: int | None = None) -> DataFrame:
     """Yearly sales per category with the prior year's sales and the change."""
     dated = sales.where(F.col("slsOrderDt").isNotNull())
     per = star_rollup(
         dated, product_rows, customer_rows, ["category"], {},
-        {"orderYear": F.year("slsOrderDt").cast("int")}, {"totalSales": F.col("slsSales")},
+        {"orderYear": F.year("slsOrderDt").cast("int")}, {"totalSales": F.col("slsSales")}, product_count=product_count, customer_count=customer_count,
     )
     w = Window.partitionBy("category").orderBy("orderYear")
     prev_year, prev_sales = F.lag("orderYear").over(w), F.lag("totalSales").over(w)
@@ -125,11 +136,11 @@ def sales_yoy_by_category(sales: DataFrame, product_rows: DataFrame, customer_ro
     )
 
 
-def sales_trend_fit(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+def sales_trend_fit(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, product_count: int | None = None, customer_count: int | None = None) -> DataFrame:
     """Least-squares line through monthly sales per category; x counts months from January 2019."""
     dated = sales.where(F.col("slsOrderDt").isNotNull())
     x = (F.year("slsOrderDt") - 2019) * 12 + (F.month("slsOrderDt") - 1)
-    monthly = star_rollup(dated, product_rows, customer_rows, ["category"], {}, {"x": x}, {"y": F.col("slsSales")})
+    monthly = star_rollup(dated, product_rows, customer_rows, ["category"], {}, {"x": x}, {"y": F.col("slsSales")}, product_count=product_count, customer_count=customer_count)
     points = monthly.where(F.col("y").isNotNull()).select("category", F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
     fit = points.groupBy("category").agg(
         F.count(F.lit(1)).alias("months"),
@@ -171,7 +182,7 @@ def agg_sales_monthly(fact: DataFrame) -> DataFrame:
     )
 
 
-def report_customer_orders(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def report_customer_orders(fact: DataFrame, dim_customer: DataFrame, customer_count: int | None = None) -> DataFrame:
     """Orders, spend, units and first and last order per customer key.
 
     The fact is aggregated per key first; only the small per-customer result
@@ -185,7 +196,7 @@ def report_customer_orders(fact: DataFrame, dim_customer: DataFrame) -> DataFram
         F.max("orderDate").alias("lastOrderDate"),
     )
     d = dim_customer.select(F.col("customerKey").alias("_ck"), "customerId", "customerNumber")
-    joined = left_lookup(per, d, "customerKey", "_ck")
+    joined = left_lookup(per, d, "customerKey", "_ck", right_rows=customer_count)
     return joined.select(
         "customerKey", "customerId", "customerNumber", "orders", "totalSales", "totalQuantity", "firstOrderDate", "lastOrderDate"
     )
@@ -203,7 +214,7 @@ def customer_segments_rule(customer_orders: DataFrame, vip_sales: int = 5000, lo
     return customer_orders.select("customerKey", span.alias("lifespanMonths"), "totalSales").withColumn("segment", segment)
 
 
-def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+def product_performance(fact: DataFrame, dim_products: DataFrame, product_count: int | None = None) -> DataFrame:
     """Sales, units, orders, cost, margin and in-category sales rank per sold product.
 
     Cost is constant per product row, so total cost is cost times the summed
@@ -215,12 +226,13 @@ def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         F.count_distinct("orderNumber").cast("long").alias("orders"),
     )
     d = dim_products.select(F.col("productKey").alias("_pk"), "productNumber", "productName", "category", "cost")
-    joined = left_lookup(per, d, "productKey", "_pk")
+    joined = left_lookup(per, d, "productKey", "_pk", right_rows=product_count)
     total_cost = (F.col("cost").cast("long") * F.col("totalQuantity")).alias("totalCost")
     out = joined.select(
         "productKey", "productNumber", "productName", "category", "totalSales", "totalQuantity", "orders", total_cost,
     ).withColumn("margin", F.col("totalSales") - F.col("totalCost"))
-    return rank_desc_within(out, "category", "totalSales", "salesRank")
+    # The per-product rows feed several ranking passes: compute them once.
+    return rank_desc_within(materialize(out).df, "category", "totalSales", "salesRank")
 
 
 def top_products_per_category(performance: DataFrame, top: int = 5) -> DataFrame:
@@ -291,14 +303,25 @@ def age_band(birth: Column, as_of: dt.date) -> Column:
     )
 
 
-def customer_age_bands(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, as_of: dt.date) -> DataFrame:
+def customer_age_bands(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, as_of: dt.date, product_count: int | None = None, customer_count: int | None = None) -> DataFrame:
     """Customer dimension rows and fact sales per age band on ``as_of``."""
     band = age_band(F.col("birthDate"), as_of)
     customers = customer_rows.groupBy(band.alias("ageBand")).agg(F.count(F.lit(1)).cast("long").alias("customers"))
-    sold = star_rollup(sales, product_rows, customer_rows, [], {"ageBand": band}, {}, {"totalSales": F.col("slsSales")})
+    sold = star_rollup(sales, product_rows, customer_rows, [], {"ageBand": band}, {}, {"totalSales": F.col("slsSales")}, product_count=product_count, customer_count=customer_count)
     return customers.join(sold, "ageBand", "left").select("ageBand", "customers", "totalSales")
 
 
 def customers_by_country_gender(customer_rows: DataFrame) -> DataFrame:
     """Customer dimension rows per (country, gender)."""
     return customer_rows.groupBy("country", "gender").agg(F.count(F.lit(1)).cast("long").alias("customers"))
+
+
+def sales_by_month_country(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame,
+                           product_count: int | None = None, customer_count: int | None = None) -> DataFrame:
+    """Sales, units and lines per order month and customer country, over the fact's rows."""
+    dated = sales.where(F.col("slsOrderDt").isNotNull())
+    return star_rollup(
+        dated, product_rows, customer_rows, [], {"country": F.col("country")},
+        {"orderMonth": month_start("slsOrderDt")}, {"totalSales": F.col("slsSales"), "totalQuantity": F.col("slsQuantity")},
+        lines_name="orderLines", product_count=product_count, customer_count=customer_count,
+    ).select("orderMonth", "country", "totalSales", "totalQuantity", "orderLines")

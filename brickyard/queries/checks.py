@@ -121,6 +121,14 @@ WHERE length(CAST({c} AS VARCHAR)) = 8 AND {_VALID_DATE.format(c=c)} IS NULL"""
     for c in plan.DATE_COLUMNS
 )
 
+CHECK_SALES_ORPHANS_SQL = f"""WITH {SILVER_CTES}
+SELECT 'unknown_customer' AS kind, count(*) AS lines, count(DISTINCT CAST(slsCustId AS VARCHAR)) AS distinctKeys,
+       CAST(sum(slsSales) AS BIGINT) AS totalSales
+FROM silver_sales s WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.cstId = s.slsCustId)
+UNION ALL
+SELECT 'unknown_product', count(*), count(DISTINCT slsPrdKey), CAST(sum(slsSales) AS BIGINT)
+FROM silver_sales s WHERE NOT EXISTS (SELECT 1 FROM silver_products p WHERE p.prdKey = s.slsPrdKey)"""
+
 DUPLICATE_SALES_LINES_SQL = f"""
 SELECT {', '.join(plan.SALES_COLUMNS)}, count(*) AS copies FROM crm_sales_details
 GROUP BY ALL HAVING count(*) > 1"""
@@ -272,7 +280,7 @@ def check_product_number_dupes(spark: SparkSession, folder: str) -> DataFrame:
 def check_fact_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows without a customer or a product, with all dimension columns alongside."""
     s = star(spark, folder)
-    return plan.check_fact_integrity(s.fact_sales, s.dim_customer, s.dim_products)
+    return plan.check_fact_integrity(s.fact_sales, s.dim_customer, s.dim_products, s.customer_count, s.product_count)
 
 
 def check_erp_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,3 +307,9 @@ def check_value_lengths(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs, blanks and distinct values per column of every raw extract."""
     return plan.bronze_completeness(read_all_raw(spark, folder))
+
+
+def check_sales_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean order lines whose customer id or product number matches no clean record, per kind."""
+    s = silver_frames(spark, folder, LoadClock.of())
+    return plan.check_sales_orphans(s["crmSalesDetails"], s["crmCustInfo"], s["crmPrdInfo"])

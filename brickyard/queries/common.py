@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from brickyard.operators.keys import dense_number
+from brickyard.operators.materialize import Materialized, materialize
 from brickyard.plans import gold, silver
 from brickyard.sources.tables import read_all_raw, read_raw
 
@@ -46,8 +47,9 @@ def silver_frames(spark: SparkSession, folder: str, clock: LoadClock) -> dict[st
 class Star:
     """Silver tables, dimension rows and the fact over one folder, built on first use.
 
-    Building a lookup may count a dimension to decide on a broadcast, so
-    nothing is built until a query asks for it.
+    The rows of each dimension are computed once and checkpointed, with their
+    exact count; every later use (numbering, lookups, checks) reads those rows
+    and takes its join strategy from that count.
     """
 
     def __init__(self, silver_tables: dict[str, DataFrame]):
@@ -58,25 +60,45 @@ class Star:
         return self.silver["crmSalesDetails"]
 
     @cached_property
-    def customer_rows(self) -> DataFrame:
+    def _customers(self) -> Materialized:
         s = self.silver
-        return gold.customer_rows(s["crmCustInfo"], s["erpCustAz12"], s["erpLocA101"])
+        return materialize(gold.customer_rows(s["crmCustInfo"], s["erpCustAz12"], s["erpLocA101"]))
 
     @cached_property
+    def _products(self) -> Materialized:
+        return materialize(gold.product_rows(self.silver["crmPrdInfo"], self.silver["erpPxCatG1V2"]))
+
+    @property
+    def customer_rows(self) -> DataFrame:
+        return self._customers.df
+
+    @property
     def product_rows(self) -> DataFrame:
-        return gold.product_rows(self.silver["crmPrdInfo"], self.silver["erpPxCatG1V2"])
+        return self._products.df
+
+    @property
+    def customer_count(self) -> int:
+        return self._customers.rows
+
+    @property
+    def product_count(self) -> int:
+        return self._products.rows
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dense_number(self.customer_rows, ["customerId"], "customerKey")
+        return dense_number(self.customer_rows, ["customerId"], "customerKey", total=self.customer_count)
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return dense_number(self.product_rows, ["startDate", "productNumber"], "productKey")
+        return dense_number(self.product_rows, ["startDate", "productNumber"], "productKey", total=self.product_count)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self.sales, self.dim_products, self.dim_customer)
+        return gold.fact_sales(self.sales, self.dim_products, self.dim_customer, self.product_count, self.customer_count)
+
+    def counts(self) -> dict[str, int]:
+        """Known row counts of the dimension rows, for the lookups of reports."""
+        return {"product_count": self.product_count, "customer_count": self.customer_count}
 
 
 def star(spark: SparkSession, folder: str, clock: LoadClock | None = None) -> Star:

@@ -158,6 +158,15 @@ FROM crm_prd_info
 WINDOW w AS (PARTITION BY prdKey ORDER BY prdStartDt ASC NULLS LAST, prdId ASC)
 """
 
+SALES_BY_MONTH_COUNTRY_SQL = f"""
+WITH {GOLD_CTES}
+SELECT CAST(date_trunc('month', f.orderDate) AS DATE) AS orderMonth, c.country,
+       CAST(sum(f.salesAmount) AS BIGINT) AS totalSales, CAST(sum(f.quantity) AS BIGINT) AS totalQuantity,
+       count(*) AS orderLines
+FROM fact_sales f LEFT JOIN dim_customer c ON f.customerKey = c.customerKey
+WHERE f.orderDate IS NOT NULL GROUP BY 1, 2
+"""
+
 FACT_SALES_AS_OF_VERSION_SQL = f"""
 WITH {GOLD_CTES}
 SELECT s.slsOrdNum, s.slsPrdKey, s.slsOrderDt, s.slsSales, s.slsQuantity, v.prdId, v.catId, v.prdCost
@@ -175,43 +184,43 @@ def agg_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def report_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, spend, units and first and last order date per customer."""
     s = star(spark, folder)
-    return plan.report_customer_orders(s.fact_sales, s.dim_customer)
+    return plan.report_customer_orders(s.fact_sales, s.dim_customer, s.customer_count)
 
 
 def customer_segments_rule(spark: SparkSession, folder: str) -> DataFrame:
     """VIP, Regular or New segment per customer from relationship length and spend."""
     s = star(spark, folder)
-    return plan.customer_segments_rule(plan.report_customer_orders(s.fact_sales, s.dim_customer))
+    return plan.customer_segments_rule(plan.report_customer_orders(s.fact_sales, s.dim_customer, s.customer_count))
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, units, orders, cost, margin and in-category rank per sold product."""
     s = star(spark, folder)
-    return plan.product_performance(s.fact_sales, s.dim_products)
+    return plan.product_performance(s.fact_sales, s.dim_products, s.product_count)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-selling products of each category, ties included."""
     s = star(spark, folder)
-    return plan.top_products_per_category(plan.product_performance(s.fact_sales, s.dim_products))
+    return plan.top_products_per_category(plan.product_performance(s.fact_sales, s.dim_products, s.product_count))
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each product category's share of all sales."""
     s = star(spark, folder)
-    return plan.category_share(s.sales, s.product_rows, s.customer_rows)
+    return plan.category_share(s.sales, s.product_rows, s.customer_rows, **s.counts())
 
 
 def sales_yoy_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly sales per category with prior-year sales and the change."""
     s = star(spark, folder)
-    return plan.sales_yoy_by_category(s.sales, s.product_rows, s.customer_rows)
+    return plan.sales_yoy_by_category(s.sales, s.product_rows, s.customer_rows, **s.counts())
 
 
 def sales_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line through each category's monthly sales."""
     s = star(spark, folder)
-    return plan.sales_trend_fit(s.sales, s.product_rows, s.customer_rows)
+    return plan.sales_trend_fit(s.sales, s.product_rows, s.customer_rows, **s.counts())
 
 
 def fulfilment_lead_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +242,7 @@ def customer_age_bands(spark: SparkSession, folder: str, as_of: dt.date | None =
     """Customers and sales by age band on the as-of date."""
     clock = LoadClock.of(as_of)
     s = star(spark, folder, clock)
-    return plan.customer_age_bands(s.sales, s.product_rows, s.customer_rows, clock.as_of)
+    return plan.customer_age_bands(s.sales, s.product_rows, s.customer_rows, clock.as_of, **s.counts())
 
 
 def customers_by_country_gender(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,3 +268,9 @@ def fact_sales_as_of_version(spark: SparkSession, folder: str) -> DataFrame:
     valid = (F.col("_vs") <= F.col("slsOrderDt")) & (F.col("_ve").isNull() | (F.col("slsOrderDt") <= F.col("_ve")))
     joined = left_lookup(lines, v, "slsPrdKey", "_vk", extra=valid)
     return joined.select("slsOrdNum", "slsPrdKey", "slsOrderDt", "slsSales", "slsQuantity", "prdId", "catId", "prdCost")
+
+
+def sales_by_month_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, units and order lines per order month and customer country."""
+    s = star(spark, folder)
+    return plan.sales_by_month_country(s.sales, s.product_rows, s.customer_rows, **s.counts())
