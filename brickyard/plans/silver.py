@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions import rules as R
-from brickyard.operators.versions import derive_end_dates, latest_per_key
+from brickyard.operators.versions import derive_end_dates, latest_per_key, neighbor_values
 
 
 def with_audit_timestamp(df: DataFrame, load_ts: dt.datetime) -> DataFrame:
@@ -118,24 +118,21 @@ def build_silver(raw: dict[str, DataFrame], as_of: dt.date, load_ts: dt.datetime
     }
 
 
-def product_versions_with_previous_cost(raw: DataFrame) -> DataFrame:
+def product_versions_with_previous_cost(raw: DataFrame, **kw) -> DataFrame:
     """Each clean product version with the preceding version's cost and the change.
 
     Versions are ordered within their full source key exactly as
-    ``silver_products`` orders them, in the same window.
+    ``silver_products`` orders them (start ascending, NULL last, then id).
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("prdKey").orderBy(F.col("prdStartDt").asc_nulls_last(), F.col("prdId").asc_nulls_last())
-    cost = F.coalesce(F.col("prdCost"), F.lit(0))
-    previous = F.lag(cost).over(w)
-    return raw.select(
+    prepared = raw.withColumn("_cost", F.coalesce(F.col("prdCost"), F.lit(0)))
+    near = neighbor_values(prepared, ["prdKey"], ["prdStartDt", "prdId"], ["prdStartDt", "_cost"], **kw)
+    return near.select(
         "prdId",
         R.category_id("prdKey").alias("catId"),
         R.product_number("prdKey").alias("prdKey"),
         F.col("prdStartDt").cast("date").alias("prdStartDt"),
-        F.date_sub(F.lead(F.col("prdStartDt")).over(w).cast("date"), 1).alias("prdEndDt"),
-        cost.alias("prdCost"),
-        previous.alias("previousCost"),
-        (cost - previous).alias("costChange"),
+        F.date_sub(F.col("_next_prdStartDt").cast("date"), 1).alias("prdEndDt"),
+        F.col("_cost").alias("prdCost"),
+        F.col("_prev__cost").alias("previousCost"),
+        (F.col("_cost") - F.col("_prev__cost")).alias("costChange"),
     )

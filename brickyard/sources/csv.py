@@ -45,21 +45,50 @@ def write_source_csv(df: DataFrame, path: str, table: str, mode: str = "errorife
     df.write.mode(mode).options(**_COMMON, **date_formats(table)).option("emptyValue", '""').csv(path)
 
 
+def _first_line_reader():
+    """The per-task function reading each file's first line from the file's start only.
+
+    Built as a closure so that Spark ships it to the Python workers by value.
+    """
+
+    def first_lines(batches):
+        import os
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            names, headers = [], []
+            for uri in batch["file"]:
+                if uri.startswith("file:") and not uri.startswith("file://"):
+                    uri = "file://" + uri[len("file:"):]
+                fs, path = pafs.FileSystem.from_uri(uri)
+                line = b""
+                with fs.open_input_stream(path, compression="detect") as stream:
+                    while b"\n" not in line:
+                        chunk = stream.read(65536)
+                        if not chunk:
+                            break
+                        line += chunk
+                names.append(os.path.basename(path))
+                headers.append(line.split(b"\n", 1)[0].decode("utf-8").rstrip("\r"))
+            yield pd.DataFrame({"file": names, "header": headers})
+
+    return first_lines
+
+
 def header_fields(spark: SparkSession, path: str) -> DataFrame:
     """The header line of every file under ``path``, split into fields: (file, fields).
 
-    Only the first line of the split that starts each file is a header; the
-    line order within a split follows the generated row ids.
+    Files are listed from the reader's file index; each task then reads only
+    the first line of its files, so the cost grows with the number of files,
+    not with their size.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.col("value"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    first = lines.where(F.col("_start") == 0).groupBy("file").agg(F.min_by("value", "_id").alias("header"))
-    cleaned = F.regexp_replace(F.col("header"), "\r$", "")
-    fields = F.transform(F.split(cleaned, ","), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
+    files = spark.read.text(path).inputFiles()
+    listing = spark.createDataFrame([(f,) for f in files], "file string")
+    listing = listing.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism)))
+    first = listing.mapInPandas(_first_line_reader(), "file string, header string")
+    fields = F.transform(F.split(F.col("header"), ","), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
     return first.select("file", fields.alias("fields"))
 
 

@@ -108,3 +108,17 @@ def test_heavy_hitters_against_exact_counts(spark):
             assert key not in got
     for key, est in got.items():
         assert abs(est - exact[key]) <= 0.001 * n
+
+
+def test_neighbor_values_match_lead_and_lag_across_ranges(spark):
+    from brickyard.operators.versions import neighbor_values
+
+    rnd = random.Random(12)
+    # Key "hot" holds about a third of the rows, NULL keys another large share.
+    rows = [(i, rnd.choice(["hot", "hot", None, "a", "b", "c"]), rnd.choice([None, 1, 2, 3, 4, 5, 6]), rnd.randint(0, 99))
+            for i in range(1500)]
+    df = spark.createDataFrame(rows, "id int, k string, s int, v int")
+    got = neighbor_values(df, ["k"], ["s", "id"], ["v"], rows_per_bucket=100, samples_per_bucket=20)
+    w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_last(), F.col("id").asc_nulls_last())
+    expected = df.select("id", "k", "s", "v", F.lag("v").over(w).alias("_prev_v"), F.lead("v").over(w).alias("_next_v"))
+    assert _rows(got) == _rows(expected)
