@@ -115,13 +115,18 @@ def product_number(product_key: str | Column) -> Column:
     return F.substr(col_of(product_key), F.lit(7))
 
 
+def _div(a: Column, b: int) -> Column:
+    """Integer division of non-negative values."""
+    return F.call_function("div", a, F.lit(b))
+
+
 def _calendar_date(c: Column) -> Column:
     """The date a positive 8-digit ``yyyymmdd`` integer names, or NULL when it names none.
 
-    Pure integer arithmetic: it gives the same answer as parsing the text with
-    the pattern ``yyyyMMdd`` but stays inside generated code.
+    Integer arithmetic and ``make_date``: it gives the same answer as parsing
+    the text with the pattern ``yyyyMMdd`` but stays inside generated code.
     """
-    year, month, day = F.floor(c / 10000).cast("int"), (F.floor(c / 100) % 100).cast("int"), (c % 100).cast("int")
+    year, month, day = _div(c, 10000).cast("int"), (_div(c, 100) % 100).cast("int"), (c % 100).cast("int")
     in_range = c.between(10_000_000, 99_999_999) & month.between(1, 12) & (day >= 1)
     first = F.make_date(F.when(in_range, year), F.when(in_range, month), F.lit(1))
     return F.when(in_range & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brickyard.plans import gold, silver
 from brickyard.plans.warehouse import TableResult, Warehouse, new_batch_id
@@ -50,6 +51,32 @@ def read_extract(spark: SparkSession, source_folder: str, table: str, lineage: t
     return df
 
 
+def bronze_schemas() -> dict[str, T.StructType]:
+    """Declared schemas of the six bronze tables, by warehouse table name."""
+    from brickyard.sources.schemas import BRONZE_SCHEMAS
+
+    return {WAREHOUSE_NAMES[t]: BRONZE_SCHEMAS[t] for t in LOAD_ORDER}
+
+
+def silver_schemas(spark: SparkSession) -> dict[str, T.StructType]:
+    """Schemas of the six silver tables, as the cleansing transforms produce them."""
+    from brickyard.sources.schemas import BRONZE_SCHEMAS
+
+    empty = {t: spark.createDataFrame([], BRONZE_SCHEMAS[t]) for t in LOAD_ORDER}
+    frames = silver.build_silver(empty, dt.date(2000, 1, 1), dt.datetime(2000, 1, 1))
+    return {t: frames[t].schema for t in SILVER_TABLES}
+
+
+def init_layers(spark: SparkSession, root: str, reset: bool = False) -> Warehouse:
+    """Create the warehouse under ``root`` with typed, empty bronze and silver tables where missing.
+
+    ``reset`` publishes every bronze and silver table empty; no files are deleted.
+    """
+    wh = Warehouse(spark, root)
+    wh.init_layers({"bronze": bronze_schemas(), "silver": silver_schemas(spark)}, reset=reset)
+    return wh
+
+
 def load_bronze(
     spark: SparkSession,
     source_folder: str,
@@ -59,7 +86,7 @@ def load_bronze(
 ) -> list[TableResult]:
     """Reload the six bronze tables from the CSV extracts in ``source_folder``, all or nothing."""
     wh = Warehouse(spark, root)
-    wh.init_layers()
+    wh.init_layers({"bronze": bronze_schemas()})
     frames = {WAREHOUSE_NAMES[t]: (lambda t=t: read_extract(spark, source_folder, t, lineage)) for t in LOAD_ORDER}
     results = wh.write_layer("bronze", frames, run_id or uuid.uuid4().hex)
     return [TableResult(r.layer, SOURCE_NAMES[r.table], r.rows) for r in results]

@@ -138,3 +138,18 @@ def test_header_check_and_reconcile(spark, scratch):
         write_source_csv(df, source_path(renamed, t), t)
     got = _rows(loads.check_source_header(spark, renamed))
     assert got == [("erp_loc_a101", 2, "cntry", "country"), ("erp_loc_a101", 3, None, "x")]
+
+
+def test_init_layers_creates_typed_empty_tables_and_reset_keeps_files(spark, scratch):
+    root = os.path.join(scratch, "wh")
+    wh = loads.init_layers(spark, root)
+    customers = wh.table("silver", "crmCustInfo")
+    assert customers.count() == 0 and "dwhCreateDate" in customers.columns
+    assert wh.table("bronze", "crmSalesDetails").schema == loads.bronze_schemas()["crmSalesDetails"]
+    extracts = _extracts(spark, os.path.join(scratch, "src"))
+    loads.load_bronze(spark, extracts, root)
+    old_batch = wh.current_batches("bronze")["crmCustInfo"]
+    assert wh.table("bronze", "crmCustInfo").count() > 0
+    loads.init_layers(spark, root, reset=True)
+    assert wh.table("bronze", "crmCustInfo").count() == 0
+    assert os.path.isdir(wh.batch_path("bronze", "crmCustInfo", old_batch))
