@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 __all__ = [
@@ -33,6 +33,7 @@ __all__ = [
     "category_id",
     "product_number",
     "parse_int_date",
+    "parse_int_dates",
     "is_malformed_int_date",
     "is_impossible_int_date",
     "repaired_sales",
@@ -146,6 +147,30 @@ def parse_int_date(c: str | Column, strict: bool = False) -> Column:
     return _calendar_date(c)
 
 
+def parse_int_dates(df: DataFrame, cols: Sequence[str], strict: bool = False) -> DataFrame:
+    """Replace each ``yyyymmdd`` integer column of ``cols`` by its date, as ``parse_int_date`` does.
+
+    The year, month and day parts are computed once per column in a
+    preceding projection, so the generated code stays small when many date
+    columns and later operators share one stage.
+    """
+    if strict:
+        return df.withColumns({c: parse_int_date(c, strict=True) for c in cols})
+    parts = {}
+    for c in cols:
+        v = F.col(c)
+        month, day = (_div(v, 100) % 100).cast("int"), (v % 100).cast("int")
+        ok = v.between(10_000_000, 99_999_999) & month.between(1, 12) & (day >= 1)
+        parts[f"_{c}_first"] = F.when(ok, F.make_date(_div(v, 10000).cast("int"), month, F.lit(1)))
+        parts[f"_{c}_day"] = day
+    staged = df.withColumns(parts)
+    dates = {}
+    for c in cols:
+        first, day = F.col(f"_{c}_first"), F.col(f"_{c}_day")
+        dates[c] = F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1))
+    return staged.withColumns(dates).drop(*parts)
+
+
 def is_malformed_int_date(c: str | Column) -> Column:
     """NULL, 0, not 8 characters long, or holding a character other than a digit."""
     c = col_of(c)

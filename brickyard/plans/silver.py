@@ -63,18 +63,19 @@ def silver_products(raw: DataFrame, load_ts: dt.datetime) -> DataFrame:
 
 
 def clean_sales_columns(raw: DataFrame, strict_dates: bool = False) -> DataFrame:
-    """Parsed dates and repaired sales and price, all from the raw values in one projection."""
-    return raw.select(
+    """Parsed dates and repaired sales and price, all computed from the raw values."""
+    repaired = raw.select(
         "slsOrdNum",
         "slsPrdKey",
         "slsCustId",
-        R.parse_int_date("slsOrderDt", strict_dates).alias("slsOrderDt"),
-        R.parse_int_date("slsShipDt", strict_dates).alias("slsShipDt"),
-        R.parse_int_date("slsDueDt", strict_dates).alias("slsDueDt"),
+        "slsOrderDt",
+        "slsShipDt",
+        "slsDueDt",
         R.repaired_sales("slsSales", "slsQuantity", "slsPrice").alias("slsSales"),
         "slsQuantity",
         R.repaired_price("slsSales", "slsQuantity", "slsPrice").alias("slsPrice"),
     )
+    return R.parse_int_dates(repaired, ["slsOrderDt", "slsShipDt", "slsDueDt"], strict_dates)
 
 
 def silver_sales(raw: DataFrame, load_ts: dt.datetime, strict_dates: bool = False) -> DataFrame:
