@@ -50,6 +50,7 @@ def left_lookup(
     hot_share: float = 0.01,
     extra: Column | None = None,
     right_rows: int | None = None,
+    planner: bool = False,
 ) -> DataFrame:
     """``df LEFT JOIN lookup ON df.left_key = lookup.right_key [AND extra]``.
 
@@ -58,9 +59,16 @@ def left_lookup(
     example a validity range); it filters matches, never left rows.  The
     right key column is dropped from the result.  ``right_rows``, when the
     caller already knows the lookup's row count, saves counting it again.
+
+    With ``planner`` the choice is left to Spark: use it for lookup sides read
+    straight from files, whose size statistics are the file sizes.  Spark then
+    broadcasts them under ``spark.sql.autoBroadcastJoinThreshold`` and
+    otherwise sort-merge joins them, splitting skewed partitions at run time.
     """
     right = lookup.withColumnRenamed(right_key, "_rk")
     more = extra if extra is not None else F.lit(True)
+    if planner and right_rows is None:
+        return df.join(right, (df[left_key] == right["_rk"]) & more, "left").drop("_rk")
     small = right_rows <= max_broadcast_rows if right_rows is not None else row_count_at_most(right, max_broadcast_rows)
     if small:
         joined = df.join(F.broadcast(right), (df[left_key] == right["_rk"]) & more, "left")

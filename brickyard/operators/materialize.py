@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from brickyard.session import shared_dir
 
@@ -25,7 +28,8 @@ class Materialized:
 
 
 def materialize(df: DataFrame) -> Materialized:
-    """Checkpoint ``df`` into the session's checkpoint folder and count it."""
+    """Checkpoint ``df`` into the session's checkpoint folder, counting its rows on the way."""
     shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    return Materialized(stored, stored.count())
+    observation = Observation(f"materialize-{uuid.uuid4().hex[:8]}")
+    stored = df.observe(observation, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return Materialized(stored, int(observation.get["rows"]))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions import rules as R
-from brickyard.operators.joins import left_lookup
+from brickyard.operators.joins import integrate_sources, left_lookup
 from brickyard.operators.keys import dense_number
 
 DIM_CUSTOMER_COLUMNS = [
@@ -38,7 +38,8 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     c = customers.select("cstId", "cstKey", "cstFirstName", "cstLastName", "cstMaritalStatus", "cstGndr", "cstCreateDate")
     d = demographics.select(F.col("cId").alias("_dId"), "bDate", "gen")
     loc = locations.select(F.col("cId").alias("_lId"), "cntry")
-    joined = left_lookup(left_lookup(c, d, "cstKey", "_dId"), loc, "cstKey", "_lId")
+    # Both ERP sides are projections of file scans: Spark sizes them from the files.
+    joined = integrate_sources(c, "cstKey", [(d, "_dId"), (loc, "_lId")], planner=True)
     return joined.select(
         F.col("cstId").alias("customerId"),
         F.col("cstKey").alias("customerNumber"),
@@ -61,7 +62,7 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category attributes, before numbering."""
     current = products.where(F.col("prdEndDt").isNull())
     k = categories.select(F.col("id").alias("_kId"), "cat", "subCat", "maintenance")
-    joined = left_lookup(current, k, "catId", "_kId")
+    joined = left_lookup(current, k, "catId", "_kId", planner=True)
     return joined.select(
         F.col("prdId").alias("productId"),
         F.col("prdKey").alias("productNumber"),
