@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 __all__ = [
     "col_of",
+    "timestamp_ntz",
     "trim_spaces",
     "is_untrimmed",
     "case_searched",
@@ -59,6 +60,11 @@ ERP_GENDER_CODES = {"F": "FEMALE", "FEMALE": "FEMALE", "M": "MALE", "MALE": "MAL
 COUNTRY_ALIASES = {"US": "United States", "USA": "United States", "DE": "Germany"}
 
 
+def timestamp_ntz(value: dt.datetime) -> Column:
+    """A literal timestamp without time zone, independent of the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brickyard.functions.rules import timestamp_ntz
 from brickyard.plans import gold, silver
 from brickyard.plans.warehouse import TableResult, Warehouse, new_batch_id
 from brickyard.sources.csv import read_source_csv, source_path
@@ -39,7 +40,7 @@ def with_lineage(df: DataFrame, system: str, batch_id: int, load_ts: dt.datetime
         F.col(file_col).alias("dwhSource"),
         F.lit(system).alias("dwhSystem"),
         F.lit(batch_id).cast("long").alias("dwhBatchId"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("dwhLoadDate"),
+        timestamp_ntz(load_ts).alias("dwhLoadDate"),
     )
 
 

@@ -19,7 +19,7 @@ from brickyard.operators.versions import derive_end_dates, latest_per_key, neigh
 
 def with_audit_timestamp(df: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """Stamp every row with the load's single timestamp."""
-    return df.withColumn("dwhCreateDate", F.lit(load_ts).cast("timestamp_ntz"))
+    return df.withColumn("dwhCreateDate", R.timestamp_ntz(load_ts))
 
 
 def silver_customers(raw: DataFrame, load_ts: dt.datetime, drop_null_keys: bool = False) -> DataFrame:

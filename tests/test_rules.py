@@ -113,3 +113,17 @@ def test_null_after_and_gender_preference(spark):
     )
     got = [r[0] for r in pairs.select(R.prefer_master_gender("m", "f")).collect()]
     assert got == ["Male", "Female", "n/a", "Male", "n/a", "Female"]
+
+
+def test_load_timestamp_does_not_depend_on_session_time_zone(spark):
+    from brickyard.plans.silver import with_audit_timestamp
+
+    stamp = dt.datetime(2025, 6, 30, 12, 34, 56)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = with_audit_timestamp(spark.range(1), stamp)
+            assert df.collect()[0]["dwhCreateDate"] == stamp
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
