@@ -45,7 +45,7 @@ def left_lookup(
     lookup: DataFrame,
     left_key: str,
     right_key: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
     salts: int = 32,
     hot_share: float = 0.01,
     extra: Column | None = None,
@@ -65,6 +65,8 @@ def left_lookup(
     broadcasts them under ``spark.sql.autoBroadcastJoinThreshold`` and
     otherwise sort-merge joins them, splitting skewed partitions at run time.
     """
+    if max_broadcast_rows is None:
+        max_broadcast_rows = MAX_BROADCAST_ROWS
     right = lookup.withColumnRenamed(right_key, "_rk")
     more = extra if extra is not None else F.lit(True)
     if planner and right_rows is None:

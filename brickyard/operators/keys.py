@@ -27,6 +27,9 @@ from pyspark.sql import types as T
 
 from brickyard.operators.materialize import materialize
 
+# Target rows per range of the parallel numbering; one range below this size.
+ROWS_PER_BUCKET = 8_000_000
+
 _KEY = "_sortKey"
 _BUCKET = "_bucket"
 
@@ -62,6 +65,7 @@ def _bucketed(
     total: int | None = None,
 ) -> tuple[DataFrame, int, int]:
     """``df`` with its sort key and bucket columns, the number of buckets and the row count."""
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     key, _ = _sort_key(df, order)
     keyed = df.withColumn(_KEY, key)
     total = keyed.count() if total is None else total
@@ -91,7 +95,7 @@ def dense_number(
     df: DataFrame,
     order: Sequence[str],
     name: str,
-    rows_per_bucket: int = 8_000_000,
+    rows_per_bucket: int | None = None,
     max_buckets: int = 1024,
     samples_per_bucket: int = 50,
     seed: int = 7,
@@ -115,7 +119,7 @@ def running_total(
     order: Sequence[str],
     weight: str,
     name: str,
-    rows_per_bucket: int = 8_000_000,
+    rows_per_bucket: int | None = None,
     max_buckets: int = 1024,
     samples_per_bucket: int = 50,
     seed: int = 7,

@@ -45,7 +45,7 @@ def neighbor_values(
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    rows_per_bucket: int = 8_000_000,
+    rows_per_bucket: int | None = None,
     samples_per_bucket: int = 50,
 ) -> DataFrame:
     """Add ``_prev_<v>`` and ``_next_<v>`` for each column of ``values``: the value on
