@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions import rules as R
+from brickyard.operators.cleanse import current_versions
 from brickyard.operators.joins import integrate_sources, left_lookup
 from brickyard.operators.keys import dense_number
 
@@ -60,7 +61,7 @@ def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataF
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category attributes, before numbering."""
-    current = products.where(F.col("prdEndDt").isNull())
+    current = current_versions(products, "prdEndDt")
     k = categories.select(F.col("id").alias("_kId"), "cat", "subCat", "maintenance")
     joined = left_lookup(current, k, "catId", "_kId", planner=True)
     return joined.select(

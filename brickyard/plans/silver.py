@@ -14,9 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions import rules as R
+from brickyard.operators.cleanse import (
+    decode_codes,
+    fill_defaults,
+    null_future_dates,
+    split_composite_key,
+    standardize_aliases,
+    strip_key_prefix,
+    strip_key_separator,
+    trim_columns,
+)
 from brickyard.operators.versions import derive_end_dates, latest_per_key, neighbor_values
 
 
+CUSTOMER_COLUMNS = ["cstId", "cstKey", "cstFirstName", "cstLastName", "cstMaritalStatus", "cstGndr", "cstCreateDate"]
+PRODUCT_COLUMNS = ["prdId", "catId", "prdKey", "prdNm", "prdCost", "prdLine", "prdStartDt", "prdEndDt"]
+
+
 def with_audit_timestamp(df: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """Stamp every row with the load's single timestamp."""
     return df.withColumn("dwhCreateDate", R.timestamp_ntz(load_ts))
@@ -30,16 +44,10 @@ def silver_customers(raw: DataFrame, load_ts: dt.datetime, drop_null_keys: bool
     is, since it is the join key to the ERP extracts.
     """
     latest = latest_per_key(raw, ["cstId"], "cstCreateDate", drop_null_keys=drop_null_keys)
-    clean = latest.select(
-        "cstId",
-        "cstKey",
-        R.trim_spaces("cstFirstName").alias("cstFirstName"),
-        R.trim_spaces("cstLastName").alias("cstLastName"),
-        R.decode_code("cstMaritalStatus", R.MARITAL_STATUS_CODES).alias("cstMaritalStatus"),
-        R.decode_code("cstGndr", R.CRM_GENDER_CODES).alias("cstGndr"),
-        "cstCreateDate",
-    )
-    return with_audit_timestamp(clean, load_ts)
+    clean = trim_columns(latest, ["cstFirstName", "cstLastName"])
+    clean = decode_codes(clean, "cstMaritalStatus", R.MARITAL_STATUS_CODES)
+    clean = decode_codes(clean, "cstGndr", R.CRM_GENDER_CODES)
+    return with_audit_timestamp(clean.select(*CUSTOMER_COLUMNS), load_ts)
 
 
 def silver_products(raw: DataFrame, load_ts: dt.datetime) -> DataFrame:
@@ -48,18 +56,12 @@ def silver_products(raw: DataFrame, load_ts: dt.datetime) -> DataFrame:
     The source end date is unreliable and is discarded.  Each version ends the
     day before the next version of the same full source key starts.
     """
-    dated = derive_end_dates(raw, ["prdKey"], "prdStartDt", ["prdId"], end="_derivedEnd")
-    clean = dated.select(
-        "prdId",
-        R.category_id("prdKey").alias("catId"),
-        R.product_number("prdKey").alias("prdKey"),
-        "prdNm",
-        F.coalesce(F.col("prdCost"), F.lit(0)).alias("prdCost"),
-        R.decode_code("prdLine", R.PRODUCT_LINE_CODES).alias("prdLine"),
-        F.col("prdStartDt").cast("date").alias("prdStartDt"),
-        F.col("_derivedEnd").alias("prdEndDt"),
-    )
-    return with_audit_timestamp(clean, load_ts)
+    dated = derive_end_dates(raw.drop("prdEndDt"), ["prdKey"], "prdStartDt", ["prdId"], end="prdEndDt")
+    clean = split_composite_key(dated, "prdKey", "catId")
+    clean = fill_defaults(clean, {"prdCost": 0})
+    clean = decode_codes(clean, "prdLine", R.PRODUCT_LINE_CODES)
+    clean = clean.withColumn("prdStartDt", F.col("prdStartDt").cast("date"))
+    return with_audit_timestamp(clean.select(*PRODUCT_COLUMNS), load_ts)
 
 
 def clean_sales_columns(raw: DataFrame, strict_dates: bool = False) -> DataFrame:
@@ -85,21 +87,16 @@ def silver_sales(raw: DataFrame, load_ts: dt.datetime, strict_dates: bool = Fals
 
 def silver_demographics(raw: DataFrame, as_of: dt.date, load_ts: dt.datetime) -> DataFrame:
     """ERP demographics: ``NAS`` prefix removed, future birth dates cleared, gender decoded."""
-    clean = raw.select(
-        R.strip_prefix("cId", "NAS").alias("cId"),
-        R.null_after("bDate", as_of).alias("bDate"),
-        R.decode_code("gen", R.ERP_GENDER_CODES).alias("gen"),
-    )
-    return with_audit_timestamp(clean, load_ts)
+    clean = strip_key_prefix(raw, "cId", "NAS")
+    clean = null_future_dates(clean, "bDate", as_of)
+    clean = decode_codes(clean, "gen", R.ERP_GENDER_CODES)
+    return with_audit_timestamp(clean.select("cId", "bDate", "gen"), load_ts)
 
 
 def silver_locations(raw: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """ERP locations: dashes removed from the id, country names standardized."""
-    clean = raw.select(
-        R.strip_separator("cId", "-").alias("cId"),
-        R.standardize_country("cntry").alias("cntry"),
-    )
-    return with_audit_timestamp(clean, load_ts)
+    clean = standardize_aliases(strip_key_separator(raw, "cId", "-"), "cntry")
+    return with_audit_timestamp(clean.select("cId", "cntry"), load_ts)
 
 
 def silver_categories(raw: DataFrame, load_ts: dt.datetime) -> DataFrame:

@@ -127,3 +127,24 @@ def test_load_timestamp_does_not_depend_on_session_time_zone(spark):
             assert df.collect()[0]["dwhCreateDate"] == stamp
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_dataframe_cleansing_operators(spark):
+    from brickyard.operators import cleanse as C
+
+    df = spark.createDataFrame(
+        [(" Ann ", "AA-BB-X1", None, "NASCX1", "C-X-1", " USA", dt.date(2999, 1, 1), None)],
+        "name string, key string, cost int, cid string, lid string, country string, born date, ended date",
+    )
+    out = C.trim_columns(df, ["name"])
+    out = C.split_composite_key(out, "key", "cat")
+    out = C.fill_defaults(out, {"cost": 0})
+    out = C.strip_key_prefix(out, "cid", "NAS")
+    out = C.strip_key_separator(out, "lid", "-")
+    out = C.standardize_aliases(out, "country")
+    out = C.null_future_dates(out, "born", dt.date(2025, 1, 1))
+    out = C.current_versions(out, "ended")
+    row = out.collect()[0]
+    assert (row["name"], row["key"], row["cat"], row["cost"], row["cid"], row["lid"], row["country"], row["born"]) == (
+        "Ann", "X1", "AA_BB", 0, "CX1", "CX1", "United States", None)
+    assert len(out.columns) == 9
