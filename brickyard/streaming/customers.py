@@ -31,10 +31,22 @@ def _epochs(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def merge_customers(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The newest raw record per id over the stored records and a new batch."""
-    incoming = batch.select(*_RAW_COLUMNS)
-    both = incoming if stored is None else stored.select(*_RAW_COLUMNS).unionByName(incoming)
-    return latest_per_key(both, ["cstId"], "cstCreateDate")
+    """The newest raw record per id over the stored records and a new batch.
+
+    Only ids present in the batch are decided again; stored records of other
+    ids pass through unchanged.  The batch's ids meet the stored table in a
+    join that Spark broadcasts when the batch is small, so untouched records
+    are copied without a shuffle.
+    """
+    incoming = latest_per_key(batch.select(*_RAW_COLUMNS), ["cstId"], "cstCreateDate")
+    if stored is None:
+        return incoming
+    stored = stored.select(*_RAW_COLUMNS)
+    ids = incoming.select("cstId").distinct()
+    touched = stored.join(ids, stored["cstId"].eqNullSafe(ids["cstId"]), "left_semi")
+    untouched = stored.join(ids, stored["cstId"].eqNullSafe(ids["cstId"]), "left_anti")
+    decided = latest_per_key(touched.unionByName(incoming), ["cstId"], "cstCreateDate")
+    return untouched.unionByName(decided)
 
 
 def _merge_writer(target: str):
