@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--root", required=True, help="warehouse root folder on shared storage")
     refresh.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
     refresh.add_argument("--start-from", choices=["bronze", "silver", "gold"], default="bronze")
+    refresh.add_argument("--reports", action="store_true", help="also store the monthly trend, customer report and flat table")
 
     reload = sub.add_parser("reload", help="rebuild one silver table from its bronze table")
     reload.add_argument("--root", required=True)
@@ -64,7 +65,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=None)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if args.command == "refresh":
-        results = loads.refresh_warehouse(spark, args.source, args.root, args.as_of or now.date(), now, args.start_from)
+        results = loads.refresh_warehouse(
+            spark, args.source, args.root, args.as_of or now.date(), now, args.start_from, reports=args.reports
+        )
     elif args.command == "reload":
         results = loads.reload_silver_table(spark, args.root, args.table, args.as_of or now.date(), now)
     else:

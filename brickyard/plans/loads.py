@@ -179,12 +179,14 @@ def refresh_warehouse(
     load_ts: dt.datetime,
     start_from: str = "bronze",
     run_id: str | None = None,
+    reports: bool = False,
 ) -> list[TableResult]:
     """Source extracts to star schema: bronze, then silver, then gold, each published all or nothing.
 
     ``start_from`` resumes a stopped run at the layer that failed; earlier
     layers keep what they published.  A failure stops the run with the error,
-    which the audit log records.
+    which the audit log records.  With ``reports`` the gold layer also gets
+    the monthly trend, the customer report and the flat table.
     """
     run_id = run_id or uuid.uuid4().hex
     steps = ["bronze", "silver", "gold"]
@@ -195,7 +197,7 @@ def refresh_warehouse(
         elif step == "silver":
             results += load_silver(spark, root, as_of, load_ts, run_id)
         else:
-            results += publish_gold(spark, root, run_id)
+            results += publish_gold(spark, root, run_id, reports=reports)
     return results
 
 

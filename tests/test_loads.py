@@ -153,3 +153,20 @@ def test_init_layers_creates_typed_empty_tables_and_reset_keeps_files(spark, scr
     loads.init_layers(spark, root, reset=True)
     assert wh.table("bronze", "crmCustInfo").count() == 0
     assert os.path.isdir(wh.batch_path("bronze", "crmCustInfo", old_batch))
+
+
+def test_gold_reports_are_stored_with_the_star(spark, scratch):
+    from brickyard.queries import gold, reports
+
+    extracts = _extracts(spark, os.path.join(scratch, "src"))
+    root = os.path.join(scratch, "wh")
+    today = dt.date.today()
+    results = loads.refresh_warehouse(spark, extracts, root, today, dt.datetime.combine(today, dt.time()), reports=True)
+    assert [r.table for r in results if r.layer == "gold"] == [
+        "dimCustomer", "dimProducts", "factSales", "aggSalesMonthly", "reportCustomerOrders", "flatSales"]
+    wh = Warehouse(spark, root)
+    folder = data_dir("sf0.001")
+    assert _rows(wh.table("gold", "aggSalesMonthly")) == _rows(reports.agg_sales_monthly(spark, folder))
+    assert _rows(wh.table("gold", "reportCustomerOrders")) == _rows(reports.report_customer_orders(spark, folder))
+    assert _rows(wh.table("gold", "flatSales")) == _rows(gold.flat_sales(spark, folder))
+    assert spark.table("gold_factSales").count() == wh.table("gold", "factSales").count()
