@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension side, in rows, that a lookup may broadcast.
@@ -26,18 +26,21 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.02, seed: int = 11) -> list:
     """Non-NULL values of ``key`` that hold at least ``share`` of a sample of the rows.
 
-    The result has at most ``1 / share`` values, so it is safe to collect.
+    The sample's size is a one-row aggregate and the hot values a top-K of
+    the per-value counts, so no step gathers the sample in one task.  The
+    result has at most ``1 / share`` values, so it is safe to collect.
     """
     sample = df.select(F.col(key).alias("_k")).sample(fraction=fraction, seed=seed)
     counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy(F.lit(1)))
-    ranked = (
-        counts.withColumn("_total", total)
-        .where(F.col("_k").isNotNull() & (F.col("_n") >= F.col("_total") * share))
+    total = counts.agg(F.sum("_n")).collect()[0][0] or 0
+    if total == 0:
+        return []
+    hot = (
+        counts.where(F.col("_k").isNotNull() & (F.col("_n") >= F.lit(total * share)))
         .orderBy(F.desc("_n"))
         .limit(int(1 / share) + 1)
     )
-    return [r["_k"] for r in ranked.collect()]
+    return [r["_k"] for r in hot.collect()]
 
 
 def left_lookup(

@@ -113,6 +113,7 @@ def sales_by_category_country(sales: DataFrame, product_rows: DataFrame, custome
 def category_share(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, product_count: int | None = None, customer_count: int | None = None) -> DataFrame:
     """Each category's sales and its share of all sales."""
     per = star_rollup(sales, product_rows, customer_rows, ["category"], {}, {}, {"totalSales": F.col("slsSales")}, product_count=product_count, customer_count=customer_count)
+    # One row per category: the grand total over all categories is a small window.
     grand = F.sum("totalSales").over(Window.partitionBy(F.lit(1)))
     return per.select("category", "totalSales", (F.col("totalSales") / grand).cast("double").alias("share"))
 

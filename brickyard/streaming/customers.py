@@ -13,23 +13,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brickyard.operators.versions import latest_per_key
 from brickyard.plans import silver
 from brickyard.sources.schemas import BRONZE_SCHEMAS
+from brickyard.streaming.sales import epoch_numbers, latest_epoch
 
 _RAW_COLUMNS = BRONZE_SCHEMAS["crm_cust_info"].fieldNames()
 
 
-def _epochs(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except Exception:
-        return None
-
-
 def merge_customers(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The newest raw record per id over the stored records and a new batch.
 
@@ -52,13 +45,10 @@ def merge_customers(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 def _merge_writer(target: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The first batch has nothing stored to merge with.
-        epochs = _epochs(spark, target) if batch_id > 0 else None
-        stored = None
-        if epochs is not None:
-            previous = epochs.where(F.col("epoch") < batch_id).agg(F.max("epoch")).collect()[0][0]
-            if previous is not None:
-                stored = epochs.where(F.col("epoch") == previous).drop("epoch")
+        # The first batch has nothing stored to merge with; a replayed batch
+        # merges with the epoch before its own, so it rebuilds the same rows.
+        earlier = [e for e in epoch_numbers(spark, target) if e < batch_id] if batch_id > 0 else []
+        stored = spark.read.parquet(f"{target}/epoch={earlier[-1]:012d}") if earlier else None
         merged = merge_customers(stored, batch)
         merged.write.mode("overwrite").parquet(f"{target}/epoch={batch_id:012d}")
 
@@ -82,7 +72,4 @@ def upsert_silver_customers(spark: SparkSession, source: str, target: str, check
 
 def current_silver_customers(spark: SparkSession, target: str, load_ts: dt.datetime) -> DataFrame:
     """The clean customer table from the newest merged epoch: names trimmed, codes decoded."""
-    epochs = spark.read.parquet(target)
-    newest = epochs.agg(F.max("epoch")).collect()[0][0]
-    latest = epochs.where(F.col("epoch") == newest).drop("epoch")
-    return silver.silver_customers(latest, load_ts)
+    return silver.silver_customers(latest_epoch(spark, target), load_ts)

@@ -125,11 +125,22 @@ def stream_sales_quality_counts(spark: SparkSession, source: str, target: str, c
     return query
 
 
+def epoch_numbers(spark: SparkSession, target: str) -> list[int]:
+    """The epoch folders written under ``target``, from the file listing alone."""
+    import re
+
+    try:
+        files = spark.read.parquet(target).inputFiles()
+    except Exception:
+        return []
+    found = {int(m.group(1)) for f in files if (m := re.search(r"/epoch=(\d+)/", f))}
+    return sorted(found)
+
+
 def latest_epoch(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete result written by a complete-mode job."""
-    epochs = spark.read.parquet(target)
-    newest = epochs.agg(F.max("epoch")).collect()[0][0]
-    return epochs.where(F.col("epoch") == newest).drop("epoch")
+    """The newest complete result written by a complete-mode job; older epochs are not read."""
+    newest = epoch_numbers(spark, target)[-1]
+    return spark.read.parquet(f"{target}/epoch={newest:012d}")
 
 
 def stream_fact_sales(
