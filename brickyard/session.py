@@ -35,13 +35,17 @@ def build_session(master: str | None = "local[*]", app: str = "brickyard", shuff
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a laptop or a test run), a fresh private folder
-    is made and registered as the checkpoint folder, so that later calls and
-    ``DataFrame.checkpoint()`` agree on it.
+    When a local session (a laptop or a test run) has none, a fresh private
+    folder is made and registered as the checkpoint folder, so that later
+    calls and ``DataFrame.checkpoint()`` agree on it.  A cluster session must
+    name a shared folder: a machine-local one would not survive the loss of
+    the machine that wrote it.
     """
     configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage (for example HDFS or S3)")
     local = tempfile.mkdtemp(prefix="brickyard-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
