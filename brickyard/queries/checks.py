@@ -279,7 +279,7 @@ def check_product_number_dupes(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_fact_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows without a customer or a product, with all dimension columns alongside."""
-    s = star(spark, folder)
+    s = star(spark, folder, prepare=True)
     return plan.check_fact_integrity(s.fact_sales, s.dim_customer, s.dim_products, s.customer_count, s.product_count)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -39,9 +40,63 @@ def raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_raw(spark, folder, table)
 
 
-def silver_frames(spark: SparkSession, folder: str, clock: LoadClock) -> dict[str, DataFrame]:
-    """The six silver tables over the raw extracts in ``folder`` (lazy)."""
-    return silver.build_silver(read_all_raw(spark, folder), clock.as_of, clock.load_ts)
+class SilverFrames(Mapping):
+    """The six silver tables over the raw extracts in ``folder``, each built on first use.
+
+    A query that needs one table reads one extract; ``prefetch`` opens several
+    extracts concurrently when a query needs them all.
+    """
+
+    _SOURCES = {
+        "crmCustInfo": "crm_cust_info",
+        "crmPrdInfo": "crm_prd_info",
+        "crmSalesDetails": "crm_sales_details",
+        "erpCustAz12": "erp_cust_az12",
+        "erpLocA101": "erp_loc_a101",
+        "erpPxCatG1V2": "erp_px_cat_g1v2",
+    }
+
+    def __init__(self, spark: SparkSession, folder: str, clock: LoadClock):
+        self.spark, self.folder, self.clock = spark, folder, clock
+        self._built: dict[str, DataFrame] = {}
+
+    def prefetch(self, names: list[str] | None = None) -> "SilverFrames":
+        wanted = [n for n in (names or list(self._SOURCES)) if n not in self._built]
+        if wanted:
+            raw = read_all_raw(self.spark, self.folder, [self._SOURCES[n] for n in wanted])
+            for n in wanted:
+                self._built[n] = self._build(n, raw[self._SOURCES[n]])
+        return self
+
+    def _build(self, name: str, raw: DataFrame) -> DataFrame:
+        c = self.clock
+        builders = {
+            "crmCustInfo": lambda: silver.silver_customers(raw, c.load_ts),
+            "crmPrdInfo": lambda: silver.silver_products(raw, c.load_ts),
+            "crmSalesDetails": lambda: silver.silver_sales(raw, c.load_ts),
+            "erpCustAz12": lambda: silver.silver_demographics(raw, c.as_of, c.load_ts),
+            "erpLocA101": lambda: silver.silver_locations(raw, c.load_ts),
+            "erpPxCatG1V2": lambda: silver.silver_categories(raw, c.load_ts),
+        }
+        return builders[name]()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._SOURCES:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name, read_raw(self.spark, self.folder, self._SOURCES[name]))
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._SOURCES)
+
+    def __len__(self) -> int:
+        return len(self._SOURCES)
+
+
+def silver_frames(spark: SparkSession, folder: str, clock: LoadClock) -> SilverFrames:
+    """The six silver tables over the raw extracts in ``folder``, built on first use."""
+    return SilverFrames(spark, folder, clock)
 
 
 class Star:
@@ -52,9 +107,20 @@ class Star:
     and takes its join strategy from that count.
     """
 
-    def __init__(self, silver_tables: dict[str, DataFrame]):
+    def __init__(self, silver_tables: SilverFrames):
         self.silver = silver_tables
 
+    def prepare(self) -> "Star":
+        """Open all extracts concurrently and materialize both dimensions' rows as concurrent jobs."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        self.silver.prefetch()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [pool.submit(lambda: self._customers), pool.submit(lambda: self._products)]
+            for f in done:
+                f.result()
+        return self
+
     @property
     def sales(self) -> DataFrame:
         return self.silver["crmSalesDetails"]
@@ -101,6 +167,11 @@ class Star:
         return {"product_count": self.product_count, "customer_count": self.customer_count}
 
 
-def star(spark: SparkSession, folder: str, clock: LoadClock | None = None) -> Star:
-    """The star schema over the raw extracts in ``folder``."""
-    return Star(silver_frames(spark, folder, clock or LoadClock.of()))
+def star(spark: SparkSession, folder: str, clock: LoadClock | None = None, prepare: bool = False) -> Star:
+    """The star schema over the raw extracts in ``folder``.
+
+    Parts are built on first use; with ``prepare`` both dimensions are built
+    now, concurrently, for queries that need both.
+    """
+    s = Star(silver_frames(spark, folder, clock or LoadClock.of()))
+    return s.prepare() if prepare else s

@@ -178,48 +178,48 @@ LEFT JOIN silver_products v
 
 def agg_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales, units, orders and customers with running total and month-over-month change."""
-    return plan.agg_sales_monthly(star(spark, folder).fact_sales)
+    return plan.agg_sales_monthly(star(spark, folder, prepare=True).fact_sales)
 
 
 def report_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, spend, units and first and last order date per customer."""
-    s = star(spark, folder)
+    s = star(spark, folder, prepare=True)
     return plan.report_customer_orders(s.fact_sales, s.dim_customer, s.customer_count)
 
 
 def customer_segments_rule(spark: SparkSession, folder: str) -> DataFrame:
     """VIP, Regular or New segment per customer from relationship length and spend."""
-    s = star(spark, folder)
+    s = star(spark, folder, prepare=True)
     return plan.customer_segments_rule(plan.report_customer_orders(s.fact_sales, s.dim_customer, s.customer_count))
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, units, orders, cost, margin and in-category rank per sold product."""
-    s = star(spark, folder)
+    s = star(spark, folder, prepare=True)
     return plan.product_performance(s.fact_sales, s.dim_products, s.product_count)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-selling products of each category, ties included."""
-    s = star(spark, folder)
+    s = star(spark, folder, prepare=True)
     return plan.top_products_per_category(plan.product_performance(s.fact_sales, s.dim_products, s.product_count))
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each product category's share of all sales."""
-    s = star(spark, folder)
+    s = star(spark, folder, prepare=True)
     return plan.category_share(s.sales, s.product_rows, s.customer_rows, **s.counts())
 
 
 def sales_yoy_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly sales per category with prior-year sales and the change."""
-    s = star(spark, folder)
+    s = star(spark, folder, prepare=True)
     return plan.sales_yoy_by_category(s.sales, s.product_rows, s.customer_rows, **s.counts())
 
 
 def sales_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line through each category's monthly sales."""
-    s = star(spark, folder)
+    s = star(spark, folder, prepare=True)
     return plan.sales_trend_fit(s.sales, s.product_rows, s.customer_rows, **s.counts())
 
 
@@ -241,7 +241,7 @@ def new_vs_returning_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def customer_age_bands(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     """Customers and sales by age band on the as-of date."""
     clock = LoadClock.of(as_of)
-    s = star(spark, folder, clock)
+    s = star(spark, folder, clock, prepare=True)
     return plan.customer_age_bands(s.sales, s.product_rows, s.customer_rows, clock.as_of, **s.counts())
 
 
@@ -272,5 +272,5 @@ def fact_sales_as_of_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_month_country(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, units and order lines per order month and customer country."""
-    s = star(spark, folder)
+    s = star(spark, folder, prepare=True)
     return plan.sales_by_month_country(s.sales, s.product_rows, s.customer_rows, **s.counts())

@@ -23,5 +23,12 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, folder, name) for name in BRONZE_SCHEMAS}
+def read_all_raw(spark: SparkSession, folder: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Several raw extracts, opened concurrently: listing files and reading footers
+    are driver-side round trips, so they overlap instead of adding up."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    names = list(names or BRONZE_SCHEMAS)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        frames = list(pool.map(lambda n: read_raw(spark, folder, n), names))
+    return dict(zip(names, frames))
