@@ -170,3 +170,17 @@ def test_gold_reports_are_stored_with_the_star(spark, scratch):
     assert _rows(wh.table("gold", "reportCustomerOrders")) == _rows(reports.report_customer_orders(spark, folder))
     assert _rows(wh.table("gold", "flatSales")) == _rows(gold.flat_sales(spark, folder))
     assert spark.table("gold_factSales").count() == wh.table("gold", "factSales").count()
+
+
+def test_line_count_ignores_headers_blank_trailing_line_and_crlf(spark, scratch):
+    from brickyard.sources.csv import data_line_count, header_fields
+
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-a.csv"), "w", newline="") as f:
+        f.write('id,"cat",subCat,maintenance\r\nA_B,x,y,Yes\r\nA_C,x,y,No\r\n\r\n')
+    with open(os.path.join(folder, "part-b.csv"), "w", newline="") as f:
+        f.write("id,cat,subCat,maintenance\nA_D,x,y,Yes")
+    assert data_line_count(spark, folder) == 3
+    fields = {r["file"]: r["fields"] for r in header_fields(spark, folder).collect()}
+    assert fields == {"part-a.csv": ["id", "cat", "subCat", "maintenance"], "part-b.csv": ["id", "cat", "subCat", "maintenance"]}

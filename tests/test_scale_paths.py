@@ -51,3 +51,23 @@ def test_salting_is_used_for_hot_customers(spark, scale_paths):
     sales = silver.silver_sales(spark, data_dir("sf0.001"))
     hot = joins.hot_keys(sales, "slsCustId", share=0.01, fraction=1.0)
     assert hot, "the sample tables concentrate lines on a few customers"
+
+
+def _explain(df) -> str:
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
+
+
+def test_fact_plan_has_no_python_and_no_single_partition_step(spark, scale_paths, monkeypatch):
+    # Ranges smaller than every dimension: one range per partition is allowed
+    # only when a whole input is below the range size.
+    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 5)
+    plan = _explain(gold.fact_sales(spark, data_dir("sf0.001")))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "SinglePartition" not in plan
+    assert "ReadSchema" in plan
