@@ -142,8 +142,14 @@ def rank_desc_within(df: DataFrame, group: str, value: str, name: str, **kw) ->
     Rank is 1 + the number of rows of the group with a greater value (NULL
     values rank after all others).  It is computed from the distinct (group,
     value) pairs with a parallel running total, so one large group is spread
-    over many tasks instead of being sorted in one.  ``value`` must be numeric.
+    over many tasks instead of being sorted in one.  Inputs smaller than one
+    range use a plain window per group.  ``value`` must be numeric.
     """
+    stored = materialize(df)
+    if stored.rows <= (kw.get("rows_per_bucket") or ROWS_PER_BUCKET):
+        w = Window.partitionBy(group).orderBy(F.col(value).desc_nulls_last())
+        return stored.df.withColumn(name, F.rank().over(w))
+    df = stored.df
     pairs = materialize(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_neg", -F.col(value)))
     cum = running_total(pairs.df, [group, "_neg"], "_c", "_cum", total=pairs.rows, **kw).withColumn("_before", F.col("_cum") - F.col("_c"))
     cum = cum.select(F.col(group).alias("_g"), F.col(value).alias("_v"), "_before")
