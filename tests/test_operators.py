@@ -122,3 +122,23 @@ def test_neighbor_values_match_lead_and_lag_across_ranges(spark):
     w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_last(), F.col("id").asc_nulls_last())
     expected = df.select("id", "k", "s", "v", F.lag("v").over(w).alias("_prev_v"), F.lead("v").over(w).alias("_next_v"))
     assert _rows(got) == _rows(expected)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from brickyard.queries import gold, silver
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append([
+                _rows(silver.silver_customers(spark, folder).drop("dwhCreateDate")),
+                _rows(gold.dim_customer(spark, folder)),
+                _rows(gold.sales_by_category_country(spark, folder)),
+            ])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
