@@ -263,3 +263,29 @@ def check_sales_orphans(sales: DataFrame, customers: DataFrame, products: DataFr
     return orphans("unknown_customer", "slsCustId", known_customers).unionByName(
         orphans("unknown_product", "slsPrdKey", known_products)
     )
+
+
+def check_late_entered_orders(sales: DataFrame, min_days: int = 30) -> DataFrame:
+    """Orders dated more than ``min_days`` before both the previous and the next order number.
+
+    Order numbers (``SO`` and up to 18 digits) rise with time, so an order
+    dated well before both neighbours was entered late.  Orders are ordered
+    by their number across the whole table with range-bucketed neighbours,
+    so no single task sorts all orders.
+    """
+    from brickyard.operators.versions import neighbor_values
+
+    numbered = sales.where(F.col("slsOrderDt").isNotNull() & F.col("slsOrdNum").rlike("^SO[0-9]{1,18}$"))
+    orders = numbered.groupBy("slsOrdNum").agg(F.min("slsOrderDt").alias("orderDate")).withColumn(
+        "_number", F.substring("slsOrdNum", 3, 18).cast("long")
+    )
+    near = neighbor_values(orders, [], ["_number", "slsOrdNum"], ["orderDate"])
+    prev, nxt = F.col("_prev_orderDate"), F.col("_next_orderDate")
+    late = near.where((F.col("orderDate") < F.date_sub(prev, min_days)) & (F.col("orderDate") < F.date_sub(nxt, min_days)))
+    return late.select(
+        "slsOrdNum",
+        "orderDate",
+        prev.alias("previousOrderDate"),
+        nxt.alias("nextOrderDate"),
+        F.least(F.datediff(prev, "orderDate"), F.datediff(nxt, "orderDate")).alias("daysEarly"),
+    )

@@ -129,6 +129,15 @@ UNION ALL
 SELECT 'unknown_product', count(*), count(DISTINCT slsPrdKey), CAST(sum(slsSales) AS BIGINT)
 FROM silver_sales s WHERE NOT EXISTS (SELECT 1 FROM silver_products p WHERE p.prdKey = s.slsPrdKey)"""
 
+CHECK_LATE_ENTERED_ORDERS_SQL = f"""WITH {SILVER_CTES},
+o AS (SELECT slsOrdNum, CAST(substring(slsOrdNum, 3) AS BIGINT) AS n, min(slsOrderDt) AS d
+      FROM silver_sales WHERE slsOrderDt IS NOT NULL AND regexp_full_match(slsOrdNum, 'SO[0-9]{{1,18}}')
+      GROUP BY slsOrdNum),
+w AS (SELECT *, lag(d) OVER (ORDER BY n, slsOrdNum) AS p, lead(d) OVER (ORDER BY n, slsOrdNum) AS nx FROM o)
+SELECT slsOrdNum, d AS orderDate, p AS previousOrderDate, nx AS nextOrderDate,
+       CAST(least(p - d, nx - d) AS INTEGER) AS daysEarly
+FROM w WHERE d < p - 30 AND d < nx - 30"""
+
 DUPLICATE_SALES_LINES_SQL = f"""
 SELECT {', '.join(plan.SALES_COLUMNS)}, count(*) AS copies FROM crm_sales_details
 GROUP BY ALL HAVING count(*) > 1"""
@@ -313,3 +322,8 @@ def check_sales_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Clean order lines whose customer id or product number matches no clean record, per kind."""
     s = silver_frames(spark, folder, LoadClock.of())
     return plan.check_sales_orphans(s["crmSalesDetails"], s["crmCustInfo"], s["crmPrdInfo"])
+
+
+def check_late_entered_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders dated more than 30 days before both neighbouring order numbers: late entries."""
+    return plan.check_late_entered_orders(_silver(spark, folder, "crmSalesDetails"))

@@ -27,6 +27,7 @@ CASES = [
     (reports.customer_age_bands, reports.CUSTOMER_AGE_BANDS_SQL),
     (reports.product_cost_history, reports.PRODUCT_COST_HISTORY_SQL),
     (reports.fact_sales_as_of_version, reports.FACT_SALES_AS_OF_VERSION_SQL),
+    (checks.check_late_entered_orders, checks.CHECK_LATE_ENTERED_ORDERS_SQL),
 ]
 
 
