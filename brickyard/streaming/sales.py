@@ -143,6 +143,36 @@ def latest_epoch(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/epoch={newest:012d}")
 
 
+def keys_of(batch: DataFrame, column: str, max_broadcast_rows: int) -> tuple[DataFrame, bool]:
+    """The distinct non-NULL values of ``column`` in a micro-batch, and whether they are few enough to broadcast."""
+    keys = batch.select(F.col(column).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    return keys, keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+
+
+def narrowed(dim: DataFrame, dim_key: str, keys: DataFrame, small: bool) -> DataFrame:
+    """The dimension rows whose key occurs in ``keys``: a semi join, broadcasting the keys when few."""
+    right = F.broadcast(keys) if small else keys
+    return dim.join(right, dim[dim_key] == right["_key"], "left_semi")
+
+
+def fact_batch(lines: DataFrame, dim_products: DataFrame, dim_customer: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+    """The fact rows of one micro-batch of clean order lines.
+
+    Each dimension is first narrowed to the keys the batch holds, so a large
+    dimension is filtered where it is stored instead of being shuffled for
+    every batch; the lookups then use the usual size-checked joins.
+    """
+    from brickyard.operators import joins
+    from brickyard.plans import gold
+
+    limit = joins.MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    product_keys, few_products = keys_of(lines, "slsPrdKey", limit)
+    customer_keys, few_customers = keys_of(lines, "slsCustId", limit)
+    products = narrowed(dim_products.select("productNumber", "productKey"), "productNumber", product_keys, few_products)
+    customers = narrowed(dim_customer.select("customerId", "customerKey"), "customerId", customer_keys, few_customers)
+    return gold.fact_sales(lines, products, customers)
+
+
 def stream_fact_sales(
     spark: SparkSession,
     source: str,
@@ -155,25 +185,25 @@ def stream_fact_sales(
 ) -> StreamingQuery:
     """Append new order lines to the sales fact, looking up surrogate keys as they arrive.
 
-    Each micro-batch is joined to the dimensions as published at that moment
-    (a stream-static left join), so a line whose product or customer is not
-    yet known keeps a NULL key.
+    Each micro-batch is joined to the dimensions as they are at that moment;
+    a line whose product or customer is not yet known keeps a NULL key.  A
+    batch writes its rows under its own batch id, so a batch replayed after a
+    stop replaces its own output instead of adding to it.
     """
-    from brickyard.plans import gold
-
     clean = silver.clean_sales_columns(read_sales_stream(spark, source, files_per_batch))
-    p = dim_products.select(F.col("productNumber").alias("_pn"), "productKey")
-    c = dim_customer.select(F.col("customerId").alias("_cid"), "customerKey")
-    joined = clean.join(p, clean["slsPrdKey"] == p["_pn"], "left").join(c, F.col("slsCustId") == c["_cid"], "left")
-    fact = joined.select(
-        F.col("slsOrdNum").alias("orderNumber"), "productKey", "customerKey",
-        F.col("slsOrderDt").alias("orderDate"), F.col("slsShipDt").alias("shippingDate"), F.col("slsDueDt").alias("dueDate"),
-        F.col("slsSales").alias("salesAmount"), F.col("slsQuantity").alias("quantity"), F.col("slsPrice").alias("price"),
-    )
-    assert fact.columns == gold.FACT_COLUMNS
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fact = fact_batch(batch, dim_products, dim_customer)
+        fact.write.mode("overwrite").parquet(f"{target}/batch={batch_id:012d}")
+
     query = (
-        fact.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start()
+        clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+        .trigger(availableNow=True).start()
     )
     _run(query, until_done)
     return query
+
+
+def fact_table(spark: SparkSession, target: str) -> DataFrame:
+    """All fact rows appended by ``stream_fact_sales``."""
+    return spark.read.parquet(target).drop("batch")

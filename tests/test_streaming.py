@@ -62,3 +62,21 @@ def test_customer_upsert_replay_is_harmless(spark, scratch):
     got = customers.current_silver_customers(spark, out, ts)
     expected = silver.silver_customers(read_raw(spark, data_dir("sf0.001"), "crm_cust_info"), ts)
     assert _rows(got) == _rows(expected)
+
+
+def test_fact_stream_equals_batch_fact_and_replays_cleanly(spark, scratch):
+    from brickyard.queries.common import star
+
+    folder = data_dir("sf0.001")
+    s = star(spark, folder, prepare=True)
+    raw = read_raw(spark, folder, "crm_sales_details")
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    raw.write.option("maxRecordsPerFile", 3000).parquet(src)
+    sales.stream_fact_sales(spark, src, s.dim_products, s.dim_customer, out, ckpt)
+    sales.stream_fact_sales(spark, src, s.dim_products, s.dim_customer, out, ckpt)
+    got = sales.fact_table(spark, out)
+    assert got.columns == s.fact_sales.columns
+    assert _rows(got) == _rows(s.fact_sales)
+    # The same batch with the narrowing joins forced to shuffle gives the same rows.
+    lines = silver.clean_sales_columns(raw)
+    assert _rows(sales.fact_batch(lines, s.dim_products, s.dim_customer, max_broadcast_rows=0)) == _rows(s.fact_sales)
