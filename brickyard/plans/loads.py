@@ -106,10 +106,6 @@ def load_silver(spark: SparkSession, root: str, as_of: dt.date, load_ts: dt.date
     return wh.write_layer("silver", {t: frames[t] for t in SILVER_TABLES}, run_id or uuid.uuid4().hex)
 
 
-def silver_table_frame(raw: dict[str, DataFrame], table: str, as_of: dt.date, load_ts: dt.datetime) -> DataFrame:
-    return silver.build_silver(raw, as_of, load_ts)[table]
-
-
 def reload_silver_table(
     spark: SparkSession, root: str, table: str, as_of: dt.date, load_ts: dt.datetime, run_id: str | None = None
 ) -> list[TableResult]:
