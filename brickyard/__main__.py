@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     from brickyard.plans import loads
     from brickyard.session import build_session
 
-    spark = build_session(master=None)
+    spark = build_session(master=None, shuffle_partitions=None)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if args.command == "refresh":
         results = loads.refresh_warehouse(

@@ -8,19 +8,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = "local[*]", app: str = "brickyard", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str | None = "local[*]", app: str = "brickyard", shuffle_partitions: int | None = 8
+) -> SparkSession:
     """A session with the settings the warehouse jobs rely on.
 
     Adaptive execution re-plans joins and partition counts at run time and
     splits skewed join partitions; the time zone is pinned so that no result
     depends on the machine's clock settings.  With ``master=None`` the master
-    comes from the launcher (``spark-submit``), as on a cluster.
+    and the shuffle partition count come from the launcher (``spark-submit``),
+    as on a cluster, where the count should be sized to the data (adaptive
+    execution then coalesces small partitions).
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
