@@ -56,14 +56,25 @@ def stream_silver_sales(spark: SparkSession, source: str, target: str, checkpoin
     return query
 
 
-def monthly_sales_totals(lines: DataFrame) -> DataFrame:
-    """Lines, repaired sales and quantity per order month of the parsed order date."""
+def monthly_sales_totals(lines: DataFrame, lateness_days: int | None = None) -> DataFrame:
+    """Lines, repaired sales and quantity per order month of the parsed order date.
+
+    With ``lateness_days`` the month start is also the stream's event time,
+    with a watermark that many days behind the newest month seen: lines up to
+    that late still update their month, and the state of older months is
+    dropped, so a stream that runs for years keeps bounded state.
+    """
     clean = silver.clean_sales_columns(lines).where(F.col("slsOrderDt").isNotNull())
-    return clean.groupBy(month_start("slsOrderDt").alias("orderMonth")).agg(
+    months = clean.withColumn("_monthStart", month_start("slsOrderDt").cast("timestamp_ntz").cast("timestamp"))
+    if lateness_days is not None:
+        months = months.withWatermark("_monthStart", f"{lateness_days} days")
+    totals = months.groupBy("_monthStart").agg(
+        F.min(month_start("slsOrderDt")).alias("orderMonth"),
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.sum("slsSales").cast("long").alias("totalSales"),
         F.sum("slsQuantity").cast("long").alias("totalQuantity"),
     )
+    return totals.drop("_monthStart")
 
 
 def _overwrite_sink(target: str):
@@ -75,19 +86,41 @@ def _overwrite_sink(target: str):
     return write
 
 
-def stream_monthly_sales(spark: SparkSession, source: str, target: str, checkpoint: str, until_done: bool = True,
-                         files_per_batch: int | None = 1) -> StreamingQuery:
-    """Keep monthly totals current as order lines stream in; each batch writes the full table.
+def _merge_sink(target: str, key: str):
+    """A micro-batch writer merging updated rows into the stored table by ``key``.
+
+    The merged table is written as the batch's own epoch, built from the
+    epoch before it, so a replayed batch rebuilds the same rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = [e for e in epoch_numbers(spark, target) if e < batch_id] if batch_id > 0 else []
+        merged = batch
+        if earlier:
+            stored = spark.read.parquet(f"{target}/epoch={earlier[-1]:012d}")
+            merged = stored.join(batch.select(key), key, "left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(f"{target}/epoch={batch_id:012d}")
+
+    return write
 
-    The aggregate's state store holds one row per month and is checkpointed
-    with the stream's progress, so a restart resumes exactly once.  Each
-    micro-batch writes the complete totals under its own epoch folder; the
-    newest epoch is the current table (see ``latest_epoch``).
+
+def stream_monthly_sales(spark: SparkSession, source: str, target: str, checkpoint: str, until_done: bool = True,
+                         files_per_batch: int | None = 1, lateness_days: int | None = None) -> StreamingQuery:
+    """Keep monthly totals current as order lines stream in, late lines included.
+
+    The aggregate's state is checkpointed with the stream's progress, so a
+    restart resumes exactly once.  Each micro-batch emits only the months it
+    changed, merged into the stored totals under a new epoch folder (see
+    ``latest_epoch``).  By default no line is ever dropped, whatever order the
+    files arrive in; the state holds one row per calendar month.  Giving
+    ``lateness_days`` adds a watermark that drops the state of months that
+    far behind the newest one, and with it any line arriving later than that.
     """
-    totals = monthly_sales_totals(read_sales_stream(spark, source, files_per_batch))
+    totals = monthly_sales_totals(read_sales_stream(spark, source, files_per_batch), lateness_days)
     query = (
-        totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_sink(target)).trigger(availableNow=True).start()
+        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(_merge_sink(target, "orderMonth")).trigger(availableNow=True).start()
     )
     _run(query, until_done)
     return query
