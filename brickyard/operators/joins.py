@@ -9,9 +9,10 @@ hot key's rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Largest dimension side, in rows, that a lookup may broadcast.
@@ -26,21 +27,18 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.02, seed: int = 11) -> list:
     """Non-NULL values of ``key`` that hold at least ``share`` of a sample of the rows.
 
-    The sample's size is a one-row aggregate and the hot values a top-K of
-    the per-value counts, so no step gathers the sample in one task.  The
-    result has at most ``1 / share`` values, so it is safe to collect.
+    At most ``1 / share`` values can hold that share, so they are among the
+    most frequent ``1 / share + 1`` values: one job takes that distributed
+    top-K of the per-value counts and observes the sample's size on the way.
+    Nothing gathers the sample in one task, and the result is safe to collect.
     """
     sample = df.select(F.col(key).alias("_k")).sample(fraction=fraction, seed=seed)
     counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).collect()[0][0] or 0
-    if total == 0:
-        return []
-    hot = (
-        counts.where(F.col("_k").isNotNull() & (F.col("_n") >= F.lit(total * share)))
-        .orderBy(F.desc("_n"))
-        .limit(int(1 / share) + 1)
-    )
-    return [r["_k"] for r in hot.collect()]
+    observation = Observation(f"hot-keys-{uuid.uuid4().hex[:8]}")
+    observed = counts.observe(observation, F.coalesce(F.sum("_n"), F.lit(0)).alias("total"))
+    top = observed.where(F.col("_k").isNotNull()).orderBy(F.desc("_n")).limit(int(1 / share) + 1).collect()
+    total = observation.get["total"]
+    return [r["_k"] for r in top if total and r["_n"] >= total * share]
 
 
 def left_lookup(
