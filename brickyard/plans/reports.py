@@ -171,6 +171,44 @@ def agg_sales_monthly(fact: DataFrame) -> DataFrame:
             F.count_distinct("customerKey").alias("customers"),
         )
     )
+    return _monthly_trend(monthly)
+
+
+def agg_sales_monthly_from_lines(
+    sales: DataFrame,
+    product_rows: DataFrame,
+    customer_rows: DataFrame,
+    product_count: int | None = None,
+    customer_count: int | None = None,
+) -> DataFrame:
+    """``agg_sales_monthly`` computed from the order lines, without building the fact.
+
+    Sums come from ``star_rollup`` (fan-out kept by weights).  Every line is
+    a fact row at least once, so distinct orders are those of the lines.  A
+    customer id holding k dimension rows contributes k distinct customer
+    keys, so distinct keys per month are the sum of k over the month's
+    distinct customer ids.
+    """
+    dated = sales.where(F.col("slsOrderDt").isNotNull())
+    month = month_start("slsOrderDt")
+    sums = star_rollup(
+        dated, product_rows, customer_rows, [], {}, {"orderMonth": month},
+        {"totalSales": F.col("slsSales"), "totalQuantity": F.col("slsQuantity")},
+        product_count=product_count, customer_count=customer_count,
+    )
+    orders = dated.groupBy(month.alias("orderMonth")).agg(F.count_distinct("slsOrdNum").cast("long").alias("orders"))
+    active = dated.select(month.alias("orderMonth"), "slsCustId").where(F.col("slsCustId").isNotNull()).distinct()
+    keys_per_id = customer_rows.where(F.col("customerId").isNotNull()).groupBy(F.col("customerId").alias("_cid")).agg(
+        F.count(F.lit(1)).alias("_keys")
+    )
+    with_keys = left_lookup(active, keys_per_id, "slsCustId", "_cid", right_rows=customer_count)
+    customers = with_keys.groupBy("orderMonth").agg(F.coalesce(F.sum("_keys"), F.lit(0)).cast("long").alias("customers"))
+    monthly = sums.join(orders, "orderMonth").join(customers, "orderMonth", "left").fillna(0, ["customers"])
+    return _monthly_trend(monthly)
+
+
+def _monthly_trend(monthly: DataFrame) -> DataFrame:
+    """Running total and change from the previous calendar month over one row per month."""
     # One row per month: a window over all months is small.
     w = Window.partitionBy(F.lit(1)).orderBy("orderMonth")
     running = F.sum("totalSales").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -178,7 +178,8 @@ LEFT JOIN silver_products v
 
 def agg_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales, units, orders and customers with running total and month-over-month change."""
-    return plan.agg_sales_monthly(star(spark, folder, prepare=True).fact_sales)
+    s = star(spark, folder, prepare=True)
+    return plan.agg_sales_monthly_from_lines(s.sales, s.product_rows, s.customer_rows, **s.counts())
 
 
 def report_customer_orders(spark: SparkSession, folder: str) -> DataFrame:

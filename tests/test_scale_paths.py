@@ -24,6 +24,7 @@ CASES = [
     (gold.flat_sales, gold.FLAT_SALES_SQL),
     (checks.check_fact_integrity, checks.CHECK_FACT_INTEGRITY_SQL),
     (reports.product_performance, reports.PRODUCT_PERFORMANCE_SQL),
+    (reports.agg_sales_monthly, reports.AGG_SALES_MONTHLY_SQL),
     (reports.customer_age_bands, reports.CUSTOMER_AGE_BANDS_SQL),
     (reports.product_cost_history, reports.PRODUCT_COST_HISTORY_SQL),
     (reports.fact_sales_as_of_version, reports.FACT_SALES_AS_OF_VERSION_SQL),
