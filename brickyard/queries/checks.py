@@ -278,12 +278,12 @@ def check_product_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_customer_number_dupes(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids on more than one customer dimension row (join fan-out)."""
-    return plan.check_customer_number_dupes(star(spark, folder).customer_rows)
+    return plan.check_customer_number_dupes(star(spark, folder).customer_rows_once())
 
 
 def check_product_number_dupes(spark: SparkSession, folder: str) -> DataFrame:
     """Product numbers on more than one current product dimension row."""
-    return plan.check_product_number_dupes(star(spark, folder).product_rows)
+    return plan.check_product_number_dupes(star(spark, folder).product_rows_once())
 
 
 def check_fact_integrity(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,6 +134,15 @@ class Star:
     def _products(self) -> Materialized:
         return materialize(gold.product_rows(self.silver["crmPrdInfo"], self.silver["erpPxCatG1V2"]))
 
+    def customer_rows_once(self) -> DataFrame:
+        """The enriched customer rows for a query that reads them once: not checkpointed."""
+        s = self.silver
+        return gold.customer_rows(s["crmCustInfo"], s["erpCustAz12"], s["erpLocA101"])
+
+    def product_rows_once(self) -> DataFrame:
+        """The current product rows for a query that reads them once: not checkpointed."""
+        return gold.product_rows(self.silver["crmPrdInfo"], self.silver["erpPxCatG1V2"])
+
     @property
     def customer_rows(self) -> DataFrame:
         return self._customers.df

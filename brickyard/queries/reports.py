@@ -248,7 +248,7 @@ def customer_age_bands(spark: SparkSession, folder: str, as_of: dt.date | None =
 
 def customers_by_country_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Customer counts by country and resolved gender."""
-    return plan.customers_by_country_gender(star(spark, folder).customer_rows)
+    return plan.customers_by_country_gender(star(spark, folder).customer_rows_once())
 
 
 def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
