@@ -28,8 +28,7 @@ _BLANKS = "\x20\x09\x0a\x0b\x0c\x0d"
 
 
 def _words(text: str) -> Column:
-    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.split(F.btrim(lower, F.lit(_BLANKS)), r"[\x20\x09-\x0D]+")
+    return F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(_BLANKS)), r"[\x20\x09-\x0D]+")
 
 
 def _run_hash(words: str, at: str) -> Column:

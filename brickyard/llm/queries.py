@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm import decontaminate, fingerprints, language, mixing, repeats, secrets, sharding, url_rules
+from brickyard.llm import decontaminate, fingerprints, language, maxent, mixing, repeats, secrets, sharding, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen shards of equal bytes, equal texts together."""
     placed = sharding.shard_documents(_table(spark, folder, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is to a language model that learns from six sevenths of them."""
+    return maxent.score_documents(_table(spark, folder, "documents").withColumn("held_out", held_out(7)))
