@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brickyard.llm.rows import row_key
 from brickyard.llm.words import mix
 
 SPAN = 24
@@ -140,7 +139,7 @@ def with_next(docs: DataFrame, order: str, value: str, columns: list[str]) -> Da
         return pd.Series(np.searchsorted(shared.value, at.to_numpy(np.int64), side="right").astype(np.int32))
 
     keys = ["range", "guest", "id", "row"]
-    rows = docs.withColumn("id", F.coalesce(F.col(order), F.lit((1 << 63) - 1)).cast("long")).withColumn("row", row_key(order, value))
+    rows = docs.withColumn("id", F.coalesce(F.col(order), F.lit((1 << 63) - 1)).cast("long")).withColumn("row", F.xxhash64(order, value))
     rows = rows.withColumn("range", range_of("id")).withColumn("guest", F.lit(False))
     firsts = sorted(rows.groupBy("range").agg(F.min(F.struct("id", "row")).alias("first")).collect())
     before = [(r["first"]["row"], firsts[i - 1]["range"]) for i, r in enumerate(firsts)]

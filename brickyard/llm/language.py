@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brickyard.llm.words import slices, text_bytes
 
@@ -34,7 +35,8 @@ _LETTER[0x80:] = np.arange(0x80, 0x100)
 _LETTER[ord("a") : ord("z") + 1] = _LETTER[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _SCRIPT = np.searchsorted(list(SCRIPTS), np.arange(256), side="right").clip(1) - 1
 
-SPANS = "lang string, score double, spans array<struct<start:int,stop:int,lang:string>>"
+_SPAN = T.StructType().add("start", T.IntegerType()).add("stop", T.IntegerType()).add("lang", T.StringType())
+LABELS = T.StructType().add("lang", T.StringType()).add("score", T.DoubleType()).add("spans", T.ArrayType(_SPAN))
 
 
 @dataclass
@@ -161,7 +163,7 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarra
 
 
 def label_texts(texts: pa.Array, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> pa.StructArray:
-    """Main language, its share of the letters, and the spans (code points) of every text."""
+    """Main language, its share of the text without blanks, and the spans (code points) of every text."""
     seen = _scan(texts)
     unfit = ~model.scripts.T[seen.scripts]
     unfit[unfit.all(1)] = False
@@ -171,6 +173,7 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float = SWITCH_P
     scores[unfit] -= 1_000
     labels = viterbi(scores, seen.bounds, penalty)
     heads = np.r_[0, np.cumsum((seen.data & 0xC0) != 0x80)]
+    solid = np.r_[0, np.cumsum(seen.data > 0x20)]
     offsets = np.r_[0, np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)))]
     out = []
     for i, text in enumerate(texts.to_pylist()):
@@ -179,7 +182,7 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float = SWITCH_P
             out.append({"lang": UNKNOWN, "score": 0.0, "spans": []})
             continue
         own, letters = labels[a:b], (seen.stops - seen.starts)[a:b]
-        shares = np.bincount(own, letters, len(model.names)) / letters.sum()
+        shares = np.bincount(own, letters, len(model.names)) / (solid[offsets[i + 1]] - solid[offsets[i]])
         turns = np.r_[0, np.flatnonzero(np.diff(own)) + 1, b - a]
         spans = [
             {"start": int(heads[seen.starts[a + x]] - heads[offsets[i]]), "stop": int(heads[seen.stops[a + y - 1]] - heads[offsets[i]]), "lang": model.names[own[x]]}
@@ -193,8 +196,10 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float = SWITCH_P
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """All columns of ``docs`` but ``text``, then ``lang, score, spans`` for every row.
 
+    The other columns may be any, also none; they shouldn't have these names.
+
     ``lang`` is ``und`` with score 0 if the text is null, has no letter or the
-    model knows no language.  Otherwise ``score`` is the share of the letters that lie in spans of ``lang``.
+    model knows no language.  Otherwise ``score`` is the part of the text, blanks aside, that words of ``lang`` make.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -211,5 +216,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
                 rows = kept.slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays([*rows.columns, *found.flatten()], names=[*rows.schema.names, "lang", "score", "spans"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInArrow(label, f"{fields}, {SPANS}")
+    fields = [f for f in docs.schema if f.name != "text"] + LABELS.fields
+    return docs.mapInArrow(label, T.StructType(fields))

@@ -63,7 +63,7 @@ def _beginnings(words: Words) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, stop in slices(batch["text"], 16 << 20):
+        for start, stop in slices(batch["text"], limit=16 << 20):
             words = words_of(batch["text"][start:stop])
             found, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "beginning": _beginnings(words)[first].astype(np.int32), "n": n})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm import decontaminate, fingerprints, language, maxent, mixing, repeats, secrets, sharding, url_rules
+from brickyard.llm import decontaminate, fingerprints, jaccard, language, maxent, mixing, repeats, secrets, sharding, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,6 +37,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge_urls(_table(spark, folder, "pages"))
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links between near duplicates connect."""
+    return jaccard.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is taken so that the sources reach their target weights."""
     return mixing.mix_sources(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")

@@ -1,8 +1,8 @@
-"""Row identity and joins of small decision tables with whole documents."""
+"""Row identity, and joins of small decision tables with whole documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.operators.materialize import Materialized, materialize
@@ -11,9 +11,9 @@ from brickyard.operators.materialize import Materialized, materialize
 BROADCAST_ROWS = 1_000_000
 
 
-def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
-    """One number for a document: equal rows share it, nulls included."""
-    return F.xxhash64(F.col(doc_id), F.col(text))
+def row_key() -> Column:
+    """One number for a document's ``doc_id`` and ``text``: equal ones share it, nulls included."""
+    return F.xxhash64("doc_id", F.xxhash64("text"))
 
 
 def sized(table: Materialized) -> DataFrame:
@@ -21,18 +21,17 @@ def sized(table: Materialized) -> DataFrame:
     return F.broadcast(table.df) if table.rows <= BROADCAST_ROWS else table.df
 
 
-def attach(docs: DataFrame, decisions: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Whole documents (column ``doc``) beside their decision (column ``decision``).
+def attach(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One whole document (column ``doc``) for every decision, beside the decision's columns.
 
-    ``decisions`` holds one row (``row``, ``decision``) per document, ``row``
-    being its ``row_key``.  Repeated documents share a key; their decisions are
-    dealt among them one by one, so that each is used once.
+    A decision names its document by ``row``, its ``row_key``.  Documents
+    without a decision are left out, and one with several is repeated.  Of
+    documents that agree in id and text, any one stands for all.
     """
-    grouped = materialize(decisions.groupBy("row").agg(F.count(F.lit(1)).alias("n"), F.first("decision").alias("decision")))
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), row_key(doc_id, text).alias("row"))
-    found = packed.join(sized(grouped), "row")
-    repeated = grouped.df.where("n > 1").select("row")
-    turn = F.row_number().over(Window.partitionBy("row").orderBy("row")).alias("turn")
-    dealt = decisions.join(repeated, "row", "left_semi").select("row", "decision", turn)
-    again = found.where("n > 1").select("doc", "row", turn).join(dealt, ["row", "turn"])
-    return found.where("n = 1").select("doc", "decision").unionByName(again.select("doc", "decision"))
+    repeated = materialize(docs.select(row_key().alias("row")).groupBy("row").count().where("count > 1").select("row"))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), row_key().alias("row"))
+    single = packed.join(sized(repeated), "row", "left_anti")
+    if repeated.rows:
+        copies = packed.join(sized(repeated), "row", "left_semi").groupBy("row").agg(F.first("doc").alias("doc"))
+        single = single.unionByName(copies)
+    return single.join(sized(materialize(decisions)), "row")

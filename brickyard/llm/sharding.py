@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickyard.llm.rows import row_key
 from brickyard.operators.materialize import materialize
 
 # Rows that one task orders when positions are handed out.
@@ -96,7 +97,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, link: Column | None = Non
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
             (F.xxhash64(text) if link is None else link).alias("link"),
-            F.xxhash64("doc_id", "text").alias("row"),
+            row_key().alias("row"),
         ).withColumn("at", _unit("row", F.lit("order")))
     )
     total = rows.df.agg(F.sum("size")).first()[0] or 0

@@ -43,11 +43,11 @@ def powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``limit`` bytes of text each, or of one longer text."""
-    ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)), dtype=np.int64)
+def slices(*texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``limit`` bytes of text each, over all given columns, or of one longer row."""
+    ends = np.cumsum(sum(np.asarray(pc.binary_length(t).fill_null(0), np.int64) for t in texts))
     start = 0
-    while start < len(texts):
+    while start < len(ends):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield start, stop
