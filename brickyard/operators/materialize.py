@@ -1,22 +1,21 @@
 """Computing an intermediate result once and cutting its lineage.
 
 Multi-pass operators (dense numbering, ranking, repeated lookups into one
-dimension) would otherwise recompute their whole input for every pass.  A
-reliable checkpoint writes the rows once to the cluster's shared checkpoint
-folder (``spark.checkpoint.dir``); later passes read those files, and a lost
-executor costs a re-read, not a recomputation.
+dimension) would otherwise recompute their whole input for every pass.  The
+rows are written once, as Parquet, below the cluster's shared checkpoint
+folder (``spark.checkpoint.dir``); later passes read only the columns they
+need, and a lost executor costs a re-read, not a recomputation.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from brickyard.session import shared_dir
+from brickyard.session import scratch_path
 
 
 @dataclass
@@ -28,8 +27,9 @@ class Materialized:
 
 
 def materialize(df: DataFrame) -> Materialized:
-    """Checkpoint ``df`` into the session's checkpoint folder, counting its rows on the way."""
-    shared_dir(df.sparkSession)
+    """Store ``df`` as Parquet in the shared folder, counting its rows on the way."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "rows")
     observation = Observation(f"materialize-{uuid.uuid4().hex[:8]}")
-    stored = df.observe(observation, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
-    return Materialized(stored, int(observation.get["rows"]))
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return Materialized(spark.read.schema(df.schema).parquet(path), int(observation.get["rows"]))
