@@ -12,8 +12,8 @@ Where light ends and heavy begins follows from the cost of both lists over
 the sizes found.  Every candidate is checked on its whole text.
 
 Large groups of near copies would have a candidate for every two members.  So
-members are first compared with two others only, which minimum hashes choose,
-and what is linked becomes one group.  The lists then look for links between
+members are first compared with a few others only, which minimum hashes
+choose, and what is linked becomes one group.  The lists then look for links between
 different groups alone, so none is missed.
 """
 
@@ -35,8 +35,9 @@ from brickyard.operators.materialize import Materialized, materialize
 PERCENT = 75
 
 # Shingles are counted by hash in so many cells; a frequent shingle shows in its cell.
-CELLS = 1 << 17
+CELLS = 1 << 20
 HASHES = 8
+ROUNDS = 3
 LARGEST_LIGHT = 48
 
 
@@ -56,7 +57,7 @@ def _digests(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per text with its set's size, digest and minimum hashes; a last row with the shingles counted by cell."""
     cells = np.zeros(CELLS, np.int64)
-    schema = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("node", pa.int64()), ("least", pa.list_(pa.int64())), ("cells", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("node", pa.int64()), ("least", pa.list_(pa.int64())), ("cells", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
     for batch in batches:
         for start, stop in slices(batch["text"]):
             values, bounds = _sets(batch["text"][start:stop])
@@ -68,9 +69,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     least[full, i] = np.minimum.reduceat(mix(values * factor), bounds[full]).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * HASHES), pa.array(least.ravel()))
             own = batch.slice(start, stop - start)
-            columns = [own["doc_id"], own["key"], pa.array(n), pa.array(_digests(values, bounds)), lists, pa.nulls(len(n), schema.field("cells").type)]
+            columns = [own["doc_id"], own["key"], pa.array(n), pa.array(_digests(values, bounds)), lists, *[pa.nulls(len(n), schema.field("cells").type)] * 2]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
-    yield pa.RecordBatch.from_pylist([{"n": -1, "cells": cells}], schema=schema)
+    seen = np.flatnonzero(cells)
+    yield pa.RecordBatch.from_pylist([{"n": -1, "cells": seen, "counts": cells[seen]}], schema=schema)
 
 
 def _least_shared(n: int, percent: int) -> int:
@@ -107,7 +109,7 @@ def _listing(shared, bound: int, percent: int):
             for start, stop in slices(batch["text"]):
                 values, bounds = _sets(batch["text"][start:stop])
                 order = (cells[values & np.uint64(CELLS - 1)] << np.uint64(40)) | (values >> np.uint64(24))
-                tokens, owners, needs = [values[:0]], [], []
+                tokens, owners, places = [values[:0]], [], []
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                     n = b - a
                     if not n:
@@ -118,13 +120,15 @@ def _listing(shared, bound: int, percent: int):
                         x, y = np.triu_indices(min(spare + 2, n), 1)
                         tokens.append(mix(first[x] * np.uint64(3) + first[y]))
                         owners.append((i, len(x), 1))
+                        places.append(np.zeros(len(x), np.int32))
                     if 100 * n > percent * bound:
                         tokens.append(first[: spare + need])
                         owners.append((i, len(tokens[-1]), need))
+                        places.append(np.arange(len(tokens[-1]), dtype=np.int32))
                 if owners:
                     who, times, needs = np.array(owners).T
                     node, n = _digests(values, bounds)[who], np.diff(bounds)[who]
-                    columns = {"token": np.concatenate(tokens).view(np.int64), "node": np.repeat(node, times), "n": np.repeat(n, times).astype(np.int32), "need": np.repeat(needs, times).astype(np.int32)}
+                    columns = {"token": np.concatenate(tokens).view(np.int64), "node": np.repeat(node, times), "n": np.repeat(n, times).astype(np.int32), "need": np.repeat(needs, times).astype(np.int32), "place": np.concatenate(places)}
                     yield pa.RecordBatch.from_pydict(columns)
 
     return listed
@@ -153,7 +157,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int)
 
 
 def _cells(described: Materialized) -> np.ndarray:
-    counts = described.df.where("n < 0").select(F.posexplode("cells").alias("cell", "n")).groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = described.df.where("n < 0").select(F.inline(F.arrays_zip(F.col("cells").alias("cell"), F.col("counts").alias("n")))).groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     cells = np.zeros(CELLS, np.uint64)
     cells[counts["cell"]] = counts["n"]
     # As many bits as the order has for them; finer differences don't matter.
@@ -170,33 +174,49 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     key = F.xxhash64("text").alias("key")
     texts = docs.select(key, "text")
-    described = materialize(docs.select("doc_id", key, "text").mapInArrow(_describe, "doc_id long, key long, n long, node long, least array<long>, cells array<long>"))
-    rows = described.df.where("n >= 0").drop("cells")
+    described = materialize(docs.select("doc_id", key, "text").mapInArrow(_describe, "doc_id long, key long, n long, node long, least array<long>, cells array<long>, counts array<long>"))
+    rows = described.df.where("n >= 0").drop("cells", "counts")
     nodes = rows.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("least").alias("least"))
     nodes = materialize(nodes).df
 
-    # Each set meets two members of every group that shares a minimum hash with it.
-    hands = nodes.select("node", "n", F.posexplode("least").alias("slot", "value"))
-    other = F.xxhash64("node")
-    met = hands.groupBy("slot", "value").agg(F.min("node").alias("one"), F.min_by("node", other).alias("two"), F.count(F.lit(1)).alias("members"))
-    met = materialize(met.where("members > 1")).df
-    pairs = hands.join(met, ["slot", "value"]).select(F.col("node").alias("b"), F.explode(F.array("one", "two")).alias("a")).where("a <> b")
-    likely = pairs.groupBy("a", "b").count().where("count >= 3")
-    links = materialize(_linked(likely, nodes, texts, percent)).df
-    groups = materialize(connected_components(links))
+    # In each round a set meets a few members of every group that shares a minimum hash with it.
+    hands = nodes.select("node", F.posexplode("least").alias("slot", "value"), "least").withColumn("group", F.col("node"))
+    links, groups, meetings = None, None, 0
+    for turn in range(ROUNDS):
+        if groups is not None:
+            hands = hands.drop("group").join(sized(groups), "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+        member = F.struct("node", "group", "least")
+        others = [F.min_by(member, F.xxhash64("node", F.lit(turn), *["slot"] * (turn > 0), F.lit(i))).alias(f"other{i}") for i in range(2)]
+        count = F.count(F.lit(1)).alias("members")
+        met = hands.groupBy("slot", "value").agg(*others, count, F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        met = materialize(met).df
+        meetings = meetings or met.agg(F.sum(F.col("members") * (F.col("members") - 1))).first()[0] or 0
+        pairs = hands.join(met.drop("members"), ["slot", "value"]).select("node", "group", "least", F.explode(F.array("other0", "other1")).alias("other"))
+        alike = F.aggregate(F.zip_with("least", "other.least", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
+        likely = pairs.where((F.col("group") != F.col("other.group")) & (alike >= HASHES // 2))
+        likely = likely.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+        found = materialize(_linked(likely, nodes, texts, percent))
+        links = found.df if links is None else links.unionByName(found.df)
+        groups = materialize(connected_components(links))
+        if not found.rows:
+            break
 
     small = F.least("n", F.lit(LARGEST_LIGHT + 1))
     sizes = {r["n"]: r["count"] for r in nodes.groupBy(small.alias("n")).count().collect()}
-    meetings = met.agg(F.sum(F.col("members") * (F.col("members") - 1))).first()[0] or 0
     bound = light_bound(sizes, meetings / max(HASHES * sum(sizes.values()), 1), percent)
     cells = docs.sparkSession.sparkContext.broadcast(_cells(described))
-    lists = texts.mapInArrow(_listing(cells, bound, percent), "token long, node long, n int, need int")
+    lists = texts.mapInArrow(_listing(cells, bound, percent), "token long, node long, n int, need int, place int")
     lists = lists.join(sized(groups), "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
     # Lists within one group have no new links.
-    between = lists.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
+    early = F.col("place") < F.col("n") + F.col("need") - F.ceil(2 * F.col("n") * percent / (100 + percent))
+    between = lists.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(early).alias("early"))
+    between = between.where("low < high and early").select("token")
     kept = materialize(lists.join(sized(materialize(between)), "token").distinct()).df
-    a, b = (kept.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "need", "group")]) for side in "ab")
-    fits = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+    a, b = (kept.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "need", "place", "group")]) for side in "ab")
+    # Sets of these sizes must share so many shingles, and some of them stand before these places.
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    spare = F.least("need_a", "need_b") - overlap
+    fits = (F.col("place_a") < F.col("n_a") + spare) & (F.col("place_b") < F.col("n_b") + spare)
     one_heavy = (F.greatest("n_a", "n_b") > bound) | ((F.col("need_a") == 1) & (F.col("need_b") == 1))
     shared = a.join(b, "token").where((F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & fits & one_heavy)
     enough = shared.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min(F.least("need_a", "need_b")).alias("need")).where("n >= need")
