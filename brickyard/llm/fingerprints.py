@@ -15,7 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,13 +93,20 @@ def likeness(a: str, b: str) -> float:
     return float((x == y)[filled].mean()) if filled.any() else 1.0
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint_text(texts: pd.Series) -> pd.Series:
-    return texts.fillna("").map(lambda t: fingerprint(PrefixHash(t, _BASES[:1])))
+_PACKED = T.StructType().add("fingerprint", T.StringType()).add("packed", T.BinaryType())
+
+
+@F.pandas_udf(_PACKED)
+def _pack(texts: pd.Series) -> pd.DataFrame:
+    """The fingerprint of each text, and the text compressed, as it is about to be shuffled."""
+    squeeze = zstandard.ZstdCompressor(level=3).compress
+    rows = [(fingerprint(PrefixHash(t, _BASES[:1])), squeeze(t.encode("utf-8", "surrogatepass"))) for t in texts.fillna("")]
+    return pd.DataFrame(rows, columns=_PACKED.names)
 
 
 _COMPARED = (
     T.StructType()
+    .add("n_chars", T.LongType())
     .add("edited_sha256", T.StringType())
     .add("edited_fingerprint", T.StringType())
     .add("near_edited", T.DoubleType())
@@ -108,23 +116,26 @@ _COMPARED = (
 
 
 @F.pandas_udf(_COMPARED)
-def _compare(texts: pd.Series, prints: pd.Series, heads: pd.Series, next_prints: pd.Series) -> pd.DataFrame:
+def _compare(packed: pd.Series, prints: pd.Series, next_packed: pd.Series, next_prints: pd.Series) -> pd.DataFrame:
+    unpack = zstandard.ZstdDecompressor().decompress
     rows = []
-    for text, own, head, following in zip(texts, prints, heads, next_prints):
-        edited = text[: len(text) - len(text) // 4] + head
+    for own_bytes, own, next_bytes, following in zip(packed, prints, next_packed, next_prints):
+        text, other = (unpack(b).decode("utf-8", "surrogatepass") for b in (own_bytes, next_bytes))
+        edited = text[: len(text) - len(text) // 4] + other[: len(text) // 4]
         before, after = PrefixHash(text), PrefixHash(edited)
         changed = fingerprint(after)
         digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-        rows.append((digest, changed, likeness(own, changed), likeness(own, following), before.common_extension(after)))
+        rows.append((len(text), digest, changed, likeness(own, changed), likeness(own, following), before.common_extension(after)))
     return pd.DataFrame(rows, columns=_COMPARED.names)
 
 
-def with_next(docs: DataFrame, order: str, value: str, columns: list[str]) -> DataFrame:
-    """Add ``next``: the given columns of the row that follows by ``order``; the first follows the last.
+def with_next(docs: DataFrame, order: str, value: str, made: Column) -> DataFrame:
+    """``order``, ``own`` and ``next``: what ``made`` gives for each row and for the one that follows by ``order``.
 
-    ``order`` is a number, null last; ties go by ``value``.  Rows are dealt by
-    ranges of ``order``, and the first row of each range is also sent to the
-    range before it, so no task sees more than one range and texts move once.
+    The first row follows the last.  ``order`` is a number, null last; ties go
+    by ``value``.  Rows are dealt by ranges of ``order``, and the first row of
+    each range is also sent to the range before it, so no task sees more than
+    one range and only what is made moves, once.
     """
     spark = docs.sparkSession
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -145,9 +156,9 @@ def with_next(docs: DataFrame, order: str, value: str, columns: list[str]) -> Da
     before = [(r["first"]["row"], firsts[i - 1]["range"]) for i, r in enumerate(firsts)]
     guests = F.broadcast(spark.createDataFrame(before, "row long, home int"))
     sent = rows.join(guests, "row").dropDuplicates(["row", "home"]).withColumn("range", F.col("home")).withColumn("guest", F.lit(True))
-    every = rows.unionByName(sent.select(rows.columns))
-    following = F.lead(F.struct(*columns)).over(Window.partitionBy("range").orderBy(*keys[1:]))
-    return every.withColumn("next", following).where("not guest").drop(*keys)
+    every = rows.unionByName(sent.select(rows.columns)).select(order, *keys, made.alias("own"))
+    following = F.lead("own").over(Window.partitionBy("range").orderBy(*keys[1:]))
+    return every.withColumn("next", following).where("not guest").select(order, "own", "next")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -157,12 +168,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     document's beginning, by ascending ``doc_id`` (null last).
     ``common_start`` counts the characters up to the first difference.  Null texts are empty; repeated rows each count.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("fingerprint", fingerprint_text("text"))
-    n = F.char_length("text")
-    paired = with_next(rows, "doc_id", "text", ["text", "fingerprint"]).select(
-        "doc_id", "text", n.cast("long").alias("n_chars"), "fingerprint",
-        F.substring("next.text", F.lit(1), F.floor(n / 4).cast("int")).alias("head"), F.col("next.fingerprint").alias("next_fingerprint"),
-    )
-    return paired.withColumn("c", _compare("text", "fingerprint", "head", "next_fingerprint")).select(
-        "doc_id", "n_chars", "c.edited_sha256", "fingerprint", "c.edited_fingerprint", "c.near_edited", "c.near_next", "c.common_start"
-    )
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    paired = with_next(texts, "doc_id", "text", _pack("text"))
+    compared = paired.withColumn("c", _compare("own.packed", "own.fingerprint", "next.packed", "next.fingerprint"))
+    names = ["edited_fingerprint", "near_edited", "near_next", "common_start"]
+    return compared.select("doc_id", "c.n_chars", "c.edited_sha256", "own.fingerprint", *[f"c.{c}" for c in names])

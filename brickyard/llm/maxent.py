@@ -34,7 +34,7 @@ CLASSES = 64  # the last holds all words with a rarer beginning
 END, START = CLASSES, CLASSES + 1
 TABLE_ROWS = 1 << 12
 FEATURES = 5
-FREQUENT_WORDS = 1_000_000
+FREQUENT_WORDS = 250_000
 
 # Texts that the class weights are fitted on, chosen by a hash.
 TRAINING_TEXTS = 20_000
@@ -42,7 +42,7 @@ TRAINING_TEXTS = 20_000
 ROUNDS = 3
 STEP_TOKENS = 16_384
 RATE = 0.3
-TREE_WIDTH = 32
+TREE_WIDTH = 8
 
 
 @dataclass
