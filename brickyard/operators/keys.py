@@ -1,161 +1,54 @@
-"""Dense surrogate keys over a global order, computed without a single-partition sort.
+"""Dense surrogate keys and ranks over a global order, without a single-partition sort.
 
 ``row_number() OVER (ORDER BY ...)`` with no partition moves every row into
-one task.  ``dense_number`` gives the same numbering in parallel:
-
-1. count the rows and choose a number of buckets;
-2. sample sort keys and fix ``buckets - 1`` boundaries as literals;
-3. assign every row its bucket with a binary search over the literals;
-4. count rows per bucket (a tiny result) and turn the counts into offsets;
-5. number rows within each bucket and add the bucket's offset.
-
-The bucket of a row is a pure function of the row, so every pass agrees on
-it even when the input is recomputed after a lost executor.  Ties on the
-ordering columns are broken by all remaining columns, which spreads a hot
-key over several buckets and makes the numbering deterministic except among
+one task.  Here Spark deals the rows out by ranges of the order and sorts
+each range; a row's key is its place in its range plus the number of rows in
+the ranges before.  The placed rows are stored once, so every later pass
+agrees on them.  All remaining columns break ties, which spreads a hot key
+over several ranges and makes the numbering deterministic except among
 identical rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brickyard.operators.materialize import materialize
 
-# Target rows per range of the parallel numbering; one range below this size.
-ROWS_PER_BUCKET = 8_000_000
-
-_KEY = "_sortKey"
-_BUCKET = "_bucket"
-
-
-def _sort_key(df: DataFrame, order: Sequence[str]) -> tuple[Column, list[str]]:
-    columns = list(order) + [c for c in df.columns if c not in order]
-    fields: list[Column] = []
-    for i, c in enumerate(columns):
-        # (is NULL, value): false sorts before true, so NULLs go last in ascending order.
-        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    return F.struct(*fields), columns
-
-
-def _literal(row, dtype: T.StructType) -> Column:
-    return F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(dtype.fields)])
-
-
-def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index of the bucket of ``key``: how many boundaries are <= key."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _search(key, bounds, lo, mid)).otherwise(_search(key, bounds, mid + 1, hi))
+# monotonically_increasing_id holds the task above these bits and the row's place in it below.
+_PLACE_BITS = 33
 
 
-def _bucketed(
-    df: DataFrame,
-    order: Sequence[str],
-    rows_per_bucket: int,
-    max_buckets: int,
-    samples_per_bucket: int,
-    seed: int,
-    total: int | None = None,
-) -> tuple[DataFrame, int, int]:
-    """``df`` with its sort key and bucket columns, the number of buckets and the row count."""
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    key, _ = _sort_key(df, order)
-    keyed = df.withColumn(_KEY, key)
-    total = keyed.count() if total is None else total
-    buckets = max(1, min(max_buckets, math.ceil(total / rows_per_bucket)))
-    bucket = F.lit(0)
-    if buckets > 1:
-        fraction = min(1.0, buckets * samples_per_bucket / total)
-        dtype = keyed.schema[_KEY].dataType
-        sample = keyed.select(_KEY).sample(fraction=fraction, seed=seed).orderBy(_KEY).collect()
-        buckets = max(1, min(buckets, len(sample)))
-        picks = [sample[(j * len(sample)) // buckets][0] for j in range(1, buckets)]
-        bounds = [_literal(row, dtype) for row in picks]
-        if bounds:
-            bucket = _search(F.col(_KEY), bounds, 0, len(bounds))
-    return keyed.withColumn(_BUCKET, bucket.cast("int")), buckets, total
-
-
-def _offsets(per_bucket: dict[int, int], buckets: int) -> Column:
-    offsets, running = [], 0
-    for b in range(buckets):
-        offsets.append(running)
-        running += per_bucket.get(b, 0) or 0
-    return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_BUCKET) + 1)
-
-
-def dense_number(
-    df: DataFrame,
-    order: Sequence[str],
-    name: str,
-    rows_per_bucket: int | None = None,
-    max_buckets: int = 1024,
-    samples_per_bucket: int = 50,
-    seed: int = 7,
-    total: int | None = None,
-) -> DataFrame:
+def dense_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name`` (bigint): 1..N over ``order`` ascending, NULLs last.
 
     Ties are ordered by the remaining columns in column order, ascending with
-    NULLs last.  The new column is placed first.  ``total``, the row count of
-    ``df`` when already known, saves one pass.
-    """
-    bucketed, buckets, total = _bucketed(df, order, rows_per_bucket, max_buckets, samples_per_bucket, seed, total)
-    sizes = dict(bucketed.groupBy(_BUCKET).count().collect()) if buckets > 1 else {0: total}
-    w = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc())
-    numbered = bucketed.withColumn(name, (F.row_number().over(w) + _offsets(sizes, buckets)).cast("long"))
-    return numbered.select(name, *df.columns)
-
-
-def running_total(
-    df: DataFrame,
-    order: Sequence[str],
-    weight: str,
-    name: str,
-    rows_per_bucket: int | None = None,
-    max_buckets: int = 1024,
-    samples_per_bucket: int = 50,
-    seed: int = 7,
-    total: int | None = None,
-) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over all rows up to and including this one in ``order``.
-
-    Same bucketing as ``dense_number``; the per-bucket offsets are weight sums.
+    NULLs last.  The new column is placed first.
     """
-    bucketed, buckets, _ = _bucketed(df, order, rows_per_bucket, max_buckets, samples_per_bucket, seed, total)
-    sums = dict(bucketed.groupBy(_BUCKET).agg(F.sum(weight)).collect())
-    w = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bucketed.withColumn(name, (F.sum(weight).over(w) + _offsets(sums, buckets)).cast("long"))
-    return out.select(*df.columns, name)
+    by = [F.col(c).asc_nulls_last() for c in [*order, *[c for c in df.columns if c not in order]]]
+    placed = df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(placed).df.withColumn("_range", F.shiftright("_place", _PLACE_BITS))
+    sizes = sorted(placed.groupBy("_range").count().collect())
+    before = accumulate((r["count"] for r in sizes), initial=0)
+    offsets = df.sparkSession.createDataFrame([(r["_range"], b) for r, b in zip(sizes, before)], "_range long, _before long")
+    place = F.col("_place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return placed.join(F.broadcast(offsets), "_range").select((place + F.col("_before") + 1).alias(name), *df.columns)
 
 
-def rank_desc_within(df: DataFrame, group: str, value: str, name: str, **kw) -> DataFrame:
+def rank_desc_within(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Add ``name``: ``rank() OVER (PARTITION BY group ORDER BY value DESC NULLS LAST)``.
 
-    Rank is 1 + the number of rows of the group with a greater value (NULL
-    values rank after all others).  It is computed from the distinct (group,
-    value) pairs with a parallel running total, so one large group is spread
-    over many tasks instead of being sorted in one.  Inputs smaller than one
-    range use a plain window per group.  ``value`` must be numeric.
+    All rows are numbered by group and falling value; a value's rank is its
+    first number, counted from the first of its group.  One large group is so
+    spread over many tasks.  ``value`` must be numeric.
     """
-    stored = materialize(df)
-    if stored.rows <= (kw.get("rows_per_bucket") or ROWS_PER_BUCKET):
-        w = Window.partitionBy(group).orderBy(F.col(value).desc_nulls_last())
-        return stored.df.withColumn(name, F.rank().over(w))
-    df = stored.df
-    pairs = materialize(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_neg", -F.col(value)))
-    cum = running_total(pairs.df, [group, "_neg"], "_c", "_cum", total=pairs.rows, **kw).withColumn("_before", F.col("_cum") - F.col("_c"))
-    cum = cum.select(F.col(group).alias("_g"), F.col(value).alias("_v"), "_before")
-    starts = cum.groupBy(F.col("_g").alias("_sg")).agg(F.min("_before").alias("_start"))
-    ranked = cum.join(starts, F.col("_g").eqNullSafe(F.col("_sg"))).select(
-        "_g", "_v", (F.col("_before") - F.col("_start") + 1).cast("int").alias(name)
-    )
-    joined = df.join(ranked, F.col(group).eqNullSafe(F.col("_g")) & F.col(value).eqNullSafe(F.col("_v")), "left")
-    return joined.drop("_g", "_v")
+    df = materialize(df).df
+    numbered = dense_number(df.select(F.col(group).alias("_g"), (-F.col(value)).alias("_v")), ["_g", "_v"], "_n")
+    values = materialize(numbered.groupBy("_g", "_v").agg(F.min("_n").alias("_n"))).df
+    groups = values.groupBy(F.col("_g").alias("_h")).agg(F.min("_n").alias("_first"))
+    ranked = values.join(groups, F.col("_g").eqNullSafe(F.col("_h"))).select("_g", "_v", (F.col("_n") - F.col("_first") + 1).cast("int").alias(name))
+    return df.join(ranked, F.col(group).eqNullSafe(F.col("_g")) & (-F.col(value)).eqNullSafe(F.col("_v")), "left").drop("_g", "_v")

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from brickyard.operators.keys import dense_number
+from brickyard.operators.materialize import materialize
 
 
 def latest_per_key(
@@ -40,92 +42,38 @@ def latest_per_key(
     return out.select(*[F.col(c) if c in keys else F.col(f"_best._row.{c}").alias(c) for c in df.columns])
 
 
-def neighbor_values(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    rows_per_bucket: int | None = None,
-    samples_per_bucket: int = 50,
-) -> DataFrame:
+def neighbor_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``_prev_<v>`` and ``_next_<v>`` for each column of ``values``: the value on
     the previous and next row of the same ``keys`` group in ``order``.
 
-    Rows are ordered by ``keys`` then ``order`` (ascending, NULLs last, NULL
-    keys forming one group) and then by the remaining columns.  Instead of one
-    window partition per key, the ordered rows are cut into ranges of about
-    ``rows_per_bucket`` rows by sampled boundaries; ``lag`` and ``lead`` run
-    inside each range, and the first and last row of a range take their
-    neighbour from a per-range summary of at most one row per range.  A key
-    holding a large share of the rows is therefore spread over many tasks.
+    Rows are ordered ascending with NULLs last, then by the remaining columns;
+    NULL keys form one group.  Use it for keys with few rows each, such as the
+    versions of a product, as a group is ordered in one task.
     """
-    from brickyard.operators.keys import _BUCKET, _KEY, _bucketed
-
-    bucketed, buckets, _ = _bucketed(df, [*keys, *order], rows_per_bucket, 1024, samples_per_bucket, 7)
-    w = Window.partitionBy(_BUCKET).orderBy(F.col(_KEY).asc())
-    same_next = F.lit(True)
-    same_prev = F.lit(True)
-    for k in keys:
-        same_next = same_next & F.lead(F.col(k)).over(w).eqNullSafe(F.col(k))
-        same_prev = same_prev & F.lag(F.col(k)).over(w).eqNullSafe(F.col(k))
-    is_last = F.lead(F.lit(1)).over(w).isNull()
-    is_first = F.lag(F.lit(1)).over(w).isNull()
-    out = bucketed
-    if buckets > 1:
-        edge_cols = [*keys, *values]
-        edges = bucketed.groupBy(_BUCKET).agg(
-            F.min(F.struct(F.col(_KEY), *[F.col(c) for c in edge_cols])).alias("first"),
-            F.max(F.struct(F.col(_KEY), *[F.col(c) for c in edge_cols])).alias("last"),
-        ).collect()
-        by_bucket = {r[_BUCKET]: r for r in edges}
-        types = {f.name: f.dataType for f in df.schema.fields}
-
-        def literal(row):
-            if row is None:
-                return F.lit(None).cast(T.StructType([T.StructField(c, types[c]) for c in edge_cols]))
-            return F.struct(*[F.lit(row[c]).cast(types[c]).alias(c) for c in edge_cols])
-
-        following, preceding = [], []
-        for b in range(buckets):
-            nxt = next((by_bucket[x]["first"] for x in range(b + 1, buckets) if x in by_bucket), None)
-            prv = next((by_bucket[x]["last"] for x in range(b - 1, -1, -1) if x in by_bucket), None)
-            following.append(literal(nxt))
-            preceding.append(literal(prv))
-        out = out.withColumn("_following", F.element_at(F.array(*following), F.col(_BUCKET) + 1))
-        out = out.withColumn("_preceding", F.element_at(F.array(*preceding), F.col(_BUCKET) + 1))
-        edge_next = F.lit(True)
-        edge_prev = F.lit(True)
-        for k in keys:
-            edge_next = edge_next & F.col(f"_following.{k}").eqNullSafe(F.col(k))
-            edge_prev = edge_prev & F.col(f"_preceding.{k}").eqNullSafe(F.col(k))
-        edge_next = F.col("_following").isNotNull() & edge_next
-        edge_prev = F.col("_preceding").isNotNull() & edge_prev
-    for v in values:
-        nxt = F.when(same_next, F.lead(F.col(v)).over(w))
-        prv = F.when(same_prev, F.lag(F.col(v)).over(w))
-        if buckets > 1:
-            nxt = F.when(is_last, F.when(edge_next, F.col(f"_following.{v}"))).otherwise(nxt)
-            prv = F.when(is_first, F.when(edge_prev, F.col(f"_preceding.{v}"))).otherwise(prv)
-        out = out.withColumn(f"_next_{v}", nxt).withColumn(f"_prev_{v}", prv)
-    return out.select(*df.columns, *[f"_{d}_{v}" for v in values for d in ("prev", "next")])
-
-
-def derive_end_dates(
-    df: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    tiebreak: Sequence[str],
-    end: str = "endDate",
-    **kw,
-) -> DataFrame:
+    rest = [c for c in df.columns if c not in (*keys, *order)]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in [*order, *rest]])
+    near = [f(F.col(v)).over(w).alias(f"_{d}_{v}") for v in values for d, f in (("prev", F.lag), ("next", F.lead))]
+    return df.select("*", *near)
+
+
+def global_neighbors(df: DataFrame, order: Sequence[str], value: str) -> DataFrame:
+    """Add ``_prev_<value>`` and ``_next_<value>`` from the rows before and after in ``order`` over the whole table.
+
+    Rows are numbered range by range and meet their neighbours by number, so no task orders all of them.
+    """
+    numbered = materialize(dense_number(df, order, "_n")).df
+    before = numbered.select((F.col("_n") + 1).alias("_n"), F.col(value).alias(f"_prev_{value}"))
+    after = numbered.select((F.col("_n") - 1).alias("_n"), F.col(value).alias(f"_next_{value}"))
+    return numbered.join(before, "_n", "left").join(after, "_n", "left").drop("_n")
+
+
+def derive_end_dates(df: DataFrame, keys: Sequence[str], start: str, tiebreak: Sequence[str], end: str = "endDate") -> DataFrame:
     """Add ``end``: one day before the next version's start within ``keys``.
 
     Versions are ordered by ``start`` ascending with NULL starts last, then by
     ``tiebreak``.  The last version, or one followed by a NULL start, gets a
-    NULL end, so it is current.  The ordering is spread over range buckets
-    (``neighbor_values``), so a key with very many versions, or the group of
-    NULL keys, does not land in one task.
+    NULL end, so it is current.
     """
-    with_next = neighbor_values(df, keys, [start, *tiebreak], [start], **kw)
+    with_next = neighbor_values(df, keys, [start, *tiebreak], [start])
     ended = with_next.withColumn(end, F.date_sub(F.col(f"_next_{start}").cast("date"), 1))
     return ended.drop(f"_next_{start}", f"_prev_{start}")

@@ -1,7 +1,7 @@
 """Approximate and statistical analyses of the sales data.
 
 These trade exactness for one pass and bounded memory: HyperLogLog distinct
-counts, quantile sketches, a mergeable heavy-hitter summary, and k-means
+counts, quantile sketches, the most frequent products, and k-means
 segments from Spark's machine-learning library.
 """
 
@@ -13,7 +13,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyard.operators.sketches import heavy_hitters
 from brickyard.plans.reports import month_start
 
 
@@ -40,10 +39,19 @@ def approx_sales_quantiles(fact_rows: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
+# Stands for a missing product number while lines are counted.
+_NO_PRODUCT = "\x00"
+
+
 def approx_heavy_products(raw_sales: DataFrame, report_share: float = 0.01, max_error: float = 0.001) -> DataFrame:
     """Product numbers holding at least ``report_share`` of all lines, from one pass."""
-    hits = heavy_hitters(raw_sales, "slsPrdKey", report_share, max_error)
-    return hits.select("slsPrdKey", F.col("estimatedCount").alias("estimatedLines"))
+    # At most 1 / report_share products hold that share; the sketch keeps enough others to count them closely.
+    named = F.coalesce("slsPrdKey", F.lit(_NO_PRODUCT))
+    top = F.call_function("approx_top_k", named, F.lit(int(1 / report_share) + 1), F.lit(int(4 / max_error)))
+    found = raw_sales.agg(top.alias("top"), F.count(F.lit(1)).alias("lines")).select("lines", F.inline("top"))
+    return found.where((F.col("count") >= report_share * F.col("lines") - max_error * F.col("lines") / 2) & (F.col("item") != _NO_PRODUCT)).select(
+        F.col("item").alias("slsPrdKey"), F.col("count").alias("estimatedLines")
+    )
 
 
 def customer_rfm(sales: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:

@@ -213,32 +213,28 @@ def check_value_lengths(tables: dict[str, DataFrame], limit: int) -> DataFrame:
 def bronze_completeness(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, blank strings and distinct values of every column of every raw table.
 
-    Each table is profiled in one aggregate; its distinct counts are combined
+    Each aggregate reads one column, and its distinct values are combined
     map-side before they shuffle.
     """
     parts = []
     for name, df in tables.items():
         strings = set(_string_columns(df))
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        for i, f in enumerate(df.schema.fields):
+        for f in df.schema.fields:
+            # Exact distinct counts of several columns in one aggregate would copy every row for each.
             c = F.col(f.name)
             blank = F.count_if(F.trim(c) == "") if f.name in strings else F.lit(0)
-            aggs += [F.count_if(c.isNull()).alias(f"n{i}"), blank.alias(f"b{i}"), F.count_distinct(c).alias(f"d{i}")]
-        stats = df.agg(*aggs)
-        rows = F.explode(F.array(*[
-            F.struct(
+            parts.append(df.agg(
+                F.lit(name).alias("tableName"),
                 F.lit(f.name).alias("columnName"),
-                F.col(f"n{i}").cast("long").alias("nullCount"),
-                F.col(f"b{i}").cast("long").alias("blankCount"),
-                F.col(f"d{i}").cast("long").alias("distinctCount"),
-            )
-            for i, f in enumerate(df.schema.fields)
-        ])).alias("r")
-        parts.append(stats.select(F.lit(name).alias("tableName"), F.col("rows").alias("rowCount"), rows))
+                F.count(F.lit(1)).cast("long").alias("rowCount"),
+                F.count_if(c.isNull()).cast("long").alias("nullCount"),
+                blank.cast("long").alias("blankCount"),
+                F.count_distinct(c).cast("long").alias("distinctCount"),
+            ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("tableName", "r.columnName", F.col("rowCount").cast("long"), "r.nullCount", "r.blankCount", "r.distinctCount")
+    return out
 
 
 def check_sales_orphans(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -253,12 +249,13 @@ def check_sales_orphans(sales: DataFrame, customers: DataFrame, products: DataFr
     lines = sales.select("slsCustId", "slsPrdKey", "slsSales")
 
     def orphans(kind: str, key: str, known: DataFrame) -> DataFrame:
-        missing = lines.join(known, lines[key] == known["_k"], "left_anti")
-        return missing.groupBy(F.lit(kind).alias("kind")).agg(
-            F.count(F.lit(1)).cast("long").alias("lines"),
-            F.count_distinct(F.col(key).cast("string")).cast("long").alias("distinctKeys"),
-            F.sum("slsSales").cast("long").alias("totalSales"),
-        )
+        counted = lines.groupBy(key).agg(F.count(F.lit(1)).alias("lines"), F.sum("slsSales").alias("sales"))
+        missing = counted.join(known, counted[key] == known["_k"], "left_anti")
+        return missing.agg(
+            F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
+            F.count(key).cast("long").alias("distinctKeys"),
+            F.sum("sales").cast("long").alias("totalSales"),
+        ).select(F.lit(kind).alias("kind"), "*")
 
     return orphans("unknown_customer", "slsCustId", known_customers).unionByName(
         orphans("unknown_product", "slsPrdKey", known_products)
@@ -268,18 +265,17 @@ def check_sales_orphans(sales: DataFrame, customers: DataFrame, products: DataFr
 def check_late_entered_orders(sales: DataFrame, min_days: int = 30) -> DataFrame:
     """Orders dated more than ``min_days`` before both the previous and the next order number.
 
-    Order numbers (``SO`` and up to 18 digits) rise with time, so an order
-    dated well before both neighbours was entered late.  Orders are ordered
-    by their number across the whole table with range-bucketed neighbours,
-    so no single task sorts all orders.
+    Order numbers rise with time, so an order dated well before both
+    neighbours was entered late.  Orders are sorted by the digits that end
+    their number, however many, and those without digits come first.
     """
-    from brickyard.operators.versions import neighbor_values
+    from brickyard.operators.versions import global_neighbors
 
-    numbered = sales.where(F.col("slsOrderDt").isNotNull() & F.col("slsOrdNum").rlike("^SO[0-9]{1,18}$"))
-    orders = numbered.groupBy("slsOrdNum").agg(F.min("slsOrderDt").alias("orderDate")).withColumn(
-        "_number", F.substring("slsOrdNum", 3, 18).cast("long")
-    )
-    near = neighbor_values(orders, [], ["_number", "slsOrdNum"], ["orderDate"])
+    numbered = sales.where(F.col("slsOrderDt").isNotNull() & F.col("slsOrdNum").isNotNull())
+    digits = F.ltrim(F.regexp_extract("slsOrdNum", "([0-9]*)$", 1), F.lit("0"))
+    orders = numbered.groupBy("slsOrdNum").agg(F.min("slsOrderDt").alias("orderDate"))
+    orders = orders.withColumn("_digits", digits).withColumn("_length", F.length("_digits"))
+    near = global_neighbors(orders, ["_length", "_digits", "slsOrdNum"], "orderDate")
     prev, nxt = F.col("_prev_orderDate"), F.col("_next_orderDate")
     late = near.where((F.col("orderDate") < F.date_sub(prev, min_days)) & (F.col("orderDate") < F.date_sub(nxt, min_days)))
     return late.select(

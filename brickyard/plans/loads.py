@@ -93,17 +93,26 @@ def load_bronze(
     return [TableResult(r.layer, SOURCE_NAMES[r.table], r.rows) for r in results]
 
 
-def _bronze_raw(wh: Warehouse) -> dict[str, DataFrame]:
-    tables = wh.tables("bronze", SILVER_TABLES)
-    return {SOURCE_NAMES[name]: df for name, df in tables.items()}
-
-
 def load_silver(spark: SparkSession, root: str, as_of: dt.date, load_ts: dt.datetime, run_id: str | None = None) -> list[TableResult]:
     """Rebuild the six silver tables from the published bronze layer, all or nothing."""
     wh = Warehouse(spark, root)
     wh.init_layers()
-    frames = silver.build_silver(_bronze_raw(wh), as_of, load_ts)
-    return wh.write_layer("silver", {t: frames[t] for t in SILVER_TABLES}, run_id or uuid.uuid4().hex)
+    frames = {t: (lambda t=t: _silver_frame(wh, t, as_of, load_ts)) for t in SILVER_TABLES}
+    return wh.write_layer("silver", frames, run_id or uuid.uuid4().hex)
+
+
+def _silver_frame(wh: Warehouse, table: str, as_of: dt.date, load_ts: dt.datetime) -> DataFrame:
+    """One silver table from its published bronze table."""
+    raw = wh.table("bronze", table)
+    builders = {
+        "crmCustInfo": lambda: silver.silver_customers(raw, load_ts),
+        "crmPrdInfo": lambda: silver.silver_products(raw, load_ts),
+        "crmSalesDetails": lambda: silver.silver_sales(raw, load_ts),
+        "erpCustAz12": lambda: silver.silver_demographics(raw, as_of, load_ts),
+        "erpLocA101": lambda: silver.silver_locations(raw, load_ts),
+        "erpPxCatG1V2": lambda: silver.silver_categories(raw, load_ts),
+    }
+    return builders[table]()
 
 
 def reload_silver_table(
@@ -113,24 +122,15 @@ def reload_silver_table(
     if table not in SILVER_TABLES:
         raise ValueError(f"unknown silver table {table}")
     wh = Warehouse(spark, root)
-    raw = {SOURCE_NAMES[table]: wh.table("bronze", table)}
-    builders = {
-        "crmCustInfo": lambda r: silver.silver_customers(r["crm_cust_info"], load_ts),
-        "crmPrdInfo": lambda r: silver.silver_products(r["crm_prd_info"], load_ts),
-        "crmSalesDetails": lambda r: silver.silver_sales(r["crm_sales_details"], load_ts),
-        "erpCustAz12": lambda r: silver.silver_demographics(r["erp_cust_az12"], as_of, load_ts),
-        "erpLocA101": lambda r: silver.silver_locations(r["erp_loc_a101"], load_ts),
-        "erpPxCatG1V2": lambda r: silver.silver_categories(r["erp_px_cat_g1v2"], load_ts),
-    }
-    return wh.write_layer("silver", {table: builders[table](raw)}, run_id or uuid.uuid4().hex)
+    return wh.write_layer("silver", {table: lambda: _silver_frame(wh, table, as_of, load_ts)}, run_id or uuid.uuid4().hex)
 
 
-def publish_gold(spark: SparkSession, root: str, run_id: str | None = None, reports: bool = False) -> list[TableResult]:
-    """Materialize both dimensions and the fact from one silver snapshot and publish them together.
+def publish_gold(spark: SparkSession, root: str, run_id: str | None = None) -> list[TableResult]:
+    """Materialize the star and its stored reports from one silver snapshot and publish them together.
 
     The fact is built from the dimensions as stored in the new batch, so every
-    non-NULL fact key exists in the stored dimension.  With ``reports`` the
-    monthly trend, the customer report and the flat table are written too.
+    non-NULL fact key exists in the stored dimension.  The monthly trend, the
+    customer report and the flat table hold keys of the same batch.
     """
     from brickyard.plans import reports as R
 
@@ -146,11 +146,10 @@ def publish_gold(spark: SparkSession, root: str, run_id: str | None = None, repo
         "dimCustomer": lambda: gold.dim_customer(s["crmCustInfo"], s["erpCustAz12"], s["erpLocA101"]),
         "dimProducts": lambda: gold.dim_products(s["crmPrdInfo"], s["erpPxCatG1V2"]),
         "factSales": lambda: gold.fact_sales(s["crmSalesDetails"], stored("dimProducts"), stored("dimCustomer")),
+        "aggSalesMonthly": lambda: R.agg_sales_monthly(stored("factSales")),
+        "reportCustomerOrders": lambda: R.report_customer_orders(stored("factSales"), stored("dimCustomer")),
+        "flatSales": lambda: flat_from_star(stored("factSales"), stored("dimCustomer"), stored("dimProducts")),
     }
-    if reports:
-        frames["aggSalesMonthly"] = lambda: R.agg_sales_monthly(stored("factSales"))
-        frames["reportCustomerOrders"] = lambda: R.report_customer_orders(stored("factSales"), stored("dimCustomer"))
-        frames["flatSales"] = lambda: flat_from_star(stored("factSales"), stored("dimCustomer"), stored("dimProducts"))
     results = wh.write_layer("gold", frames, run_id or uuid.uuid4().hex, batch_id=batch)
     wh.register_views("gold", list(frames))
     return results
@@ -175,14 +174,12 @@ def refresh_warehouse(
     load_ts: dt.datetime,
     start_from: str = "bronze",
     run_id: str | None = None,
-    reports: bool = False,
 ) -> list[TableResult]:
     """Source extracts to star schema: bronze, then silver, then gold, each published all or nothing.
 
     ``start_from`` resumes a stopped run at the layer that failed; earlier
     layers keep what they published.  A failure stops the run with the error,
-    which the audit log records.  With ``reports`` the gold layer also gets
-    the monthly trend, the customer report and the flat table.
+    which the audit log records.
     """
     run_id = run_id or uuid.uuid4().hex
     steps = ["bronze", "silver", "gold"]
@@ -193,7 +190,7 @@ def refresh_warehouse(
         elif step == "silver":
             results += load_silver(spark, root, as_of, load_ts, run_id)
         else:
-            results += publish_gold(spark, root, run_id, reports=reports)
+            results += publish_gold(spark, root, run_id)
     return results
 
 

@@ -116,14 +116,14 @@ def build_silver(raw: dict[str, DataFrame], as_of: dt.date, load_ts: dt.datetime
     }
 
 
-def product_versions_with_previous_cost(raw: DataFrame, **kw) -> DataFrame:
+def product_versions_with_previous_cost(raw: DataFrame) -> DataFrame:
     """Each clean product version with the preceding version's cost and the change.
 
     Versions are ordered within their full source key exactly as
     ``silver_products`` orders them (start ascending, NULL last, then id).
     """
     prepared = raw.withColumn("_cost", F.coalesce(F.col("prdCost"), F.lit(0)))
-    near = neighbor_values(prepared, ["prdKey"], ["prdStartDt", "prdId"], ["prdStartDt", "_cost"], **kw)
+    near = neighbor_values(prepared, ["prdKey"], ["prdStartDt", "prdId"], ["prdStartDt", "_cost"])
     return near.select(
         "prdId",
         R.category_id("prdKey").alias("catId"),

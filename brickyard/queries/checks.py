@@ -130,10 +130,9 @@ SELECT 'unknown_product', count(*), count(DISTINCT slsPrdKey), CAST(sum(slsSales
 FROM silver_sales s WHERE NOT EXISTS (SELECT 1 FROM silver_products p WHERE p.prdKey = s.slsPrdKey)"""
 
 CHECK_LATE_ENTERED_ORDERS_SQL = f"""WITH {SILVER_CTES},
-o AS (SELECT slsOrdNum, CAST(substring(slsOrdNum, 3) AS BIGINT) AS n, min(slsOrderDt) AS d
-      FROM silver_sales WHERE slsOrderDt IS NOT NULL AND regexp_full_match(slsOrdNum, 'SO[0-9]{{1,18}}')
-      GROUP BY slsOrdNum),
-w AS (SELECT *, lag(d) OVER (ORDER BY n, slsOrdNum) AS p, lead(d) OVER (ORDER BY n, slsOrdNum) AS nx FROM o)
+o AS (SELECT slsOrdNum, ltrim(regexp_extract(slsOrdNum, '[0-9]*$'), '0') AS n, min(slsOrderDt) AS d
+      FROM silver_sales WHERE slsOrderDt IS NOT NULL AND slsOrdNum IS NOT NULL GROUP BY slsOrdNum),
+w AS (SELECT *, lag(d) OVER win AS p, lead(d) OVER win AS nx FROM o WINDOW win AS (ORDER BY length(n), n, slsOrdNum))
 SELECT slsOrdNum, d AS orderDate, p AS previousOrderDate, nx AS nextOrderDate,
        CAST(least(p - d, nx - d) AS INTEGER) AS daysEarly
 FROM w WHERE d < p - 30 AND d < nx - 30"""

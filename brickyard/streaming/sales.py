@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,25 +57,14 @@ def stream_silver_sales(spark: SparkSession, source: str, target: str, checkpoin
     return query
 
 
-def monthly_sales_totals(lines: DataFrame, lateness_days: int | None = None) -> DataFrame:
-    """Lines, repaired sales and quantity per order month of the parsed order date.
-
-    With ``lateness_days`` the month start is also the stream's event time,
-    with a watermark that many days behind the newest month seen: lines up to
-    that late still update their month, and the state of older months is
-    dropped, so a stream that runs for years keeps bounded state.
-    """
+def monthly_sales_totals(lines: DataFrame) -> DataFrame:
+    """Lines, repaired sales and quantity per order month of the parsed order date."""
     clean = silver.clean_sales_columns(lines).where(F.col("slsOrderDt").isNotNull())
-    months = clean.withColumn("_monthStart", month_start("slsOrderDt").cast("timestamp_ntz").cast("timestamp"))
-    if lateness_days is not None:
-        months = months.withWatermark("_monthStart", f"{lateness_days} days")
-    totals = months.groupBy("_monthStart").agg(
-        F.min(month_start("slsOrderDt")).alias("orderMonth"),
+    return clean.groupBy(month_start("slsOrderDt").alias("orderMonth")).agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.sum("slsSales").cast("long").alias("totalSales"),
         F.sum("slsQuantity").cast("long").alias("totalQuantity"),
     )
-    return totals.drop("_monthStart")
 
 
 def _overwrite_sink(target: str):
@@ -106,18 +96,16 @@ def _merge_sink(target: str, key: str):
 
 
 def stream_monthly_sales(spark: SparkSession, source: str, target: str, checkpoint: str, until_done: bool = True,
-                         files_per_batch: int | None = 1, lateness_days: int | None = None) -> StreamingQuery:
+                         files_per_batch: int | None = 1) -> StreamingQuery:
     """Keep monthly totals current as order lines stream in, late lines included.
 
     The aggregate's state is checkpointed with the stream's progress, so a
     restart resumes exactly once.  Each micro-batch emits only the months it
     changed, merged into the stored totals under a new epoch folder (see
-    ``latest_epoch``).  By default no line is ever dropped, whatever order the
-    files arrive in; the state holds one row per calendar month.  Giving
-    ``lateness_days`` adds a watermark that drops the state of months that
-    far behind the newest one, and with it any line arriving later than that.
+    ``latest_epoch``).  No line is ever dropped, whatever order the files
+    arrive in; the state holds one row per calendar month.
     """
-    totals = monthly_sales_totals(read_sales_stream(spark, source, files_per_batch), lateness_days)
+    totals = monthly_sales_totals(read_sales_stream(spark, source, files_per_batch))
     query = (
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(_merge_sink(target, "orderMonth")).trigger(availableNow=True).start()
@@ -163,8 +151,10 @@ def epoch_numbers(spark: SparkSession, target: str) -> list[int]:
     import re
 
     try:
-        files = spark.read.parquet(target).inputFiles()
-    except Exception:
+        files = spark.read.schema("epoch int").parquet(target).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     found = {int(m.group(1)) for f in files if (m := re.search(r"/epoch=(\d+)/", f))}
     return sorted(found)
@@ -218,16 +208,19 @@ def stream_fact_sales(
 ) -> StreamingQuery:
     """Append new order lines to the sales fact, looking up surrogate keys as they arrive.
 
-    Each micro-batch is joined to the dimensions as they are at that moment;
-    a line whose product or customer is not yet known keeps a NULL key.  A
+    The dimensions are those given when the job starts; a line whose product or customer is not yet known keeps a NULL key.  A
     batch writes its rows under its own batch id, so a batch replayed after a
     stop replaces its own output instead of adding to it.
     """
     clean = silver.clean_sales_columns(read_sales_stream(spark, source, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fact = fact_batch(batch, dim_products, dim_customer)
-        fact.write.mode("overwrite").parquet(f"{target}/batch={batch_id:012d}")
+        # The batch is read for the keys it holds and again for its rows.
+        batch.persist()
+        try:
+            fact_batch(batch, dim_products, dim_customer).write.mode("overwrite").parquet(f"{target}/batch={batch_id:012d}")
+        finally:
+            batch.unpersist()
 
     query = (
         clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

@@ -102,7 +102,7 @@ def test_refresh_reload_and_restart(spark, scratch):
     root = os.path.join(scratch, "wh")
     full = loads.refresh_warehouse(spark, extracts, root, AS_OF, LOAD_TS, run_id="r1")
     assert [(r.layer, r.table) for r in full][:6] == [("bronze", t) for t in LOAD_ORDER]
-    assert len(full) == 15
+    assert len(full) == 18
     wh = Warehouse(spark, root)
     fact_before = _rows(wh.table("gold", "factSales"))
     # Resume from silver, as after a stop: same final tables.
@@ -161,7 +161,7 @@ def test_gold_reports_are_stored_with_the_star(spark, scratch):
     extracts = _extracts(spark, os.path.join(scratch, "src"))
     root = os.path.join(scratch, "wh")
     today = dt.date.today()
-    results = loads.refresh_warehouse(spark, extracts, root, today, dt.datetime.combine(today, dt.time()), reports=True)
+    results = loads.refresh_warehouse(spark, extracts, root, today, dt.datetime.combine(today, dt.time()))
     assert [r.table for r in results if r.layer == "gold"] == [
         "dimCustomer", "dimProducts", "factSales", "aggSalesMonthly", "reportCustomerOrders", "flatSales"]
     wh = Warehouse(spark, root)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from brickyard.operators.joins import left_lookup, not_in
 from brickyard.operators.keys import dense_number, rank_desc_within
-from brickyard.operators.sketches import heavy_hitters
 from brickyard.operators.versions import derive_end_dates, latest_per_key
 
 
@@ -24,7 +23,7 @@ def test_dense_number_matches_global_row_number(spark):
     rows = [(rnd.choice([7, 7, 7, None, 1, 2, 3, 4, 5, 6, 8, 9]), rnd.choice(["a", "b", None, "c"]), rnd.randint(0, 5))
             for _ in range(3000)]
     df = spark.createDataFrame(rows, "k int, s string, v int")
-    numbered = dense_number(df, ["k", "s"], "n", rows_per_bucket=200, samples_per_bucket=20)
+    numbered = dense_number(df, ["k", "s"], "n")
     w = Window.orderBy(F.col("k").asc_nulls_last(), F.col("s").asc_nulls_last(), F.col("v").asc_nulls_last())
     expected = df.select(F.row_number().over(w).cast("long").alias("n"), "k", "s", "v")
     assert _rows(numbered) == _rows(expected)
@@ -34,7 +33,7 @@ def test_rank_desc_within_matches_window_rank(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["x", "x", "x", "y", None]), rnd.choice([None, 1, 2, 2, 3, 10, 10]), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, v long, id int")
-    got = rank_desc_within(df, "g", "v", "r", rows_per_bucket=100, samples_per_bucket=10)
+    got = rank_desc_within(df, "g", "v", "r")
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     expected = df.withColumn("r", F.rank().over(w))
     assert _rows(got.select("id", "r")) == _rows(expected.select("id", "r"))
@@ -90,26 +89,6 @@ def test_derive_end_dates(spark):
     got = {r["id"]: r["e"] for r in derive_end_dates(df, ["k"], "s", ["id"], end="e").collect()}
     assert got == {1: dt.date(2024, 2, 29), 2: None, 3: dt.date(2023, 2, 28), 4: None, 5: None, 6: None}
 
-
-def test_heavy_hitters_against_exact_counts(spark):
-    rnd = random.Random(1)
-    weights = {"hot": 3000, "warm": 400, "edge": 95, "cold": 60}
-    values = [k for k, n in weights.items() for _ in range(n)]
-    values += [f"tail{rnd.randint(0, 4000)}" for _ in range(6000)] + [None] * 445
-    rnd.shuffle(values)
-    n = len(values)
-    df = spark.createDataFrame([(v,) for v in values], "k string").repartition(7)
-    got = {r["k"]: r["estimatedCount"] for r in heavy_hitters(df, "k", 0.01, 0.001).collect()}
-    exact = Counter(v for v in values if v is not None)
-    for key, count in exact.items():
-        if count >= 0.01 * n:
-            assert key in got
-        if count < 0.009 * n:
-            assert key not in got
-    for key, est in got.items():
-        assert abs(est - exact[key]) <= 0.001 * n
-
-
 def test_neighbor_values_match_lead_and_lag_across_ranges(spark):
     from brickyard.operators.versions import neighbor_values
 
@@ -118,7 +97,7 @@ def test_neighbor_values_match_lead_and_lag_across_ranges(spark):
     rows = [(i, rnd.choice(["hot", "hot", None, "a", "b", "c"]), rnd.choice([None, 1, 2, 3, 4, 5, 6]), rnd.randint(0, 99))
             for i in range(1500)]
     df = spark.createDataFrame(rows, "id int, k string, s int, v int")
-    got = neighbor_values(df, ["k"], ["s", "id"], ["v"], rows_per_bucket=100, samples_per_bucket=20)
+    got = neighbor_values(df, ["k"], ["s", "id"], ["v"])
     w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_last(), F.col("id").asc_nulls_last())
     expected = df.select("id", "k", "s", "v", F.lag("v").over(w).alias("_prev_v"), F.lead("v").over(w).alias("_next_v"))
     assert _rows(got) == _rows(expected)

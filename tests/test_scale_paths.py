@@ -1,16 +1,14 @@
 """Queries through the paths taken at scale: no broadcast, salted shuffles, many ranges.
 
-The broadcast limit is set to zero and the range size to a few hundred rows,
-so lookups shuffle with hot-key salting, surrogate keys and ranks are numbered
-over many sampled ranges, and version dating crosses range edges.  Results
-must still equal the SQL statements.
+The broadcast limit is set to zero, so lookups shuffle with hot-key salting, surrogate keys and ranks are numbered
+over many ranges.  Results must still equal the SQL statements.
 """
 
 from __future__ import annotations
 
 import pytest
 
-from brickyard.operators import joins, keys
+from brickyard.operators import joins
 from brickyard.queries import checks, gold, reports, silver
 from tests.compare import diff
 from tests.conftest import data_dir
@@ -35,7 +33,6 @@ CASES = [
 @pytest.fixture
 def scale_paths(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 300)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
@@ -65,10 +62,7 @@ def _explain(df) -> str:
     return buffer.getvalue()
 
 
-def test_fact_plan_has_no_python_and_no_single_partition_step(spark, scale_paths, monkeypatch):
-    # Ranges smaller than every dimension: one range per partition is allowed
-    # only when a whole input is below the range size.
-    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 5)
+def test_fact_plan_has_no_python_and_no_single_partition_step(spark):
     plan = _explain(gold.fact_sales(spark, data_dir("sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "SinglePartition" not in plan

@@ -82,20 +82,16 @@ def test_fact_stream_equals_batch_fact_and_replays_cleanly(spark, scratch):
     assert _rows(sales.fact_batch(lines, s.dim_products, s.dim_customer, max_broadcast_rows=0)) == _rows(s.fact_sales)
 
 
-def test_monthly_sales_with_watermark_keeps_lines_within_the_lateness(spark, scratch):
-    from pyspark.sql import functions as F
+def test_an_unreadable_listing_is_not_an_empty_table(spark, scratch, monkeypatch):
+    import pytest
+    from pyspark.errors import AnalysisException
+    from pyspark.sql.readwriter import DataFrameReader
 
-    raw = read_raw(spark, data_dir("sf0.001"), "crm_sales_details")
-    src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
-    # Files arrive by order number: lines entered late sit among later orders.
-    number = F.substring("slsOrdNum", 3, 18).cast("long")
-    bounds = raw.select(F.min(number), F.max(number)).collect()[0]
-    step = (bounds[1] - bounds[0]) // 4 + 1
-    for i in range(4):
-        lo = bounds[0] + i * step
-        raw.where((number >= lo) & (number < lo + step)).coalesce(1).write.mode("append").parquet(src)
-    rest = raw.where(number.isNull())
-    rest.coalesce(1).write.mode("append").parquet(src)
-    sales.stream_monthly_sales(spark, src, out, ckpt, lateness_days=600)
-    expected = sales.monthly_sales_totals(raw)
-    assert _rows(sales.latest_epoch(spark, out)) == _rows(expected)
+    assert sales.epoch_numbers(spark, os.path.join(scratch, "missing")) == []
+
+    def refuse(self, *paths, **options):
+        raise AnalysisException("access denied")
+
+    monkeypatch.setattr(DataFrameReader, "parquet", refuse)
+    with pytest.raises(AnalysisException):
+        sales.epoch_numbers(spark, scratch)
