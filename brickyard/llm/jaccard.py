@@ -35,7 +35,7 @@ from brickyard.operators.materialize import Materialized, materialize
 PERCENT = 75
 
 # Shingles are counted by hash in so many cells; a frequent shingle shows in its cell.
-CELLS = 1 << 20
+CELLS = 1 << 18
 HASHES = 8
 ROUNDS = 3
 LARGEST_LIGHT = 48

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brickyard.operators.materialize import Materialized, materialize
 
 # A table of at most so many narrow rows (tens of MB) is sent to every executor; larger ones are shuffled.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000
 
 
 def row_key() -> Column:
