@@ -206,8 +206,7 @@ def repaired_sales(sales: str | Column, qty: str | Column, price: str | Column)
 def repaired_price(sales: str | Column, qty: str | Column, price: str | Column) -> Column:
     """The unit price, or the raw sales divided by quantity when the price is missing or not positive."""
     s, q, p = col_of(sales), col_of(qty), col_of(price)
-    from_sales = F.when(F.coalesce(q, F.lit(0)) != 0, int_divide(s, q))
-    return F.when(p.isNull() | (p <= 0), from_sales).otherwise(p)
+    return F.when(p > 0, p).otherwise(int_divide(s, q))
 
 
 def is_inconsistent_measures(sales: str | Column, qty: str | Column, price: str | Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brickyard.plans import checks as plan
 from brickyard.queries.common import LoadClock, raw, silver_frames, star
 from brickyard.queries.gold import GOLD_CTES
-from brickyard.queries.silver import SILVER_CTES
+from brickyard.queries.silver import REPAIRED_PRICE_SQL, SILVER_CTES
 from brickyard.sources.schemas import BRONZE_SCHEMAS, TEXT_LIMIT
 from brickyard.sources.tables import read_all_raw
 
@@ -52,9 +52,7 @@ PREVIEW_SALES_REPAIR_SQL = f"""
 SELECT DISTINCT slsSales AS oldSlsSales, slsQuantity, slsPrice AS oldSlsPrice,
        CASE WHEN slsSales IS NULL OR slsSales <= 0 OR slsSales <> slsQuantity * abs(slsPrice)
             THEN slsQuantity * abs(slsPrice) ELSE slsSales END AS slsSales,
-       CASE WHEN slsPrice IS NULL OR slsPrice <= 0
-            THEN CASE WHEN coalesce(slsQuantity, 0) <> 0 THEN CAST(slsSales // slsQuantity AS INTEGER) END
-            ELSE slsPrice END AS slsPrice
+       {REPAIRED_PRICE_SQL} AS slsPrice
 FROM crm_sales_details WHERE {_INCONSISTENT}"""
 
 CHECK_SALES_CONSISTENCY_SQL = f"""WITH {SILVER_CTES}
