@@ -121,7 +121,7 @@ def test_refresh_reload_and_restart(spark, scratch):
     stamps = wh.table("silver", "crmSalesDetails").select("dwhCreateDate").distinct().collect()
     assert [r[0] for r in stamps] == [dt.datetime(2025, 7, 1)]
     audit = wh.audit_log("r1").collect()
-    assert len(audit) == 15 and all(r["status"] == "success" and r["startTime"] <= r["endTime"] for r in audit)
+    assert len(audit) == 18 and all(r["status"] == "success" and r["startTime"] <= r["endTime"] for r in audit)
 
 
 def test_header_check_and_reconcile(spark, scratch):
