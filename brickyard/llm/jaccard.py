@@ -44,8 +44,12 @@ LARGEST_LIGHT = 48
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every text, and the n + 1 bounds between texts."""
     values, bounds = shingles_of(words_of(texts))
-    sets = [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    return np.concatenate([values[:0], *sets]), np.cumsum([0, *map(len, sets)])
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        values[a:b].sort()
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = values[1:] != values[:-1]
+    fresh[bounds[:-1][np.diff(bounds) > 0]] = True
+    return values[fresh], np.r_[0, np.cumsum(fresh)][bounds]
 
 
 def _digests(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -146,9 +150,14 @@ def _compare(percent: int):
     return compared
 
 
+def _untried(pairs: DataFrame, tried: DataFrame | None) -> DataFrame:
+    """The distinct pairs ``a, b`` that weren't compared before, stored."""
+    pairs = pairs.select("a", "b").distinct()
+    return materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).df
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose whole texts are similar enough."""
-    pairs = materialize(pairs.select("a", "b").distinct()).df
+    """Those of the stored pairs ``a, b`` whose whole texts are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key"), "node")
     found = texts.join(sized(materialize(needed)), "key").groupBy("node").agg(F.first("text").alias("text"))
     found = materialize(found).df
@@ -181,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # In each round a set meets a few members of every group that shares a minimum hash with it.
     hands = nodes.select("node", F.posexplode("least").alias("slot", "value"), "least").withColumn("group", F.col("node"))
-    links, groups, meetings = None, None, 0
+    links, groups, tried, meetings = None, None, None, 0
     for turn in range(ROUNDS):
         if groups is not None:
             hands = hands.drop("group").join(sized(groups), "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
@@ -195,6 +204,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         alike = F.aggregate(F.zip_with("least", "other.least", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
         likely = pairs.where((F.col("group") != F.col("other.group")) & (alike >= HASHES // 2))
         likely = likely.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+        likely = _untried(likely, tried)
+        tried = likely if tried is None else tried.unionByName(likely)
         found = materialize(_linked(likely, nodes, texts, percent))
         links = found.df if links is None else links.unionByName(found.df)
         groups = materialize(connected_components(links))
@@ -220,7 +231,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     one_heavy = (F.greatest("n_a", "n_b") > bound) | ((F.col("need_a") == 1) & (F.col("need_b") == 1))
     shared = a.join(b, "token").where((F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & fits & one_heavy)
     enough = shared.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min(F.least("need_a", "need_b")).alias("need")).where("n >= need")
-    more = _linked(enough, nodes, texts, percent)
+    more = _linked(_untried(enough, tried), nodes, texts, percent)
     roots = materialize(connected_components(links.unionByName(more)))
 
     placed = rows.join(sized(roots), "node", "left").withColumn("group", F.when(F.col("n") > 0, F.coalesce("root", "node")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -36,13 +38,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def powers(n: int) -> np.ndarray:
+def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
     """The first ``n`` powers of the hash base, modulo 2**64."""
-    out = np.full(max(n, 1), _BASE, np.uint64)
+    out = np.full(max(n, 1), base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+@cache
+def _kept_powers(base: np.uint64) -> np.ndarray:
+    return powers(SLICE_BYTES, base)
+
+
+def _powers_of_slice(n: int, base: np.uint64) -> np.ndarray:
+    return _kept_powers(base)[:n] if n <= SLICE_BYTES else powers(n, base)
+
+
 def slices(*texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``limit`` bytes of text each, over all given columns, or of one longer row."""
     ends = np.cumsum(sum(np.asarray(pc.binary_length(t).fill_null(0), np.int64) for t in texts))
@@ -91,11 +102,9 @@ def words_of(texts: pa.Array) -> Words:
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, stops, bounds, data)
-    lengths = stops - starts
-    codes = _BYTE_CODES[data[solid]]
-    firsts = np.cumsum(lengths) - lengths
-    within = np.arange(len(codes)) - np.repeat(firsts, lengths)
-    hashes = np.add.reduceat(codes * powers(int(lengths.max()))[within], firsts)
+    # A word's polynomial hash is a difference of running sums, moved back to the word's first byte.
+    sums = np.cumsum(np.r_[np.uint64(0), _BYTE_CODES[data] * _powers_of_slice(len(data), _BASE)])
+    hashes = (sums[stops] - sums[starts]) * _powers_of_slice(len(data), _INVERSE)[starts]
     return Words(mix(hashes), starts, stops, bounds, data)
 
 
