@@ -1,44 +1,26 @@
 """Join operators for star-schema lookups.
 
 Dimension lookups are left outer equi-joins: a miss keeps the fact row with
-NULL attributes.  A dimension side is broadcast only after a row count proves
-it small; otherwise both sides shuffle on the key and the keys that hold a
-large share of the fact rows are salted, so that no single task receives a
-hot key's rows.
+NULL attributes.  A dimension is broadcast if its counted rows take few bytes.
+Otherwise Spark chooses the join by the sizes it knows, and adaptive execution
+splits the partition of a hot key in proportion to its bytes.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Largest dimension side, in rows, that a lookup may broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
+# Largest dimension side that a lookup asks Spark to broadcast.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; stops counting past the limit."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.02, seed: int = 11) -> list:
-    """Non-NULL values of ``key`` that hold at least ``share`` of a sample of the rows.
-
-    At most ``1 / share`` values can hold that share, so they are among the
-    most frequent ``1 / share + 1`` values: one job takes that distributed
-    top-K of the per-value counts and observes the sample's size on the way.
-    Nothing gathers the sample in one task, and the result is safe to collect.
-    """
-    sample = df.select(F.col(key).alias("_k")).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    observation = Observation(f"hot-keys-{uuid.uuid4().hex[:8]}")
-    observed = counts.observe(observation, F.coalesce(F.sum("_n"), F.lit(0)).alias("total"))
-    top = observed.where(F.col("_k").isNotNull()).orderBy(F.desc("_n")).limit(int(1 / share) + 1).collect()
-    total = observation.get["total"]
-    return [r["_k"] for r in top if total and r["_n"] >= total * share]
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Bytes of ``rows`` rows with the columns of ``df``, at 40 for a text and 8 for any other value."""
+    return rows * sum(40 if isinstance(f.dataType, (StringType, BinaryType)) else 8 for f in df.schema.fields)
 
 
 def left_lookup(
@@ -46,47 +28,22 @@ def left_lookup(
     lookup: DataFrame,
     left_key: str,
     right_key: str,
-    max_broadcast_rows: int | None = None,
-    salts: int = 32,
-    hot_share: float = 0.01,
     extra: Column | None = None,
     right_rows: int | None = None,
-    planner: bool = False,
 ) -> DataFrame:
     """``df LEFT JOIN lookup ON df.left_key = lookup.right_key [AND extra]``.
 
     Repeated keys on the right multiply rows, and NULL never matches.
     ``extra`` is a further condition over column names of both sides (for
     example a validity range); it filters matches, never left rows.  The
-    right key column is dropped from the result.  ``right_rows``, when the
-    caller already knows the lookup's row count, saves counting it again.
-
-    With ``planner`` the choice is left to Spark: use it for lookup sides read
-    straight from files, whose size statistics are the file sizes.  Spark then
-    broadcasts them under ``spark.sql.autoBroadcastJoinThreshold`` and
-    otherwise sort-merge joins them, splitting skewed partitions at run time.
+    right key column is dropped from the result.  ``right_rows`` is the
+    lookup's row count, where the caller knows it.
     """
-    if max_broadcast_rows is None:
-        max_broadcast_rows = MAX_BROADCAST_ROWS
     right = lookup.withColumnRenamed(right_key, "_rk")
-    more = extra if extra is not None else F.lit(True)
-    if planner and right_rows is None:
-        return df.join(right, (df[left_key] == right["_rk"]) & more, "left").drop("_rk")
-    small = right_rows <= max_broadcast_rows if right_rows is not None else row_count_at_most(right, max_broadcast_rows)
-    if small:
-        joined = df.join(F.broadcast(right), (df[left_key] == right["_rk"]) & more, "left")
-        return joined.drop("_rk")
-    hot = hot_keys(df, left_key, share=hot_share)
-    # Spread each hot key over ``salts`` tasks: a fact row takes a salt from a
-    # hash of its own values, and the dimension rows of hot keys are copied
-    # once per salt.  Cold keys keep salt 0 and are not copied.  NULL keys,
-    # which never match, are spread the same way.
-    is_hot = F.col(left_key).isin(hot) | F.col(left_key).isNull()
-    salted = df.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*df.columns), F.lit(salts))).otherwise(0))
-    copies = F.when(F.col("_rk").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    right = right.withColumn("_rsalt", F.explode(copies.cast("array<bigint>")))
-    cond = (salted[left_key] == right["_rk"]) & (salted["_salt"] == right["_rsalt"]) & more
-    return salted.join(right, cond, "left").drop("_rk", "_salt", "_rsalt")
+    if right_rows is not None and estimated_bytes(right, right_rows) <= MAX_BROADCAST_BYTES:
+        right = F.broadcast(right)
+    matches = df[left_key] == right["_rk"]
+    return df.join(right, matches if extra is None else matches & extra, "left").drop("_rk")
 
 
 def integrate_sources(master: DataFrame, key: str, sources: Sequence[tuple[DataFrame, str]], **kw) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Dimension rows are numbered with dense surrogate keys (``dense_number``) in
 parallel.  The fact looks those keys up with left joins on the natural keys,
-broadcasting a dimension only when its row count is proven small and salting
-hot customers otherwise.
+broadcasting a dimension only when its counted rows take few bytes.
 """
 
 from __future__ import annotations
@@ -40,7 +39,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     d = demographics.select(F.col("cId").alias("_dId"), "bDate", "gen")
     loc = locations.select(F.col("cId").alias("_lId"), "cntry")
     # Both ERP sides are projections of file scans: Spark sizes them from the files.
-    joined = integrate_sources(c, "cstKey", [(d, "_dId"), (loc, "_lId")], planner=True)
+    joined = integrate_sources(c, "cstKey", [(d, "_dId"), (loc, "_lId")])
     return joined.select(
         F.col("cstId").alias("customerId"),
         F.col("cstKey").alias("customerNumber"),
@@ -63,7 +62,7 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category attributes, before numbering."""
     current = current_versions(products, "prdEndDt")
     k = categories.select(F.col("id").alias("_kId"), "cat", "subCat", "maintenance")
-    joined = left_lookup(current, k, "catId", "_kId", planner=True)
+    joined = left_lookup(current, k, "catId", "_kId")
     return joined.select(
         F.col("prdId").alias("productId"),
         F.col("prdKey").alias("productNumber"),

@@ -178,19 +178,17 @@ def narrowed(dim: DataFrame, dim_key: str, keys: DataFrame, small: bool) -> Data
     return dim.join(right, dim[dim_key] == right["_key"], "left_semi")
 
 
-def fact_batch(lines: DataFrame, dim_products: DataFrame, dim_customer: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def fact_batch(lines: DataFrame, dim_products: DataFrame, dim_customer: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """The fact rows of one micro-batch of clean order lines.
 
     Each dimension is first narrowed to the keys the batch holds, so a large
     dimension is filtered where it is stored instead of being shuffled for
     every batch; the lookups then use the usual size-checked joins.
     """
-    from brickyard.operators import joins
     from brickyard.plans import gold
 
-    limit = joins.MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    product_keys, few_products = keys_of(lines, "slsPrdKey", limit)
-    customer_keys, few_customers = keys_of(lines, "slsCustId", limit)
+    product_keys, few_products = keys_of(lines, "slsPrdKey", max_broadcast_rows)
+    customer_keys, few_customers = keys_of(lines, "slsCustId", max_broadcast_rows)
     products = narrowed(dim_products.select("productNumber", "productKey"), "productNumber", product_keys, few_products)
     customers = narrowed(dim_customer.select("customerId", "customerKey"), "customerId", customer_keys, few_customers)
     return gold.fact_sales(lines, products, customers)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -39,16 +40,15 @@ def test_rank_desc_within_matches_window_rank(spark):
     assert _rows(got.select("id", "r")) == _rows(expected.select("id", "r"))
 
 
-def test_salted_lookup_equals_plain_left_join(spark):
+@pytest.mark.parametrize("known_rows", [None, 5, 10**12])
+def test_lookup_keeps_misses_and_repeats_matches(spark, known_rows):
     rnd = random.Random(9)
-    facts = spark.createDataFrame(
-        [(i, rnd.choice([1, 1, 1, 1, 2, 3, None, 99])) for i in range(4000)], "id int, k int"
-    )
-    dim = spark.createDataFrame([(1, "one"), (2, "two"), (2, "two again"), (3, "three"), (None, "null")], "dk int, name string")
-    salted = left_lookup(facts, dim, "k", "dk", max_broadcast_rows=0, salts=8, hot_share=0.05)
-    plain = facts.join(dim, facts["k"] == dim["dk"], "left").drop("dk")
-    assert Counter(_rows(salted)) == Counter(_rows(plain))
-    assert salted.count() == 4000 + facts.where("k = 2").count()
+    facts = [(i, rnd.choice([1, 1, 1, 1, 2, 3, None, 99])) for i in range(4000)]
+    names = [(1, "one"), (2, "two"), (2, "two again"), (3, "three"), (None, "null")]
+    dim = spark.createDataFrame(names, "dk int, name string")
+    found = left_lookup(spark.createDataFrame(facts, "id int, k int"), dim, "k", "dk", right_rows=known_rows)
+    expected = [(i, k, name) for i, k in facts for name in ([n for dk, n in names if dk == k and k is not None] or [None])]
+    assert Counter(_rows(found)) == Counter(expected)
 
 
 def test_not_in_follows_three_valued_logic(spark):

@@ -1,14 +1,16 @@
-"""Queries through the paths taken at scale: no broadcast, salted shuffles, many ranges.
+"""Queries through the paths taken at scale: no broadcast, shuffled lookups, many ranges.
 
-The broadcast limit is set to zero, so lookups shuffle with hot-key salting, surrogate keys and ranks are numbered
+Broadcasts are turned off, so lookups shuffle, and surrogate keys and ranks are numbered
 over many ranges.  Results must still equal the SQL statements.
 """
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from brickyard.operators import joins
+from brickyard.operators.materialize import materialize
 from brickyard.queries import checks, gold, reports, silver
 from tests.compare import diff
 from tests.conftest import data_dir
@@ -32,7 +34,7 @@ CASES = [
 
 @pytest.fixture
 def scale_paths(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
@@ -46,19 +48,34 @@ def test_query_matches_sql_without_broadcasts(spark, scale_paths, fn, sql):
     assert result is None, result
 
 
-def test_salting_is_used_for_hot_customers(spark, scale_paths):
-    sales = silver.silver_sales(spark, data_dir("sf0.001"))
-    hot = joins.hot_keys(sales, "slsCustId", share=0.01, fraction=1.0)
-    assert hot, "the sample tables concentrate lines on a few customers"
-
-
-def _explain(df) -> str:
+def test_lines_of_a_hot_customer_are_split_over_tasks(spark, scale_paths):
+    # Partition sizes as small as the sample, so that its hot customer counts as skewed.
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        sales = silver.silver_sales(spark, data_dir("sf0.001")).repartition(8)
+        names = sales.select(F.col("slsCustId").alias("id")).distinct().withColumn("name", F.col("id").cast("string"))
+        joined = joins.left_lookup(sales, materialize(names).df, "slsCustId", "id")
+        assert len(joined.collect()) == sales.count()
+        assert "skew=true" in _explain(joined, "simple")
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _explain(df, mode: str = "formatted") -> str:
     import contextlib
     import io
 
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
-        df.explain("formatted")
+        df.explain(mode=mode)
     return buffer.getvalue()
 
 
