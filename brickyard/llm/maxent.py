@@ -4,14 +4,15 @@ The probability of a word is that of its class, given the words before it,
 times that of the word within its class.  Classes are the most frequent word
 beginnings.  The class is a softmax over the sum of weights of its context's
 features (the words and classes before it, adjacent or skipping some), which
-hash into a table of fixed size.  Within a class, words count as often as the
-training texts have them, plus one.
-
-Words are counted over all training texts.  The weights, which only tell
-classes apart, are fitted on a sample of ``TRAINING_TEXTS`` of them: each task
-takes gradient steps on its own part, starting from the same weights; the
-results are averaged in a reduction tree and are the next round's start.  The most frequent words are sent to every
-task; the others, however many, are looked up by a join.
+hash into a table that grows with the vocabulary.  Within a class, words count
+as often as the training texts have them, plus one.
+
+Words and weights are learned from all training texts.  Each task takes
+gradient steps on its own part, starting from the same weights; the results
+are averaged block by block, each row by how often a task met it, and are the
+next round's start.  Every task holds the table, about 16 bytes for each
+distinct word.  The most frequent words are sent to every task; the others,
+however many, are looked up by a join.
 """
 
 from __future__ import annotations
@@ -32,17 +33,16 @@ from brickyard.operators.materialize import materialize
 
 CLASSES = 64  # the last holds all words with a rarer beginning
 END, START = CLASSES, CLASSES + 1
-TABLE_ROWS = 1 << 12
-FEATURES = 5
+# Distinct words for each row of the table, and the rows of the smallest one.
+WORDS_PER_ROW = 16
+LEAST_ROWS = 1 << 12
 FREQUENT_WORDS = 250_000
 
-# Texts that the class weights are fitted on, chosen by a hash.
-TRAINING_TEXTS = 20_000
-
 ROUNDS = 3
 STEP_TOKENS = 16_384
 RATE = 0.3
-TREE_WIDTH = 8
+# Rows of the table that are averaged together, about 1 MB.
+BLOCK_ROWS = 1 << 12
 
 
 @dataclass
@@ -69,7 +69,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "beginning": _beginnings(words)[first].astype(np.int32), "n": n})
 
 
-def _tokens(texts: pa.Array, classes: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+def table_rows(vocabulary: int) -> int:
+    """Rows of the weight table for so many distinct words."""
+    return max(LEAST_ROWS, vocabulary // WORDS_PER_ROW)
+
+
+def _tokens(texts: pa.Array, classes: np.ndarray, table: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """Words, then for each token (the words and one end per text) its class, its context's features, and the text bounds."""
     words = words_of(texts)
     counts = np.diff(words.bounds)
@@ -86,7 +91,7 @@ def _tokens(texts: pa.Array, classes: np.ndarray) -> tuple[Words, np.ndarray, np
 
     near = [before(hashes, k, 0) for k in (1, 2, 3)]
     pair = (before(kind, 1, START) * (START + 1) + before(kind, 2, START)).astype(np.uint64)
-    rows = [mix(v * np.uint64(2 * i + 3) + np.uint64(i)) & np.uint64(TABLE_ROWS - 1) for i, v in enumerate([*near, pair])]
+    rows = [mix(v * np.uint64(2 * i + 3) + np.uint64(i)) % np.uint64(table) for i, v in enumerate([*near, pair])]
     # The first row of the table belongs to the feature that all contexts have.
     features = np.stack([np.zeros(len(kind), np.int64), *[np.maximum(r.astype(np.int64), 1) for r in rows]])
     return words, kind, features, bounds
@@ -100,53 +105,65 @@ def _log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return total - np.log(np.exp(total).sum(1, keepdims=True))
 
 
-def _descend(weights: np.ndarray, seen: np.ndarray, kind: np.ndarray, features: np.ndarray) -> None:
+def _descend(weights: np.ndarray, seen: np.ndarray, times: np.ndarray, kind: np.ndarray, features: np.ndarray) -> None:
     """One gradient step on the given tokens; rows that have moved much move less."""
     slope = np.exp(_log_probabilities(weights, features))
     slope[np.arange(len(kind)), kind] -= 1
-    columns = np.arange(weights.shape[1])
-    total = np.zeros(weights.size)
-    total[: weights.shape[1]] = slope.sum(0)
-    for rows in features[1:]:
-        total += np.bincount((rows[:, None] * len(columns) + columns).ravel(), slope.ravel(), weights.size)
-    step = total.reshape(weights.shape).astype(np.float32)
-    seen += (step * step).sum(1)
-    weights -= RATE * step / np.sqrt(seen[:, None])
+    # Row 0 is in every context; the others' slopes are summed row by row.
+    rows = features[1:].ravel()
+    order = np.argsort(rows, kind="stable")
+    met, first, n = np.unique(rows[order], return_index=True, return_counts=True)
+    step = np.add.reduceat(slope[order % len(kind)], first, axis=0)
+    if met[0]:
+        met, n, step = np.r_[0, met], np.r_[0, n], np.vstack([np.zeros_like(step[:1]), step])
+    step[0] += slope.sum(0)
+    n[0] += len(kind)
+    times[met] += n
+    seen[met] += (step * step).sum(1)
+    weights[met] -= RATE * step / np.sqrt(seen[met, None])
 
 
 def _average(parts: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(w, np.float32) * n for w, n in zip(parts["weights"], parts["n"]))
-    n = int(parts["n"].sum())
-    return pd.DataFrame({"part": parts["part"][:1], "n": [n], "weights": [(total / max(n, 1)).astype(np.float32).tobytes()]})
-
-
-def _train(texts: DataFrame, part: float, classes: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Weights after a part of the texts was seen once, in ``ROUNDS`` turns."""
-    schema = "part long, n long, weights binary"
-    weights = start
+    """One block's rows, each task's weighing as often as it met them; rows that no task met are 0 and have no times."""
+    times, total = 0, 0
+    for t, w in zip(parts["times"], parts["weights"]):
+        own = np.frombuffer(t, np.float32)
+        times = times + own
+        total = total + np.frombuffer(w, np.float32).reshape(len(own), -1) * own[:, None]
+    mean = (total / np.maximum(times, 1)[:, None]).astype(np.float32)
+    return pd.DataFrame({"block": parts["block"][:1], "times": [times.tobytes()], "weights": [mean.tobytes()]})
+
+
+def _train(texts: DataFrame, classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weights after every text was seen once, in ``ROUNDS`` turns."""
+    schema = "block int, times binary, weights binary"
+    context = texts.sparkSession.sparkContext
     for turn in range(ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast((classes, weights))
+        shared = context.broadcast((classes, weights))
 
         def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kinds, own = shared.value
-            own, seen, n = own.copy(), np.ones(TABLE_ROWS, np.float32), 0
+            own = None
             for batch in batches:
                 for first, last in slices(batch["text"]):
-                    _, kind, features, _ = _tokens(batch["text"][first:last], kinds)
-                    n += len(kind)
+                    if own is None:
+                        kinds, own = shared.value[0], shared.value[1].copy()
+                        seen, times = np.ones(len(own), np.float32), np.zeros(len(own), np.float32)
+                    _, kind, features, _ = _tokens(batch["text"][first:last], kinds, len(own))
                     for at in range(0, len(kind), STEP_TOKENS):
-                        _descend(own, seen, kind[at : at + STEP_TOKENS], features[:, at : at + STEP_TOKENS])
-            if n:
-                yield pa.RecordBatch.from_pydict({"part": np.array([0]), "n": np.array([n]), "weights": [own.tobytes()]})
-
-        place = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40) * (ROUNDS / part)
-        share = texts.where((place >= turn) & (place < turn + 1))
-        learned = materialize(share.mapInArrow(steps, schema).withColumn("part", F.spark_partition_id().cast("long")))
-        while learned.rows > TREE_WIDTH:
-            groups = math.ceil(learned.rows / TREE_WIDTH)
-            learned = materialize(learned.df.withColumn("part", F.pmod("part", F.lit(groups))).groupBy("part").applyInPandas(_average, schema))
-        if learned.rows:
-            weights = np.frombuffer(_average(learned.df.toPandas())["weights"][0], np.float32).reshape(start.shape)
+                        _descend(own, seen, times, kind[at : at + STEP_TOKENS], features[:, at : at + STEP_TOKENS])
+            for block in range(0, 0 if own is None else len(own), BLOCK_ROWS):
+                part = slice(block, block + BLOCK_ROWS)
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "times": [times[part].tobytes()], "weights": [own[part].tobytes()]})
+
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+        # As many tables are trained and sent as tasks can run at once, however many files there are.
+        learned = share.coalesce(context.defaultParallelism).mapInArrow(steps, schema)
+        averaged = materialize(learned.groupBy("block").applyInPandas(_average, schema)).df
+        weights = weights.copy()
+        for row in averaged.toLocalIterator():
+            met = np.frombuffer(row["times"], np.float32) > 0
+            weights[row["block"] : row["block"] + len(met)][met] = np.frombuffer(row["weights"], np.float32).reshape(len(met), -1)[met]
+        shared.destroy()
     return weights
 
 
@@ -157,7 +174,7 @@ def _score(shared):
         model = shared.value
         for batch in batches:
             for start, stop in slices(batch["text"]):
-                words, kind, features, bounds = _tokens(batch["text"][start:stop], model.classes)
+                words, kind, features, bounds = _tokens(batch["text"][start:stop], model.classes, len(model.weights))
                 chance = np.empty(len(kind))
                 for at in range(0, len(kind), STEP_TOKENS):
                     own = kind[at : at + STEP_TOKENS]
@@ -177,7 +194,7 @@ def _score(shared):
     return score
 
 
-def score_documents(docs: DataFrame, frequent_words: int = FREQUENT_WORDS, training_texts: int = TRAINING_TEXTS) -> DataFrame:
+def score_documents(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
     Trains on the documents whose ``held_out`` is false and scores all.  Scores
@@ -200,9 +217,9 @@ def score_documents(docs: DataFrame, frequent_words: int = FREQUENT_WORDS, train
     sizes = np.bincount(kind, by_beginning["n"], CLASSES)
     # The end is the only member of its class.
     members = np.r_[np.log10(sizes + np.bincount(kind, by_beginning["words"], CLASSES) + 1), math.log10(trained + 1)]
-    weights = np.zeros((TABLE_ROWS, CLASSES + 1), np.float32)
+    weights = np.zeros((table_rows(vocabulary.rows), CLASSES + 1), np.float32)
     weights[0] = np.log(np.r_[sizes, trained] + 1)
-    weights = _train(training, min(1.0, training_texts / max(trained, 1)), classes, weights)
+    weights = _train(training, classes, weights)
 
     # The least count whose words are few enough to send everywhere.
     by_count = vocabulary.df.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().toPandas().sort_values("n", ascending=False)

@@ -235,6 +235,16 @@ def test_language_model_beats_word_counts(spark, empty):
     assert maxent.score_documents(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_language_model_learns_from_every_text(spark):
+    # Made-up texts: each of the longer ones has a word of its own that tells the next word, and has a held-out twin.
+    pairs = [" ".join([f"c{i}", "ab"[i % 2] * 2] * 200) for i in range(40)]
+    table = [(i, t, held) for held in (False, True) for i, t in enumerate(pairs)] + [(100 + i, f"x{i % 50}", False) for i in range(60_000)]
+    got = maxent.score_documents(spark.createDataFrame(table, "doc_id long, text string, held_out boolean")).where("held_out").collect()
+    gains = [(r["score"] - r["base_score"]) / r["n_tokens"] for r in got]
+    assert len(gains) == 40 and min(gains) > 0.5
+    assert maxent.table_rows(10_000_000) > 9 * maxent.table_rows(1_000_000)
+
+
 def test_attach_repeats_and_drops(docs, made):
     decisions = docs.select(rows.row_key().alias("row"), F.lit(1).alias("n")).where("row is not null").distinct()
     assert rows.attach(docs, decisions.unionByName(decisions)).count() == 2 * decisions.count()
