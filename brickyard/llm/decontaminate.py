@@ -84,13 +84,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     begin = F.col("place") - F.col("offset")
     first = F.greatest(begin, F.lit(0))
     window = F.slice("words", first + 1, F.col("n_words") + begin - first)
-    windows = placed.join(runs, "run").select("doc_id", "row", "n_words", first.alias("start"), window.alias("window"))
-    windows = materialize(windows.dropDuplicates(["row", "n_words", "start"])).df
+    # Windows that would begin before the text all start at 0 and differ in length, so the unclipped place tells them apart.
+    windows = placed.join(runs, "run").select("doc_id", "row", "n_words", begin.alias("begin"), first.alias("start"), window.alias("window"))
+    windows = materialize(windows.dropDuplicates(["row", "n_words", "begin"])).df
 
     hashed = windows.withColumn("hash", _simhash(F.col("window"))).withColumn("block", F.explode(_blocks("hash")))
     index = sized(items).withColumn("block", F.explode(_blocks("item_hash"))).select("item_id", "n_words", "item_hash", "item_runs", "block")
     near = hashed.join(index, ["n_words", "block"]).where(F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash"))) < BLOCKS)
-    checked = near.dropDuplicates(["row", "n_words", "start", "item_id"]).withColumn("runs", _runs("window")).withColumn("similarity", _similarity("runs", "item_runs"))
+    checked = near.dropDuplicates(["row", "n_words", "begin", "item_id"]).withColumn("runs", _runs("window")).withColumn("similarity", _similarity("runs", "item_runs"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words")).alias("best")
     found = checked.where(F.col("similarity") >= similarity).groupBy("doc_id", "row", "item_id").agg(best)
     return found.select("doc_id", "item_id", (-F.col("best.back")).alias("start"), "best.n_words", "best.similarity", "row")

@@ -214,6 +214,16 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontaminate.find_benchmark_passages(empty, benchmark).count() == 0
 
 
+def test_benchmark_passages_that_repeat_a_run(spark):
+    # Made-up questions of one template: each holds the same words twice.
+    asked = "which of these words is"
+    items = [f"{asked} {' '.join(words(4 + i, 50 + i))} {asked} {' '.join(words(16 - i, 70 + i))}" for i in range(12)]
+    table = spark.createDataFrame([(i, f"{t} {' '.join(words(20, 90 + i))}") for i, t in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_benchmark_passages(table, benchmark).where("similarity = 1 and start = 0").collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(12)]
+
+
 def test_language_model_beats_word_counts(spark, empty):
     draw = random.Random(3)
     texts = [" ".join(f"{'ab'[(i + j) % 2]}{draw.choice('xyz')}{draw.randint(0, 9)}" for j in range(80)) for i in range(120)] + [None, ""]
