@@ -1,10 +1,11 @@
 """Benchmark passages in documents, so that a model isn't tested on what it has read.
 
 Windows of the size of a benchmark item get a SimHash of their words.  The 64
-bits are cut into 16 blocks: two hashes that differ in at most 15 bits agree
-in some block, so an index of blocks finds every item within that distance.
-The candidates' similarity is then counted exactly, on runs of five words,
-each weighing as often as it occurs.
+bits are cut into 32 blocks: two hashes that differ in at most 31 bits agree
+in some block, so an index of blocks finds every item within that distance,
+which is about that of unrelated texts.  The candidates' similarity is then
+counted exactly, on runs of five words, each weighing as often as it occurs,
+and alone decides.
 
 A window as similar as asked for shares runs of words with its item, and these
 tell where the window begins.  Only such windows are hashed; others can't match.
@@ -22,7 +23,7 @@ from brickyard.operators.materialize import materialize
 
 WIDTH = 5
 SIMILARITY = 0.75
-BITS, BLOCKS = 64, 16
+BITS, BLOCKS = 64, 32
 
 _BLANKS = "\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -89,8 +90,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     windows = materialize(windows.dropDuplicates(["row", "n_words", "begin"])).df
 
     hashed = windows.withColumn("hash", _simhash(F.col("window"))).withColumn("block", F.explode(_blocks("hash")))
-    index = sized(items).withColumn("block", F.explode(_blocks("item_hash"))).select("item_id", "n_words", "item_hash", "item_runs", "block")
-    near = hashed.join(index, ["n_words", "block"]).where(F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash"))) < BLOCKS)
+    index = sized(items).withColumn("block", F.explode(_blocks("item_hash"))).select("item_id", "n_words", "item_runs", "block")
+    near = hashed.join(index, ["n_words", "block"])
     checked = near.dropDuplicates(["row", "n_words", "begin", "item_id"]).withColumn("runs", _runs("window")).withColumn("similarity", _similarity("runs", "item_runs"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words")).alias("best")
     found = checked.where(F.col("similarity") >= similarity).groupBy("doc_id", "row", "item_id").agg(best)

@@ -224,6 +224,15 @@ def test_benchmark_passages_that_repeat_a_run(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(12)]
 
 
+def test_benchmark_passages_with_a_changed_end(spark):
+    items = [words(30, 7000 + i) for i in range(95, 105)]
+    texts = [" ".join(w[:-3] + words(3, 8095 + i)) for i, w in enumerate(items)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_benchmark_passages(table, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(10)]
+
+
 def test_language_model_beats_word_counts(spark, empty):
     draw = random.Random(3)
     texts = [" ".join(f"{'ab'[(i + j) % 2]}{draw.choice('xyz')}{draw.randint(0, 9)}" for j in range(80)) for i in range(120)] + [None, ""]
