@@ -36,7 +36,12 @@ _LETTER[ord("a") : ord("z") + 1] = _LETTER[ord("A") : ord("Z") + 1] = np.arange(
 _SCRIPT = np.searchsorted(list(SCRIPTS), np.arange(256), side="right").clip(1) - 1
 
 _SPAN = T.StructType().add("start", T.IntegerType()).add("stop", T.IntegerType()).add("lang", T.StringType())
-LABELS = T.StructType().add("lang", T.StringType()).add("score", T.DoubleType()).add("spans", T.ArrayType(_SPAN))
+LABELS = T.StructType().add("lang", T.StringType()).add("score", T.DoubleType()).add("known", T.DoubleType()).add("spans", T.ArrayType(_SPAN))
+_LABELS = pa.struct([
+    ("lang", pa.string()), ("score", pa.float64()), ("known", pa.float64()),
+    ("spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("lang", pa.string())]))),
+])
+_NOTHING = {"lang": UNKNOWN, "score": 0.0, "known": 0.0, "spans": []}
 
 
 @dataclass
@@ -163,7 +168,7 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarra
 
 
 def label_texts(texts: pa.Array, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> pa.StructArray:
-    """Main language, its share of the text without blanks, and the spans (code points) of every text."""
+    """Main language, its share of the text without blanks, that of all languages, and the spans (code points) of every text."""
     seen = _scan(texts)
     unfit = ~model.scripts.T[seen.scripts]
     unfit[unfit.all(1)] = False
@@ -179,7 +184,7 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float = SWITCH_P
     for i, text in enumerate(texts.to_pylist()):
         a, b = seen.bounds[i], seen.bounds[i + 1]
         if a == b or not (text.isascii() or any(map(str.isalpha, text))):
-            out.append({"lang": UNKNOWN, "score": 0.0, "spans": []})
+            out.append(_NOTHING)
             continue
         own, letters = labels[a:b], (seen.stops - seen.starts)[a:b]
         shares = np.bincount(own, letters, len(model.names)) / (solid[offsets[i + 1]] - solid[offsets[i]])
@@ -188,18 +193,18 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float = SWITCH_P
             {"start": int(heads[seen.starts[a + x]] - heads[offsets[i]]), "stop": int(heads[seen.stops[a + y - 1]] - heads[offsets[i]]), "lang": model.names[own[x]]}
             for x, y in zip(turns[:-1], turns[1:])
         ]
-        out.append({"lang": model.names[int(shares.argmax())], "score": float(shares.max()), "spans": spans})
-    span = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("lang", pa.string())])
-    return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))]))
+        out.append({"lang": model.names[int(shares.argmax())], "score": float(shares.max()), "known": float(shares.sum()), "spans": spans})
+    return pa.array(out, _LABELS)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """All columns of ``docs`` but ``text``, then ``lang, score, spans`` for every row.
+    """All columns of ``docs`` but ``text``, then ``lang, score, known, spans`` for every row.
 
     The other columns may be any, also none; they shouldn't have these names.
 
     ``lang`` is ``und`` with score 0 if the text is null, has no letter or the
-    model knows no language.  Otherwise ``score`` is the part of the text, blanks aside, that words of ``lang`` make.
+    model knows no language.  Otherwise ``score`` is the part of the text, blanks aside, that words of ``lang`` make,
+    and ``known`` the part that words of all languages make.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -212,9 +217,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
                 if shared.value.names:
                     found = label_texts(texts, shared.value, penalty)
                 else:
-                    found = pa.array([{"lang": UNKNOWN, "score": 0.0, "spans": []}] * len(texts))
+                    found = pa.array([_NOTHING] * len(texts), _LABELS)
                 rows = kept.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([*rows.columns, *found.flatten()], names=[*rows.schema.names, "lang", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, *found.flatten()], names=[*rows.schema.names, *LABELS.names])
 
     fields = [f for f in docs.schema if f.name != "text"] + LABELS.fields
     return docs.mapInArrow(label, T.StructType(fields))

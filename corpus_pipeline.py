@@ -18,15 +18,20 @@ from brickyard.llm.rows import attach, row_key, sized
 from brickyard.llm.sharding import shard_documents
 from brickyard.operators.materialize import materialize
 
-# Least part of a text's characters that must be words of its main language.
+# Least part of a text's characters that must be words of known languages.
 LEAST_LANGUAGE_SHARE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that are in no language, such as numbers and signs, or in none for the most part."""
+    """Drop texts that are in no language, such as numbers and signs, or in none for the most part.
+
+    A text may be in several languages.  If no document has a label to learn from, all texts with letters are kept.
+    """
     model = fit_languages(docs.select("lang", "text"))
+    if not model.names:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model)
-    return found.where((F.col("lang") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select("doc.*")
+    return found.where((F.col("lang") != UNKNOWN) & (F.col("known") >= LEAST_LANGUAGE_SHARE)).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from brickyard.llm import decontaminate, fingerprints, jaccard, language, maxent, mixing, repeats, rows, secrets, sharding, url_rules
 from brickyard.llm.components import connected_components
 from brickyard.llm.words import WORD
@@ -200,6 +201,17 @@ def test_languages_on_held_out_and_mixed_texts(spark, empty):
     assert language.identify_languages(spark.createDataFrame([("a b",)], "text string"), nothing).first()["lang"] == "und"
 
 
+def test_texts_in_several_languages_are_kept(spark):
+    letters = {"aa": "abcdefgh", "bb": "ijklmnop", "cc": "qrstuvwx"}
+    table = [(lang, " ".join(words(60, i, own))) for lang, own in letters.items() for i in range(20)]
+    tests = [" ".join(" ".join(words(40, 900, own)) for own in letters.values()), "12 34 !?", "1234567890 " * 9 + "abc", None]
+    labelled = spark.createDataFrame(table + [(None, t) for t in tests], "lang string, text string")
+    kept = [r["text"] for r in corpus_pipeline.keep_known_languages(spark, labelled, "").where("lang is null").collect()]
+    assert kept == tests[:1]
+    unlabelled = labelled.where("lang is null")
+    assert {r["text"] for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {tests[0], tests[2]}
+
+
 def test_benchmark_passages(spark, docs, empty):
     items = [" ".join(words(30, 4000 + i)) for i in range(5)]
     changed = items[1].split()
