@@ -1,10 +1,11 @@
 """Dealing documents into shards of equal bytes that keep linked documents together.
 
 Balanced label propagation: linked documents begin in random shards.  In each
-round every group of links sees where its bytes lie, and its documents ask to
-move to the shard that leads.  A shard admits them as far as its quota goes,
-an equal part of all bytes, so a group too large for one shard is split and
-smaller ones end up whole.  Documents without links then fill the shards up,
+round every group of links sees where its bytes lie and asks to move to the
+shard that leads among those with room for all of it.  A shard admits whole
+groups as far as its quota goes, an equal part of all bytes; the others ask
+again.  Groups too large for one shard come after that and are split over as
+few as have room.  Documents without links then fill the shards up,
 the large ones first and the small ones last, so that what remains uneven is
 less than a small document.
 """
@@ -17,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyard.llm.rows import row_key
+from brickyard.llm.rows import row_key, sized
 from brickyard.operators.materialize import materialize
 
 # Rows that one task orders when positions are handed out.
@@ -33,7 +34,7 @@ def _unit(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / float(1 << 52)
 
 
-def _running(rows: DataFrame, within: Sequence[str], value: Column, name: str, ranges: int) -> DataFrame:
+def _running(rows: DataFrame, within: Sequence[str], value: Column, name: str, ranges: int, ties: Sequence[str] = ("doc_id", "size", "text_crc32")) -> DataFrame:
     """Add the running sum of ``value`` within the given columns, in the order of column ``at``.
 
     The order is cut into ranges that tasks sum on their own; the sums of whole ranges are a small table.
@@ -42,7 +43,7 @@ def _running(rows: DataFrame, within: Sequence[str], value: Column, name: str, r
     keys = [*within, "range"]
     sums = rows.groupBy(*keys).agg(F.sum(value).alias("all"))
     before = sums.withColumn("before", F.sum("all").over(Window.partitionBy(*within).orderBy("range")) - F.col("all")).drop("all")
-    order = Window.partitionBy(*keys).orderBy("at", "doc_id", "size", "text_crc32").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy(*keys).orderBy("at", *ties).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumn(name, F.sum(value).over(order)).join(before, keys).withColumn(name, F.col(name) + F.col("before")).drop("before", "range")
 
 
@@ -51,26 +52,28 @@ def _loads(rows: DataFrame, shard: str, shards: int) -> list[int]:
     return [found.get(i) or 0 for i in range(shards)]
 
 
-def propagate(linked: DataFrame, shards: int, quota: float, rounds: int) -> DataFrame:
-    """Move rows (``link, size, at, shard``) towards the leading shard of their link, within the quota."""
+def propagate(groups: DataFrame, shards: int, quota: float, rounds: int, ranges: int) -> tuple[DataFrame, DataFrame]:
+    """Groups (``link, size, votes``, the bytes in each shard) that got a shard, and those that no shard has room for."""
+    room, placed = [quota] * shards, []
     for _ in range(rounds):
-        votes = linked.groupBy("link", "shard").agg(F.sum("size").alias("bytes"))
-        leaders = votes.groupBy("link").agg(F.max(F.struct("bytes", "shard"))["shard"].alias("lead"))
-        asking = materialize(linked.join(leaders, "link")).df
-        wanted = _loads(asking.where("lead <> shard"), "lead", shards)
-        if not any(wanted):
+        asked = [F.when(F.col("size") <= r, F.struct(F.get("votes", F.lit(i)).alias("bytes"), _unit("link", F.lit(i)).alias("tie"), F.lit(i).alias("shard"))) for i, r in enumerate(room)]
+        asking = groups.withColumn("shard", F.array_max(F.array(*asked))["shard"]).withColumn("at", _unit("link", F.lit("turn")))
+        # A null shard has no room, and so no group that asks for it gets in.
+        summed = _running(asking.withColumn("shard", F.coalesce("shard", F.lit(shards))), ["shard"], F.col("size"), "sum", ranges, ["link"])
+        judged = materialize(summed.withColumn("fits", F.col("sum") <= _pick([*room, -1.0], F.col("shard")))).df
+        settled, groups = judged.where("fits").select("link", "shard", "size"), judged.where("not fits").select("link", "size", "votes")
+        placed.append(settled.select("link", "shard"))
+        taken = _loads(settled, "shard", shards)
+        room = [r - t for r, t in zip(room, taken)]
+        if not any(taken) or groups.isEmpty():
             break
-        held = _loads(asking, "shard", shards)
-        admitted = [min(1.0, max(0.0, quota - h) / w) if w else 0.0 for h, w in zip(held, wanted)]
-        moves = (F.col("lead") != F.col("shard")) & (F.col("at") < _pick(admitted, F.col("lead")))
-        linked = asking.withColumn("shard", F.when(moves, F.col("lead")).otherwise(F.col("shard"))).drop("lead")
-    return linked
+    return reduce(DataFrame.unionByName, placed), groups
 
 
-def _fill(rows: DataFrame, loads: Sequence[int], total: float, ranges: int) -> DataFrame:
-    """Deal rows to shards so that each gets its part of what the shards still lack."""
+def _fill(rows: DataFrame, loads: Sequence[int], total: float, ranges: int, packed: bool = False) -> DataFrame:
+    """Deal rows to shards so that each gets its part of what the shards still lack, or, if packed, fill one after the other."""
     lacking = [max(0.0, total / len(loads) - x) for x in loads]
-    unit = (rows.agg(F.sum("size")).first()[0] or 0) / max(sum(lacking), 1e-9)
+    unit = 1.0 if packed else (rows.agg(F.sum("size")).first()[0] or 0) / max(sum(lacking), 1e-9)
     ends, end = [], 0.0
     for x in lacking[:-1]:
         end += x * unit
@@ -105,7 +108,18 @@ def shard_documents(docs: DataFrame, shards: int = 16, link: Column | None = Non
     mean = total / max(rows.rows, 1)
     shared = materialize(rows.df.groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and link is not null").select("link")).df
     linked = rows.df.join(shared, "link", "left_semi").withColumn("shard", F.floor(_unit("row", F.lit("shard")) * shards).cast("int"))
-    linked = materialize(propagate(linked, shards, total / shards, rounds)).df.withColumn("tier", F.lit(-1))
+    linked = materialize(linked.withColumn("tier", F.lit(-1))).df
+    votes = F.array(*[F.sum(F.when(F.col("shard") == i, F.col("size")).otherwise(0)) for i in range(shards)])
+    groups = materialize(linked.groupBy("link").agg(F.sum("size").alias("size"), votes.alias("votes"))).df
+    whole, left = propagate(groups.where(F.col("size") <= total / shards), shards, total / shards, rounds, ranges)
+    whole = sized(materialize(whole))
+    # Fewer groups than shards are larger than a shard.
+    large = [r["link"] for r in groups.where(F.col("size") > total / shards).select("link").orderBy("link").collect()]
+    turn = reduce(lambda found, i: found.when(F.col("link") == large[i], F.col("at") + i), range(len(large)), F.when(F.lit(False), 0.0)).otherwise(_unit("link") + len(large))
+    split = linked.drop("shard").join(whole, "link", "left_anti").withColumn("at", turn / (len(large) + 1))
+    linked = materialize(linked.drop("shard").join(whole, "link")).df
+    split = materialize(_fill(split, _loads(linked, "shard", shards), total, ranges, packed=True)).df
+    linked = linked.unionByName(split.withColumn("at", _unit("row", F.lit("order"))))
     tier = F.when(F.col("size") > 2 * mean, 0).when(F.col("size") > mean / 4, 1).otherwise(2)
     single = materialize(rows.df.join(shared, "link", "left_anti").withColumn("tier", tier)).df
     loads, placed = _loads(linked, "shard", shards), [linked]

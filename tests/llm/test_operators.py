@@ -187,6 +187,19 @@ def test_shards_are_even_and_gapless(docs, made, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_small_groups_stay_whole_beside_a_large_one(spark):
+    groups = [[" ".join(words(20, 3000 + i))] * (2 + i % 5) for i in range(300)]
+    texts = [t for g in groups for t in g]
+    texts += [" ".join(words(20, 2999))] * 900 + [" ".join(words(20, 5000 + i)) for i in range(600)]
+    got = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    loads, places = collections.Counter(), collections.defaultdict(set)
+    for r in got:
+        loads[r["shard"]] += r["size"]
+        places[texts[r["doc_id"]]].add(r["shard"])
+    assert len(got) == len(texts) and max(loads.values()) - min(loads.values()) < 300
+    assert [len(places[g[0]]) for g in groups] == [1] * 300
+
+
 def test_languages_on_held_out_and_mixed_texts(spark, empty):
     one, other = (lambda n, s: " ".join(words(n, s, "abcdefgh")), lambda n, s: " ".join(words(n, s, "mnopqrstü")))
     table = [("aa", one(60, i)) for i in range(20)] + [("bb", other(60, 100 + i)) for i in range(20)] + [(None, "x"), ("aa", None)]
