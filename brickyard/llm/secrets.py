@@ -6,14 +6,16 @@ Other keys are found by a battery of tests on every long token.  Its encoding
 chi-squared test tells whether letters are as evenly used as chance has them,
 a runs test whether cases and digits alternate as often, and a serial
 correlation test rules out sequences such as the alphabet itself.  How unlike
-an ordinary word a token is becomes a p-value, and the tokens reported are
-limited to a share of false discoveries, for short, medium and long tokens apart.
+an ordinary token of its encoding it is becomes a p-value, and the tokens
+reported are limited to a share of false discoveries, for each encoding and for
+short, medium and long tokens apart.
 
 All steps are SQL functions; positions are code points, ends exclusive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,10 +35,11 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 FALSE_SHARE = 0.01
 BANDS = (32, 64)
 
-# In words of European languages two letters are equal with this chance, three with the other.
-_PAIR, _TRIPLE = 0.066, 0.0057
-# Chance that an ordinary identifier goes from one of lower case, upper case, digits and signs to another.
-_TURN = 0.15
+# Ordinary tokens in hex, base32 and base64: the first are mostly decimal numbers, the others words of European languages.
+# Two of their letters are equal with the first chance, three with the second.
+_PAIRS, _TRIPLES = (0.1, 0.066, 0.066), (0.01, 0.0057, 0.0057)
+# Chance that they go from one of lower case, upper case, digits and signs to another; hex and base32 have one case and no signs.
+_TURNS = (0.05, 0.05, 0.15)
 # Standard deviations by which a random token may miss what chance expects.
 _LIMIT = 3.5
 
@@ -64,13 +67,18 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(F.rlike(text, F.lit(pattern)), listed).otherwise(none)
 
 
+def _by_encoding(token: Column, values: Sequence) -> Column:
+    """The first value for hex, the second for base32 and the last for base64."""
+    is_hex, is_base32 = F.rlike(F.lower(token), F.lit("^[0-9a-f]+$")), F.rlike(token, F.lit("^[A-Z2-7]+$"))
+    return F.when(is_hex, F.lit(values[0])).when(is_base32, F.lit(values[1])).otherwise(F.lit(values[2]))
+
+
 def _random_p(token: Column) -> Column:
-    """Bound on the chance that an ordinary word looks as random as ``token``; 1 if it isn't random."""
-    lower = F.lower(token)
-    is_hex, is_base32 = F.rlike(lower, F.lit("^[0-9a-f]+$")), F.rlike(token, F.lit("^[A-Z2-7]+$"))
-    alphabet = F.when(is_hex, F.lit(_HEX)).when(is_base32, F.lit(_BASE32)).otherwise(F.lit(_BASE64))
+    """Bound on the chance that an ordinary token of its encoding looks as random as ``token``; 1 if it isn't random."""
+    alphabet = _by_encoding(token, (_HEX, _BASE32, _BASE64))
+    pair, triple, turn = (_by_encoding(token, x) for x in (_PAIRS, _TRIPLES, _TURNS))
     k, n = F.length(alphabet).cast("double"), F.length(token).cast("double")
-    letters = F.split(F.when(is_hex, lower).otherwise(F.translate(token, "-_", "+/")), "")
+    letters = F.split(F.when(alphabet == _HEX, F.lower(token)).otherwise(F.translate(token, "-_", "+/")), "")
 
     def total(values: Column, of) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda s, x: s + of(x))
@@ -78,16 +86,16 @@ def _random_p(token: Column) -> Column:
     squares = total(F.array_distinct(letters), lambda c: F.pow(n - F.size(F.array_remove(letters, c)), F.lit(2.0)))
     uneven = k / n * squares - n
     even = (uneven - (k - 1)) / F.sqrt(2 * (k - 1))
-    # The same statistic for a word of this length.
-    expected = k * (1 + (n - 1) * _PAIR) - n
-    spread = k / n * F.sqrt(2 * n * (n - 1) * _PAIR * (1 - _PAIR) + 4 * n * (n - 1) * (n - 2) * (_TRIPLE - _PAIR**2))
+    # The same statistic for an ordinary token of this length.
+    expected = k * (1 + (n - 1) * pair) - n
+    spread = k / n * F.sqrt(2 * n * (n - 1) * pair * (1 - pair) + 4 * n * (n - 1) * (n - 2) * (triple - pair * pair))
     unlike_word = (expected - uneven) / spread
 
     kinds = F.split(F.translate(token, _BASE64 + "-_", "A" * 26 + "a" * 26 + "0" * 10 + "++++"), "")
     ahead = lambda values: F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0)))
     here = lambda values: F.slice(values, 1, F.greatest(F.size(values) - 1, F.lit(0)))
     turns = total(F.zip_with(here(kinds), ahead(kinds), lambda a, b: (a != b).cast("double")), lambda x: x)
-    alternating = (turns - (n - 1) * _TURN) / F.sqrt((n - 1) * _TURN * (1 - _TURN))
+    alternating = (turns - (n - 1) * turn) / F.sqrt((n - 1) * turn * (1 - turn))
 
     codes = F.transform(letters, lambda c: (F.instr(alphabet, c) - (k + 1) / 2) / F.sqrt((k * k - 1) / 12))
     serial = total(F.zip_with(here(codes), ahead(codes), lambda a, b: a * b), lambda x: x) / F.sqrt(n - 1)
@@ -98,7 +106,7 @@ def _random_p(token: Column) -> Column:
 
 
 def _thresholds(tokens: DataFrame, share: float) -> dict[int, float]:
-    """The highest p-value to report in each band, by the Benjamini-Hochberg rule.
+    """The highest p-value to report in each band of an encoding, by the Benjamini-Hochberg rule.
 
     P-values are counted by their order of magnitude to a hundredth, so the table is small at any number of tokens.
     """
@@ -139,12 +147,12 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
 
     base = F.concat(*[kind_of(i, F.col(k)) for i, k in enumerate(PATTERNS)])
     apart = F.filter("token", lambda t: ~F.exists("base", lambda b: (b["start"] < t["stop"]) & (t["start"] < b["stop"])))
-    band = lambda t: reduce(lambda a, b: a + b, [(F.length(t["value"]) >= size).cast("int") for size in BANDS])
+    band = lambda t: reduce(lambda a, b: a + b, [(F.length(t["value"]) >= size).cast("int") for size in BANDS], _by_encoding(t["value"], [i * (len(BANDS) + 1) for i in range(3)]))
     tested = F.transform(apart, lambda t: F.struct(t["start"].alias("start"), t["stop"].alias("stop"), band(t).alias("band"), _random_p(t["value"]).alias("p")))
     counts = [F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS]
     rows = materialize(found.withColumn("base", base).select("doc_id", *counts, "base", tested.alias("token"))).df
     limits = _thresholds(rows.select(F.inline("token")), false_share)
-    limit = F.array(*[F.lit(limits.get(b, -1.0)) for b in range(len(BANDS) + 1)])
+    limit = F.array(*[F.lit(limits.get(b, -1.0)) for b in range(3 * (len(BANDS) + 1))])
     random = kind_of(len(PATTERNS), F.filter("token", lambda t: t["p"] <= F.element_at(limit, t["band"] + 1)))
     return rows.select(
         "doc_id", *[f"n_{k}" for k in PATTERNS], F.sha2(_written(F.col("base")), 256).alias("base_sha256"),

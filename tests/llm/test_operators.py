@@ -118,6 +118,17 @@ def test_secrets_match_patterns(spark, empty):
     assert secrets.scan_secrets(empty).count() == 0
 
 
+def test_keys_in_one_case_are_found_among_long_words(spark):
+    # Invented keys in base32 and upper-case hex, among made-up paths.
+    draw = random.Random(8)
+    keys = ["".join(draw.choices(letters, k=32)) for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEF") for _ in range(20)]
+    paths = ["/".join(words(6, i, "etaoinshrdlu")) + "/page2" for i in range(2_000)]
+    table = spark.createDataFrame(list(enumerate(keys + paths)), "doc_id long, text string")
+    found = {r["doc_id"] for r in secrets.scan_secrets(table).where("n_random > 0").collect()}
+    assert len(found & set(range(20))) >= 18 and len(found & set(range(20, 40))) >= 18
+    assert len(found) <= 42
+
+
 def test_fingerprints_of_edited_texts(docs, made, empty):
     got = fingerprints.fingerprint_documents(docs).collect()
     assert len(got) == len(made)
