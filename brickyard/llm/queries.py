@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm import decontaminate, fingerprints, jaccard, language, maxent, mixing, repeats, secrets, sharding, url_rules
+from brickyard.llm import decontaminate, fingerprints, importance, jaccard, language, main_text, maxent, mixing, phrases, repeats, secrets, sharding, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is to a language model that learns from six sevenths of them."""
     return maxent.score_documents(_table(spark, folder, "documents").withColumn("held_out", held_out(7)))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents that is most like the benchmark's texts, by weight and chance."""
+    return importance.draw_like_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_labeller(pages))
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.rank_phrases(_table(spark, folder, "documents"))

@@ -87,13 +87,14 @@ class Words:
     data: np.ndarray
 
 
-def words_of(texts: pa.Array) -> Words:
+def words_of(texts: pa.Array, blank: np.ndarray = _BLANK) -> Words:
+    """The words of all texts; ``blank`` tells for every byte whether it parts words."""
     data, offsets = text_bytes(texts)
     data = _LOWER[data]
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64), data)
-    solid = ~_BLANK[data]
+    solid = ~blank[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before, after = np.r_[False, solid[:-1]], np.r_[solid[1:], False]
