@@ -4,6 +4,7 @@ Examples::
 
     python -m brickyard refresh --source s3://landing/extracts --root s3://warehouse/sales
     python -m brickyard refresh --source ... --root ... --start-from silver
+    python -m brickyard increment --source s3://landing/today --root s3://warehouse/sales --batch 2025-06-30
     python -m brickyard reload --root s3://warehouse/sales --table crmSalesDetails
     python -m brickyard query sales_by_category_country --folder /data/raw --out /data/reports/by_country
     python -m brickyard list
@@ -40,7 +41,12 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--root", required=True, help="warehouse root folder on shared storage")
     refresh.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
     refresh.add_argument("--start-from", choices=["bronze", "silver", "gold"], default="bronze")
-    refresh.add_argument("--reports", action="store_true", help="also store the monthly trend, customer report and flat table")
+
+    increment = sub.add_parser("increment", help="add a batch of new extract rows to the loaded warehouse")
+    increment.add_argument("--source", required=True, help="folder holding one <table>.csv of new rows per extract")
+    increment.add_argument("--root", required=True)
+    increment.add_argument("--batch", required=True, help="name of the batch; a finished one is not loaded twice")
+    increment.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
 
     reload = sub.add_parser("reload", help="rebuild one silver table from its bronze table")
     reload.add_argument("--root", required=True)
@@ -65,9 +71,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=None, shuffle_partitions=None)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if args.command == "refresh":
-        results = loads.refresh_warehouse(
-            spark, args.source, args.root, args.as_of or now.date(), now, args.start_from, reports=args.reports
-        )
+        results = loads.refresh_warehouse(spark, args.source, args.root, args.as_of or now.date(), now, args.start_from)
+    elif args.command == "increment":
+        results = loads.refresh_increment(spark, args.source, args.root, args.batch, args.as_of or now.date(), now)
     elif args.command == "reload":
         results = loads.reload_silver_table(spark, args.root, args.table, args.as_of or now.date(), now)
     else:

@@ -9,8 +9,10 @@ customer id, repairs that cannot be made consistent, and very old birth dates.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -285,3 +287,71 @@ def check_late_entered_orders(sales: DataFrame, min_days: int = 30) -> DataFrame
         nxt.alias("nextOrderDate"),
         F.least(F.datediff(prev, "orderDate"), F.datediff(nxt, "orderDate")).alias("daysEarly"),
     )
+
+
+#: The pass-or-fail checks, and whether any row at all is a fault; the others' rows are findings to look into.
+QUALITY_CHECKS = {
+    "check_customer_id": True,
+    "check_last_name_spaces": True,
+    "check_product_name_spaces": False,
+    "check_product_cost": False,
+    "check_product_date_order": False,
+    "check_raw_due_date": False,
+    "check_sales_date_order": False,
+    "check_sales_consistency": False,
+    "check_demographic_orphans": False,
+    "check_birth_date_range": False,
+    "check_location_orphans": False,
+    "check_category_spaces": False,
+    "check_customer_key": True,
+    "check_product_key": True,
+    "check_fact_integrity": False,
+}
+
+
+def _count_rows(df: DataFrame, **checks: Column) -> DataFrame:
+    """``checkName, violations`` for several conditions on the same rows, in one scan."""
+    counted = df.agg(*[F.count_if(condition).alias(name) for name, condition in checks.items()])
+    return counted.unpivot([], list(checks), "checkName", "violations")
+
+
+def run_quality_checks(raw: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], dim_customer: DataFrame, dim_products: DataFrame, fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """``checkName, violations, expectedEmpty``: how many rows each of the ``QUALITY_CHECKS`` reports, those without any included.
+
+    Checks of one table share its scan, and all are counted in one job.
+    """
+    customers, products, sales = silver["crmCustInfo"], silver["crmPrdInfo"], silver["crmSalesDetails"]
+    raw_sales, raw_categories = raw["crm_sales_details"], raw["erp_px_cat_g1v2"]
+    measures = ["slsSales", "slsQuantity", "slsPrice"]
+    per_customer = customers.groupBy("cstId").agg(F.count(F.lit(1)).alias("rows"), F.count_if(Q.is_untrimmed("cstLastName")).alias("spaces"))
+    by_id = per_customer.agg(
+        F.count_if((F.col("rows") > 1) | F.col("cstId").isNull()).alias("check_customer_id"),
+        F.coalesce(F.sum("spaces"), F.lit(0)).alias("check_last_name_spaces"),
+    )
+    late = (F.col("slsOrderDt") > F.col("slsShipDt")) | (F.col("slsOrderDt") > F.col("slsDueDt"))
+    # Inconsistent measures and birth dates count once however often they occur.
+    inconsistent = check_sales_consistency(sales).agg(F.count(F.lit(1)).alias("check_sales_consistency"))
+    births = check_birth_date_range(silver["erpCustAz12"], as_of).agg(F.count(F.lit(1)).alias("check_birth_date_range"))
+    single = {
+        "check_demographic_orphans": check_demographic_orphans(raw["erp_cust_az12"], customers),
+        "check_location_orphans": check_location_orphans(raw["erp_loc_a101"], customers),
+        "check_customer_key": check_customer_key(dim_customer),
+        "check_product_key": check_product_key(dim_products),
+    }
+    parts = [
+        by_id.unpivot([], by_id.columns, "checkName", "violations"),
+        _count_rows(
+            products,
+            check_product_name_spaces=Q.is_untrimmed("prdNm"),
+            check_product_cost=F.col("prdCost").isNull() | (F.col("prdCost") < 0),
+            check_product_date_order=F.col("prdStartDt") > F.col("prdEndDt"),
+        ),
+        _count_rows(raw_sales, check_raw_due_date=R.is_malformed_int_date("slsDueDt"), check_sales_date_order=late),
+        _count_rows(raw_categories, check_category_spaces=Q.is_untrimmed("cat") | Q.is_untrimmed("subCat") | Q.is_untrimmed("maintenance")),
+        _count_rows(fact, check_fact_integrity=F.col("customerKey").isNull() | F.col("productKey").isNull()),
+        inconsistent.unpivot([], inconsistent.columns, "checkName", "violations"),
+        births.unpivot([], births.columns, "checkName", "violations"),
+        *[_count_rows(df, **{name: F.lit(True)}) for name, df in single.items()],
+    ]
+    faults = [name for name, empty in QUALITY_CHECKS.items() if empty]
+    return reduce(DataFrame.unionByName, parts).select("checkName", "violations", F.col("checkName").isin(faults).alias("expectedEmpty"))

@@ -82,6 +82,24 @@ def dim_products(products: DataFrame, categories: DataFrame, **kw) -> DataFrame:
     return dense_number(product_rows(products, categories), ["startDate", "productNumber"], "productKey", **kw)
 
 
+def dim_date(sales: DataFrame) -> DataFrame:
+    """Every calendar day from the earliest to the latest order, ship or due date, with its year, quarter, month and weekday.
+
+    Weekdays count from 1 for Monday.  Without dates there are no rows.
+    """
+    dates = ["slsOrderDt", "slsShipDt", "slsDueDt"]
+    # Least and greatest leave out NULLs.
+    span = sales.select(F.least(*dates).alias("low"), F.greatest(*dates).alias("high")).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    days = span.where("low is not null").select(F.explode(F.sequence("low", "high")).alias("dateKey"))
+    return days.select(
+        "dateKey",
+        F.year("dateKey").alias("calendarYear"),
+        F.quarter("dateKey").alias("calendarQuarter"),
+        F.month("dateKey").alias("calendarMonth"),
+        (F.weekday("dateKey") + 1).alias("weekday"),
+    )
+
+
 def fact_sales(
     sales: DataFrame,
     products: DataFrame,

@@ -23,7 +23,7 @@ from brickyard.sources.schemas import LOAD_ORDER, SOURCE_NAMES, SOURCE_SYSTEM, W
 
 SILVER_TABLES = [WAREHOUSE_NAMES[t] for t in LOAD_ORDER]
 GOLD_TABLES = ["dimCustomer", "dimProducts", "factSales"]
-GOLD_REPORT_TABLES = ["aggSalesMonthly", "reportCustomerOrders", "flatSales"]
+LAYER_TABLES = {"bronze": SILVER_TABLES, "silver": SILVER_TABLES, "gold": GOLD_TABLES}
 
 
 def _results_frame(spark: SparkSession, results: list[TableResult], name_col: str, count_col: str, layer: bool = False) -> DataFrame:
@@ -89,8 +89,9 @@ def load_bronze(
     wh = Warehouse(spark, root)
     wh.init_layers({"bronze": bronze_schemas()})
     frames = {WAREHOUSE_NAMES[t]: (lambda t=t: read_extract(spark, source_folder, t, lineage)) for t in LOAD_ORDER}
-    results = wh.write_layer("bronze", frames, run_id or uuid.uuid4().hex)
-    return [TableResult(r.layer, SOURCE_NAMES[r.table], r.rows) for r in results]
+    results = wh.write_layer("bronze", frames, run_id or uuid.uuid4().hex, names=SOURCE_NAMES)
+    wh.register_views("bronze")
+    return results
 
 
 def load_silver(spark: SparkSession, root: str, as_of: dt.date, load_ts: dt.datetime, run_id: str | None = None) -> list[TableResult]:
@@ -98,12 +99,14 @@ def load_silver(spark: SparkSession, root: str, as_of: dt.date, load_ts: dt.date
     wh = Warehouse(spark, root)
     wh.init_layers()
     frames = {t: (lambda t=t: _silver_frame(wh, t, as_of, load_ts)) for t in SILVER_TABLES}
-    return wh.write_layer("silver", frames, run_id or uuid.uuid4().hex)
+    results = wh.write_layer("silver", frames, run_id or uuid.uuid4().hex)
+    wh.register_views("silver")
+    return results
 
 
-def _silver_frame(wh: Warehouse, table: str, as_of: dt.date, load_ts: dt.datetime) -> DataFrame:
-    """One silver table from its published bronze table."""
-    raw = wh.table("bronze", table)
+def _silver_frame(wh: Warehouse, table: str, as_of: dt.date, load_ts: dt.datetime, raw: DataFrame | None = None) -> DataFrame:
+    """One silver table from its published bronze table, or from the given rows of it."""
+    raw = wh.table("bronze", table) if raw is None else raw
     builders = {
         "crmCustInfo": lambda: silver.silver_customers(raw, load_ts),
         "crmPrdInfo": lambda: silver.silver_products(raw, load_ts),
@@ -122,15 +125,18 @@ def reload_silver_table(
     if table not in SILVER_TABLES:
         raise ValueError(f"unknown silver table {table}")
     wh = Warehouse(spark, root)
-    return wh.write_layer("silver", {table: lambda: _silver_frame(wh, table, as_of, load_ts)}, run_id or uuid.uuid4().hex)
+    results = wh.write_layer("silver", {table: lambda: _silver_frame(wh, table, as_of, load_ts)}, run_id or uuid.uuid4().hex)
+    wh.register_views("silver")
+    return results
 
 
 def publish_gold(spark: SparkSession, root: str, run_id: str | None = None) -> list[TableResult]:
-    """Materialize the star and its stored reports from one silver snapshot and publish them together.
+    """Materialize the star, its date dimension and its stored reports from one silver snapshot and publish them together.
 
     The fact is built from the dimensions as stored in the new batch, so every
     non-NULL fact key exists in the stored dimension.  The monthly trend, the
-    customer report and the flat table hold keys of the same batch.
+    customer report and the flat table hold keys of the same batch.  The
+    results name the two dimensions and the fact.
     """
     from brickyard.plans import reports as R
 
@@ -146,12 +152,14 @@ def publish_gold(spark: SparkSession, root: str, run_id: str | None = None) -> l
         "dimCustomer": lambda: gold.dim_customer(s["crmCustInfo"], s["erpCustAz12"], s["erpLocA101"]),
         "dimProducts": lambda: gold.dim_products(s["crmPrdInfo"], s["erpPxCatG1V2"]),
         "factSales": lambda: gold.fact_sales(s["crmSalesDetails"], stored("dimProducts"), stored("dimCustomer")),
+        "dimDate": lambda: gold.dim_date(s["crmSalesDetails"]),
         "aggSalesMonthly": lambda: R.agg_sales_monthly(stored("factSales")),
         "reportCustomerOrders": lambda: R.report_customer_orders(stored("factSales"), stored("dimCustomer")),
         "flatSales": lambda: flat_from_star(stored("factSales"), stored("dimCustomer"), stored("dimProducts")),
     }
-    results = wh.write_layer("gold", frames, run_id or uuid.uuid4().hex, batch_id=batch)
-    wh.register_views("gold", list(frames))
+    beside = [t for t in frames if t not in GOLD_TABLES]
+    results = wh.write_layer("gold", frames, run_id or uuid.uuid4().hex, batch_id=batch, beside=beside)
+    wh.register_views("gold")
     return results
 
 
@@ -194,6 +202,65 @@ def refresh_warehouse(
     return results
 
 
+def refresh_increment(spark: SparkSession, source_folder: str, root: str, batch_id: str, as_of: dt.date, load_ts: dt.datetime) -> list[TableResult]:
+    """Add a batch of new extract rows to a loaded warehouse; it then holds what a full refresh of all rows would give.
+
+    Raw rows and those cleaned one by one are added beside the stored ones.
+    Customers and product versions are decided anew for the keys that the
+    batch names, and kept as they are for all others.  The star is rebuilt,
+    because new customers and products move its surrogate keys.
+
+    Each layer is published once under ``batch_id``: a finished batch changes
+    nothing when it is repeated, and a stopped one goes on at the layer it
+    didn't publish.  Returns the rows of every table afterwards.
+    """
+    wh = Warehouse(spark, root)
+    done = {row["layer"]: row["batchId"] for row in wh.publications() if row["runId"] == batch_id}
+    if "bronze" not in done:
+        frames = {WAREHOUSE_NAMES[t]: (lambda t=t: read_extract(spark, source_folder, t)) for t in LOAD_ORDER}
+        done["bronze"] = new_batch_id()
+        wh.write_layer("bronze", frames, batch_id, batch_id=done["bronze"], added=list(frames), names=SOURCE_NAMES)
+    if "silver" not in done:
+        frames = {t: (lambda t=t: _silver_increment(wh, t, done["bronze"], as_of, load_ts)) for t in SILVER_TABLES}
+        wh.write_layer("silver", frames, batch_id, added=[t for t in SILVER_TABLES if t in _CLEANED_ROW_BY_ROW])
+    if "gold" not in done:
+        publish_gold(spark, root, batch_id)
+    wh.open()
+    counted = {layer: wh.tables(layer, tables) for layer, tables in LAYER_TABLES.items()}
+    return [TableResult(layer, SOURCE_NAMES[t] if layer == "bronze" else t, df.count()) for layer, tables in counted.items() for t, df in tables.items()]
+
+
+# Silver tables whose rows depend on one raw row each, and on nothing else that a later load may change.
+_CLEANED_ROW_BY_ROW = {"crmSalesDetails", "erpLocA101", "erpPxCatG1V2"}
+# Silver tables whose rows depend on all raw rows of one key, as SQL: the key in the raw table and in the silver one.
+_DECIDED_BY_KEY = {
+    "crmCustInfo": ("cstId", "cstId"),
+    "crmPrdInfo": ("struct(replace(substring(prdKey, 1, 5), '-', '_'), substring(prdKey, 7))", "struct(catId, prdKey)"),
+}
+
+
+def _silver_increment(wh: Warehouse, table: str, bronze_batch: str, as_of: dt.date, load_ts: dt.datetime) -> DataFrame:
+    """The rows that a bronze batch adds to a silver table, or the whole table where it changes stored rows."""
+    new = wh.spark.read.parquet(wh.batch_path("bronze", table, bronze_batch))
+    if table in _CLEANED_ROW_BY_ROW:
+        return _silver_frame(wh, table, as_of, load_ts, new)
+    if table not in _DECIDED_BY_KEY:
+        return _silver_frame(wh, table, as_of, load_ts)
+    raw_key, silver_key = (F.expr(key) for key in _DECIDED_BY_KEY[table])
+    touched = new.select(raw_key.alias("_key")).distinct()
+    raw, stored = wh.table("bronze", table), wh.table("silver", table)
+    again = raw.join(touched, raw_key.eqNullSafe(F.col("_key")), "left_semi")
+    kept = stored.join(touched, silver_key.eqNullSafe(F.col("_key")), "left_anti")
+    return kept.unionByName(_silver_frame(wh, table, as_of, load_ts, again))
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Open a stored warehouse in this session and count every table of its layers by name."""
+    Warehouse(spark, root).open()
+    rows = [(layer, t, spark.table(f"{layer}.{t}").count()) for layer, tables in LAYER_TABLES.items() for t in tables]
+    return spark.createDataFrame(rows, "schemaName string, tableName string, rowCount bigint")
+
+
 def results_frame(spark: SparkSession, results: list[TableResult], name_col: str = "tableName", count_col: str = "rowCount",
                   layer: bool = False) -> DataFrame:
     """The per-table results of a load as a small DataFrame."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from brickyard.operators.joins import left_lookup
 from brickyard.operators.keys import rank_desc_within
+from brickyard.operators.materialize import materialize
 
 
 def month_start(c: str | Column) -> Column:
@@ -114,7 +115,7 @@ def category_share(sales: DataFrame, product_rows: DataFrame, customer_rows: Dat
     per = star_rollup(sales, product_rows, customer_rows, ["category"], {}, {}, {"totalSales": F.col("slsSales")}, product_count=product_count, customer_count=customer_count)
     # One row per category: the grand total over all categories is a small window.
     grand = F.sum("totalSales").over(Window.partitionBy(F.lit(1)))
-    return per.select("category", "totalSales", (F.col("totalSales") / grand).cast("double").alias("share"))
+    return per.select("category", "totalSales", F.try_divide(F.col("totalSales"), grand).cast("double").alias("share"))
 
 
 def sales_yoy_by_category(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, product_count: int | None = None, customer_count: int | None = None) -> DataFrame:
@@ -362,3 +363,70 @@ def sales_by_month_country(sales: DataFrame, product_rows: DataFrame, customer_r
         {"orderMonth": month_start("slsOrderDt")}, {"totalSales": F.col("slsSales"), "totalQuantity": F.col("slsQuantity")},
         lines_name="orderLines", product_count=product_count, customer_count=customer_count,
     ).select("orderMonth", "country", "totalSales", "totalQuantity", "orderLines")
+
+
+def lapsed_customers(sales: DataFrame) -> DataFrame:
+    """Customers whose time since their last order is longer than every gap between their earlier ones.
+
+    A customer has at most one order day per calendar day, however many lines,
+    so the set of days stays small; sets are merged next to the scan before
+    they meet.  Time ends at the latest order date of all lines.
+    """
+    dated = sales.where("slsOrderDt is not null")
+    last_day = dated.agg(F.max("slsOrderDt").alias("lastDay"))
+    per = dated.where("slsCustId is not null").groupBy("slsCustId").agg(F.array_sort(F.collect_set("slsOrderDt")).alias("days"))
+    count = F.size("days")
+    gaps = F.zip_with(F.slice("days", 2, count - 1), F.slice("days", 1, count - 1), lambda later, earlier: F.date_diff(later, earlier))
+    measured = per.where(count > 1).select("slsCustId", count.cast("long").alias("orderDays"), F.array_max(gaps).alias("longestGapDays"), F.element_at("days", -1).alias("lastOrderDate"))
+    silent = F.date_diff("lastDay", "lastOrderDate")
+    return measured.join(F.broadcast(last_day)).withColumn("silentDays", silent).drop("lastDay").where("silentDays > longestGapDays")
+
+
+def customer_first_category(sales: DataFrame, product_rows: DataFrame) -> DataFrame:
+    """The category that brought the most sales on each customer's first order day.
+
+    Lines are summed per customer, day and product next to the scan, so a
+    customer with a large share of all lines reaches the lookup as few rows.  A
+    product in several categories counts for each; ties go to the first
+    category by name, NULL last.
+    """
+    lines = sales.where("slsCustId is not null and slsOrderDt is not null")
+    amount = F.coalesce(F.col("slsSales").cast("long"), F.lit(0))
+    daily = lines.groupBy("slsCustId", "slsOrderDt", "slsPrdKey").agg(F.sum(amount).alias("amount"))
+    first = lines.groupBy("slsCustId").agg(F.min("slsOrderDt").alias("firstOrderDate")).withColumnRenamed("slsCustId", "_id")
+    opening = daily.join(first, (F.col("slsCustId") == F.col("_id")) & (F.col("slsOrderDt") == F.col("firstOrderDate")))
+    categories = product_rows.select(F.col("productNumber").alias("_pn"), "category").distinct()
+    found = left_lookup(opening.select("slsCustId", "firstOrderDate", "slsPrdKey", "amount"), categories, "slsPrdKey", "_pn")
+    totals = found.groupBy("slsCustId", "firstOrderDate", "category").agg(F.sum("amount").alias("amount"))
+    best = F.min(F.struct(-F.col("amount"), F.col("category").isNull(), F.col("category")))
+    return totals.groupBy("slsCustId", "firstOrderDate").agg(best.alias("best")).select("slsCustId", "firstOrderDate", "best.category")
+
+
+# Products of one order that are paired in one task, with all products of that order.
+PAIR_BLOCK = 64
+
+
+def products_bought_together(sales: DataFrame, products: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """Pairs of products that share an order, with the orders of each and how much more often they meet than by chance.
+
+    An order's products are dealt into blocks of about ``block``; a task pairs
+    one block with the whole order.  So even an order of the whole catalogue
+    is spread over many tasks, and usual orders are one block.
+    """
+    known = products.select(F.col("prdKey").alias("product")).distinct()
+    bought = sales.select(F.col("slsOrdNum").alias("order"), F.col("slsPrdKey").alias("product")).where("order is not null")
+    bought = materialize(bought.distinct().join(known, "product", "left_semi")).df
+    large = materialize(bought.groupBy("order").count().where(F.col("count") > block))
+    blocks = large.df.select(F.col("order").alias("_order"), F.ceil(F.col("count") / block).cast("int").alias("_blocks"))
+    dealt = left_lookup(bought, blocks, "order", "_order", right_rows=large.rows).withColumn("blocks", F.coalesce("_blocks", F.lit(1)))
+    one = dealt.select("order", F.col("product").alias("productA"), F.pmod(F.xxhash64("product"), F.col("blocks")).cast("int").alias("block"))
+    whole = dealt.select("order", F.col("product").alias("productB"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    pairs = one.join(whole, ["order", "block"]).where("productA < productB").groupBy("productA", "productB").agg(F.count(F.lit(1)).alias("ordersTogether"))
+
+    orders = materialize(bought.groupBy("product").agg(F.count(F.lit(1)).alias("orders")))
+    for side in ("A", "B"):
+        counted = orders.df.select(F.col("product").alias(f"_{side}"), F.col("orders").alias(f"orders{side}"))
+        pairs = left_lookup(pairs, counted, f"product{side}", f"_{side}", right_rows=orders.rows)
+    total = F.broadcast(bought.agg(F.count_distinct("order").alias("total")))
+    lift = F.col("ordersTogether").cast("double") * F.col("total") / (F.col("ordersA").cast("double") * F.col("ordersB"))
+    return pairs.join(total).select("productA", "productB", "ordersTogether", "ordersA", "ordersB", lift.alias("lift"))

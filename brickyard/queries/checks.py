@@ -324,3 +324,16 @@ def check_sales_orphans(spark: SparkSession, folder: str) -> DataFrame:
 def check_late_entered_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders dated more than 30 days before both neighbouring order numbers: late entries."""
     return plan.check_late_entered_orders(_silver(spark, folder, "crmSalesDetails"))
+
+
+RUN_QUALITY_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS checkName, count(*) AS violations, {str(empty).upper()} AS expectedEmpty FROM ({globals()[name.upper() + '_SQL']})"
+    for name, empty in plan.QUALITY_CHECKS.items()
+)
+
+
+def run_quality_checks(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """How many rows each pass-or-fail check of the three layers reports."""
+    clock = LoadClock.of(as_of)
+    s = star(spark, folder, clock, prepare=True)
+    return plan.run_quality_checks(read_all_raw(spark, folder), s.silver, s.dim_customer, s.dim_products, s.fact_sales, clock.as_of)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brickyard.operators.joins import left_lookup
 from brickyard.plans import reports as plan
-from brickyard.queries.common import LoadClock, star
+from brickyard.queries.common import LoadClock, raw, star
 from brickyard.queries.gold import GOLD_CTES
 
 AGG_SALES_MONTHLY_SQL = f"""
@@ -254,7 +254,6 @@ def customers_by_country_gender(spark: SparkSession, folder: str) -> DataFrame:
 def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each product version with validity dates and the cost change from the previous version."""
     from brickyard.plans.silver import product_versions_with_previous_cost
-    from brickyard.queries.common import raw
 
     return product_versions_with_previous_cost(raw(spark, folder, "crm_prd_info"))
 
@@ -275,3 +274,45 @@ def sales_by_month_country(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, units and order lines per order month and customer country."""
     s = star(spark, folder, prepare=True)
     return plan.sales_by_month_country(s.sales, s.product_rows, s.customer_rows, **s.counts())
+
+
+LAPSED_CUSTOMERS_SQL = f"""WITH {GOLD_CTES},
+days AS (SELECT DISTINCT slsCustId, slsOrderDt AS d FROM silver_sales WHERE slsCustId IS NOT NULL AND slsOrderDt IS NOT NULL),
+gaps AS (SELECT slsCustId, d, d - lag(d) OVER (PARTITION BY slsCustId ORDER BY d) AS gap FROM days),
+per AS (SELECT slsCustId, count(*) AS orderDays, CAST(max(gap) AS INTEGER) AS longestGapDays, max(d) AS lastOrderDate FROM gaps GROUP BY slsCustId),
+silent AS (SELECT *, CAST((SELECT max(slsOrderDt) FROM silver_sales) - lastOrderDate AS INTEGER) AS silentDays FROM per)
+SELECT * FROM silent WHERE silentDays > longestGapDays"""
+
+CUSTOMER_FIRST_CATEGORY_SQL = f"""WITH {GOLD_CTES},
+lines AS (SELECT slsCustId, slsPrdKey, slsOrderDt, coalesce(slsSales, 0) AS amount, min(slsOrderDt) OVER (PARTITION BY slsCustId) AS firstOrderDate
+          FROM silver_sales WHERE slsCustId IS NOT NULL AND slsOrderDt IS NOT NULL),
+categories AS (SELECT DISTINCT productNumber, category FROM dim_products),
+totals AS (SELECT slsCustId, firstOrderDate, category, sum(amount) AS amount
+           FROM lines LEFT JOIN categories ON slsPrdKey = productNumber WHERE slsOrderDt = firstOrderDate GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY slsCustId ORDER BY amount DESC, category NULLS LAST) AS place FROM totals)
+SELECT slsCustId, firstOrderDate, category FROM ranked WHERE place = 1"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {GOLD_CTES},
+bought AS (SELECT DISTINCT slsOrdNum AS o, slsPrdKey AS p FROM crm_sales_details
+           WHERE slsOrdNum IS NOT NULL AND slsPrdKey IN (SELECT prdKey FROM silver_products WHERE prdKey IS NOT NULL)),
+per AS (SELECT p, count(*) AS orders FROM bought GROUP BY p),
+pairs AS (SELECT a.p AS productA, b.p AS productB, count(*) AS ordersTogether FROM bought a JOIN bought b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2)
+SELECT productA, productB, ordersTogether, x.orders AS ordersA, y.orders AS ordersB,
+       CAST(ordersTogether AS DOUBLE) * (SELECT count(DISTINCT o) FROM bought) / (CAST(x.orders AS DOUBLE) * y.orders) AS lift
+FROM pairs JOIN per x ON x.p = productA JOIN per y ON y.p = productB"""
+
+
+def lapsed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers gone quiet for longer than they ever paused between orders."""
+    return plan.lapsed_customers(star(spark, folder).sales)
+
+
+def customer_first_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The product category of each customer's first order."""
+    s = star(spark, folder)
+    return plan.customer_first_category(s.sales, s.product_rows_once())
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that share orders, with how much more often they do than by chance."""
+    return plan.products_bought_together(raw(spark, folder, "crm_sales_details"), star(spark, folder).silver["crmPrdInfo"])

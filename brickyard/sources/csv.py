@@ -31,9 +31,20 @@ def source_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.csv"
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of the extract goes on over the end of its line: some line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_source_csv(spark: SparkSession, path: str, table: str, with_file_name: bool = False) -> DataFrame:
-    """Read one extract with its declared schema and date formats, failing on any bad field."""
+    """Read one extract with its declared schema and date formats, failing on any bad field.
+
+    Large files are read by several tasks, unless quoted fields hold line
+    breaks: a record's start can then only be found from the start of its file.
+    """
     reader = spark.read.schema(BRONZE_SCHEMAS[table]).options(**_COMMON, **date_formats(table))
+    reader = reader.option("multiLine", has_line_breaks(spark, path))
     df = reader.option("mode", "FAILFAST").option("nullValue", _NO_NULL_TOKEN).option("enforceSchema", "true").csv(path)
     if with_file_name:
         df = df.withColumn("_sourceFile", F.col("_metadata.file_name"))
@@ -93,7 +104,9 @@ def header_fields(spark: SparkSession, path: str) -> DataFrame:
 
 
 def data_line_count(spark: SparkSession, path: str) -> int:
-    """Data lines in all files under ``path``: non-empty lines less one header line per file."""
+    """Data lines in all files under ``path``: non-empty lines less one header line per file, a record of several lines counting once."""
+    if has_line_breaks(spark, path):
+        return spark.read.options(**_COMMON, multiLine=True).csv(path).count()
     lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file"), "value")
     row = lines.agg(
         F.count_if(F.regexp_replace(F.col("value"), "\r$", "") != "").alias("lines"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brickyard.plans import loads
 from brickyard.plans.warehouse import LoadFailed, Warehouse
 from brickyard.sources.csv import read_source_csv, source_path, write_source_csv
-from brickyard.sources.schemas import LOAD_ORDER, WAREHOUSE_NAMES
+from brickyard.sources.schemas import LOAD_ORDER, SOURCE_NAMES, WAREHOUSE_NAMES
 from brickyard.sources.tables import read_raw
 from tests.conftest import data_dir
 
@@ -83,7 +83,8 @@ def test_failed_load_keeps_every_table(spark, scratch):
     after = {t: wh.table("bronze", WAREHOUSE_NAMES[t]).count() for t in LOAD_ORDER}
     assert after == before
     failed = wh.audit_log().where(F.col("status") == "failed").collect()
-    assert len(failed) == 1 and failed[0]["tableName"] == "erpPxCatG1V2" and failed[0]["errorMessage"]
+    assert len(failed) == 1 and failed[0]["tableName"] == "erp_px_cat_g1v2" and failed[0]["errorMessage"]
+    assert failed[0]["rowsKept"] == before["erp_px_cat_g1v2"]
     succeeded = wh.audit_log().where(F.col("status") == "success").count()
     assert succeeded == 6 + 5
 
@@ -102,7 +103,7 @@ def test_refresh_reload_and_restart(spark, scratch):
     root = os.path.join(scratch, "wh")
     full = loads.refresh_warehouse(spark, extracts, root, AS_OF, LOAD_TS, run_id="r1")
     assert [(r.layer, r.table) for r in full][:6] == [("bronze", t) for t in LOAD_ORDER]
-    assert len(full) == 18
+    assert len(full) == 15
     wh = Warehouse(spark, root)
     fact_before = _rows(wh.table("gold", "factSales"))
     # Resume from silver, as after a stop: same final tables.
@@ -121,7 +122,8 @@ def test_refresh_reload_and_restart(spark, scratch):
     stamps = wh.table("silver", "crmSalesDetails").select("dwhCreateDate").distinct().collect()
     assert [r[0] for r in stamps] == [dt.datetime(2025, 7, 1)]
     audit = wh.audit_log("r1").collect()
-    assert len(audit) == 18 and all(r["status"] == "success" and r["startTime"] <= r["endTime"] for r in audit)
+    assert sorted((r["layer"], r["tableName"], r["rowsWritten"]) for r in audit) == sorted((r.layer, r.table, r.rows) for r in full)
+    assert all(r["status"] == "success" and r["startTime"] <= r["endTime"] for r in audit)
 
 
 def test_header_check_and_reconcile(spark, scratch):
@@ -163,13 +165,13 @@ def test_gold_reports_are_stored_with_the_star(spark, scratch):
     today = dt.date.today()
     results = loads.refresh_warehouse(spark, extracts, root, today, dt.datetime.combine(today, dt.time()))
     assert [r.table for r in results if r.layer == "gold"] == [
-        "dimCustomer", "dimProducts", "factSales", "aggSalesMonthly", "reportCustomerOrders", "flatSales"]
+        "dimCustomer", "dimProducts", "factSales"]
     wh = Warehouse(spark, root)
     folder = data_dir("sf0.001")
     assert _rows(wh.table("gold", "aggSalesMonthly")) == _rows(reports.agg_sales_monthly(spark, folder))
     assert _rows(wh.table("gold", "reportCustomerOrders")) == _rows(reports.report_customer_orders(spark, folder))
     assert _rows(wh.table("gold", "flatSales")) == _rows(gold.flat_sales(spark, folder))
-    assert spark.table("gold_factSales").count() == wh.table("gold", "factSales").count()
+    assert _rows(wh.table("gold", "dimDate")) == _rows(gold.dim_date(spark, folder))
 
 
 def test_line_count_ignores_headers_blank_trailing_line_and_crlf(spark, scratch):
@@ -184,3 +186,86 @@ def test_line_count_ignores_headers_blank_trailing_line_and_crlf(spark, scratch)
     assert data_line_count(spark, folder) == 3
     fields = {r["file"]: r["fields"] for r in header_fields(spark, folder).collect()}
     assert fields == {"part-a.csv": ["id", "cat", "subCat", "maintenance"], "part-b.csv": ["id", "cat", "subCat", "maintenance"]}
+
+
+def test_tables_are_read_by_name_and_follow_the_next_refresh(spark, scratch):
+    extracts, root = _extracts(spark, os.path.join(scratch, "src")), os.path.join(scratch, "ware`house")
+    full = loads.refresh_warehouse(spark, extracts, root, AS_OF, LOAD_TS)
+    session = spark.newSession()
+    assert [r["rowCount"] for r in loads.table_counts(session, root).collect()] == [
+        r.rows for layer, tables in loads.LAYER_TABLES.items() for t in tables for r in full if r.layer == layer and r.table in (t, SOURCE_NAMES.get(t))]
+    raw = read_raw(spark, data_dir("sf0.001"), "crm_cust_info")
+    smaller = os.path.join(scratch, "smaller")
+    for t in LOAD_ORDER:
+        write_source_csv(raw.limit(5) if t == "crm_cust_info" else read_raw(spark, data_dir("sf0.001"), t), source_path(smaller, t), t)
+    loads.refresh_warehouse(spark, smaller, root, AS_OF, LOAD_TS)
+    Warehouse(session, root).open()
+    assert session.table("bronze.CRMCUSTINFO").count() == 5
+    assert session.table("gold.dimCustomer").count() == Warehouse(session, root).table("gold", "dimCustomer").count()
+
+
+def _without_load_date(df):
+    return _rows(df.drop("dwhCreateDate"))
+
+
+@pytest.mark.parametrize("late", [2, 5])
+def test_an_increment_gives_the_tables_of_a_full_refresh(spark, scratch, late):
+    parts = {name: os.path.join(scratch, name) for name in ("first", "second", "whole")}
+    for t in LOAD_ORDER:
+        df = read_raw(spark, data_dir("sf0.001"), t)
+        new = F.pmod(F.xxhash64(*df.columns), F.lit(late)) == 0
+        for name, rows in {"first": df.where(~new), "second": df.where(new), "whole": df}.items():
+            write_source_csv(rows, source_path(parts[name], t), t)
+    grown, full = os.path.join(scratch, "grown"), os.path.join(scratch, "full")
+    loads.refresh_warehouse(spark, parts["whole"], full, AS_OF, LOAD_TS)
+    loads.refresh_warehouse(spark, parts["first"], grown, AS_OF, LOAD_TS)
+    wh, expected = Warehouse(spark, grown), Warehouse(spark, full)
+
+    # Stopped before the star, then repeated, then repeated once more.
+    publish = loads.publish_gold
+    loads.publish_gold = None
+    try:
+        with pytest.raises(TypeError):
+            loads.refresh_increment(spark, parts["second"], grown, "b1", AS_OF, LOAD_TS)
+    finally:
+        loads.publish_gold = publish
+    results = loads.refresh_increment(spark, parts["second"], grown, "b1", AS_OF, LOAD_TS)
+    before = {layer: wh.current_batches(layer) for layer in ("bronze", "silver", "gold")}
+    assert loads.refresh_increment(spark, parts["second"], grown, "b1", AS_OF, LOAD_TS) == results
+    assert {layer: wh.current_batches(layer) for layer in before} == before
+
+    for layer, tables in loads.LAYER_TABLES.items():
+        for t in tables:
+            assert _without_load_date(wh.table(layer, t)) == _without_load_date(expected.table(layer, t)), (layer, t)
+    assert len(wh.audit_log("b1").collect()) == 15
+
+
+def test_failed_loads_are_logged_with_code_and_kept_rows(spark, scratch):
+    extracts, root = _extracts(spark, os.path.join(scratch, "src")), os.path.join(scratch, "wh")
+    loads.load_bronze(spark, extracts, root)
+    wh = Warehouse(spark, root)
+    wh.publish("bronze", "never-written", ["crmPrdInfo"])
+    with pytest.raises(LoadFailed):
+        loads.load_silver(spark, root, AS_OF, LOAD_TS)
+    # A text as the quantity, made up for this test.
+    broken = os.path.join(scratch, "broken")
+    for t in LOAD_ORDER[:3]:
+        df = read_raw(spark, data_dir("sf0.001"), t)
+        write_source_csv(df.withColumn("slsQuantity", F.lit("x")) if t == "crm_sales_details" else df, source_path(broken, t), t)
+    with pytest.raises(LoadFailed):
+        loads.load_bronze(spark, broken, root)
+    log = {(r["layer"], r["tableName"]): r for r in wh.failed_loads().collect()}
+    assert set(log) == {("silver", "crmPrdInfo"), ("bronze", "crm_sales_details")}
+    assert log["silver", "crmPrdInfo"]["errorCode"] == "42K03"
+    assert log["bronze", "crm_sales_details"]["errorCode"] == "KD001"
+    assert log["bronze", "crm_sales_details"]["rowsKept"] == wh.table("bronze", "crmSalesDetails").count()
+
+
+def test_line_breaks_within_quoted_fields(spark, scratch):
+    from brickyard.sources.csv import data_line_count
+
+    path = os.path.join(scratch, "cat.csv")
+    with open(path, "w") as f:
+        f.write('id,cat,subCat,maintenance\nA_B,"two\nlines, ""quoted""",x,Yes\nA_C,y,,No\n')
+    assert _rows(read_source_csv(spark, path, "erp_px_cat_g1v2")) == [("A_B", 'two\nlines, "quoted"', "x", "Yes"), ("A_C", "y", None, "No")]
+    assert data_line_count(spark, path) == 2
