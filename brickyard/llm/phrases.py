@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickyard.llm.marks import is_marked, key_marks
 from brickyard.llm.rows import sized
 from brickyard.llm.words import Words, mix, slices, words_of
 from brickyard.operators.materialize import Materialized, materialize
@@ -38,11 +39,16 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 _BREAK = np.isin(np.arange(256), list(BREAKS.encode()))
 _BLANK = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
 
-# Frequent phrases are marked by the low bits of their keys, in a table of 8 MB at every corpus size.
-_MARK_BITS = 26
+# Texts counted together, in bytes: their words fit into a processor's cache.
+_SLICE_BYTES = 1 << 20
+# Keys that a task remembers to have named.
+_NAMED_BITS = 20
+
+# Parts of the texts that are searched for the names of phrases, a power of two.
+_SHARES = 16
 
 # The first level of the top list is taken in so many parts of each language.
-_PARTS = 64
+_PARTS = 16
 
 
 def _keys(texts: pa.Array, seeds: np.ndarray, longest: int) -> tuple[Words, np.ndarray, list[np.ndarray]]:
@@ -70,7 +76,7 @@ def _keys(texts: pa.Array, seeds: np.ndarray, longest: int) -> tuple[Words, np.n
 def _count(longest: int):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch["text"]):
+            for start, stop in slices(batch["text"], limit=_SLICE_BYTES):
                 seeds = np.asarray(batch["seed"][start:stop]).view(np.uint64)
                 words, room, keys = _keys(batch["text"][start:stop], seeds, longest)
                 at, flow = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -81,27 +87,12 @@ def _count(longest: int):
                     found, first, which = np.unique(keys[length - 1][at], return_index=True, return_inverse=True)
                     at, flow = at[first], np.bincount(which, flow, len(found)).astype(np.int64)
                     yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": flow})
-                counts = np.diff(words.bounds)
-                yield pa.RecordBatch.from_pydict({"key": seeds.view(np.int64), "n": counts})
+                langs, which = np.unique(seeds, return_inverse=True)
+                yield pa.RecordBatch.from_pydict({"key": langs.view(np.int64), "n": np.bincount(which, np.diff(words.bounds)).astype(np.int64)})
 
     return counted
 
 
-def _marks(keys: DataFrame) -> np.ndarray:
-    """A bit for every value of the keys' low bits, set if a key has it."""
-    low = F.col("key").bitwiseAND(F.lit((1 << _MARK_BITS) - 1))
-    cells = keys.select(F.shiftright(low, 6).alias("cell"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bits"))
-    found = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    marks = np.zeros(1 << (_MARK_BITS - 6), np.uint64)
-    marks[np.asarray(found["cell"])] = np.asarray(found["bits"]).view(np.uint64)
-    return marks
-
-
-def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    low = keys & np.uint64((1 << _MARK_BITS) - 1)
-    return (marks[low >> np.uint64(6)] >> (low & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _spell(words: Words, at: np.ndarray, length: int) -> pa.Array:
     """The phrases of so many words that begin at these words, joined by one space."""
     solid = np.flatnonzero(~_BLANK[words.data])
@@ -111,20 +102,21 @@ def _spell(words: Words, at: np.ndarray, length: int) -> pa.Array:
 
 
 def _name(shared, longest: int):
-    """Every marked phrase of two words or more once a task, with the keys of the two parts that each cut gives."""
+    """Every marked phrase of two words or more, seldom twice in a task, with the keys of the two parts that each cut gives."""
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, seen = shared.value, np.zeros(0, np.uint64)
+        marks, last = shared.value, np.zeros(1 << _NAMED_BITS, np.uint64)
         for batch in batches:
-            for start, stop in slices(batch["text"]):
+            for start, stop in slices(batch["text"], limit=_SLICE_BYTES):
                 seeds = np.asarray(batch["seed"][start:stop]).view(np.uint64)
                 words, room, keys = _keys(batch["text"][start:stop], seeds, longest)
                 text = np.repeat(np.arange(stop - start), np.diff(words.bounds))
                 for length in range(2, longest + 1):
-                    at = np.flatnonzero((room >= length) & _marked(marks, keys[length - 1]))
+                    at = np.flatnonzero((room >= length) & is_marked(marks, keys[length - 1]))
                     found, first = np.unique(keys[length - 1][at], return_index=True)
-                    fresh = ~np.isin(found, seen, assume_unique=True)
-                    seen = np.union1d(seen, found)
+                    place = found & np.uint64((1 << _NAMED_BITS) - 1)
+                    fresh = last[place] != found
+                    last[place] = found
                     found, at = found[fresh], at[first[fresh]]
                     bounds = pa.array(np.arange(len(at) + 1, dtype=np.int32) * (length - 1))
                     left = np.stack([keys[k - 1][at] for k in range(1, length)], 1)
@@ -144,6 +136,26 @@ def _counted(keys: DataFrame, column: str, counts: Materialized, name: str) -> D
     return keys.join(sized(counts).toDF(column, name), column)
 
 
+def _named_phrases(texts: DataFrame, counts: Materialized, longest: int) -> DataFrame:
+    """``key, lang, phrase, left, right, a`` for every counted phrase of two words or more.
+
+    The texts are read in shares of doubling size, each for the phrases that
+    those before it didn't have.  So most phrases are found once or twice, not
+    in every task that meets them.
+    """
+    share = F.pmod(F.xxhash64("text"), F.lit(_SHARES))
+    context, found, left = texts.sparkSession.sparkContext, None, counts
+    for start in [0, *(1 << i for i in range(_SHARES.bit_length() - 1))]:
+        if found is not None:
+            left = materialize(counts.df.join(found.select("key"), "key", "left_anti"))
+        marks = context.broadcast(key_marks(left.df, "key"))
+        own = texts.where((share >= start) & (share < max(1, 2 * start)))
+        new = own.mapInArrow(_name(marks, longest), "key long, lang string, phrase string, left array<long>, right array<long>")
+        new = materialize(_counted(new, "key", left, "a").dropDuplicates(["key"])).df
+        found = new if found is None else found.unionByName(new)
+    return found
+
+
 def _passages(edges: DataFrame, counts: Materialized) -> DataFrame:
     """``key, head, passed``: for every longest phrase the first one of its unary path, and how many lie before it.
 
@@ -178,10 +190,9 @@ def rank_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int =
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("seed"))
     counted = texts.select("text", "seed").mapInArrow(_count(longest), "key long, n long")
-    counts = materialize(counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
-    marks = docs.sparkSession.sparkContext.broadcast(_marks(counts.df))
-    named = texts.mapInArrow(_name(marks, longest), "key long, lang string, phrase string, left array<long>, right array<long>")
-    named = materialize(_counted(named.dropDuplicates(["key"]), "key", counts, "a")).df
+    # Most runs of words are rare: summing them before the shuffle would cost more than it saves.
+    counts = materialize(counted.repartition("key").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
+    named = _named_phrases(texts, counts, longest)
 
     cuts = named.select("key", "a", F.posexplode(F.arrays_zip("left", "right")).alias("cut", "parts")).select("key", "a", "cut", "parts.*")
     cuts = _counted(_counted(cuts, "left", counts, "l"), "right", counts, "r")
