@@ -82,7 +82,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 {
                     "digest": digests.view(np.int64),
                     "doc_id": batch["doc_id"][first:last].take(pa.array(text)),
-                    "no": np.arange(len(starts), dtype=np.int32),
+                    "version": batch["version"][first:last].take(pa.array(text)),
+                    "no": (np.arange(len(starts)) - np.searchsorted(starts, offsets)[text]).astype(np.int32),
                     "start": (chars[starts] - chars[offsets[text]]).astype(np.int32),
                     "stop": (chars[stops] - chars[offsets[text]]).astype(np.int32),
                 }
@@ -95,16 +96,17 @@ def find_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     Positions are code points.  A passage counts if its whole repeated chunks
     have ``least_chars`` characters; it may be a whole document.  Documents
     that repeat nothing have no row, nor have those without id or text.
-    Repetitions within one document don't count.
+    Repetitions within one document don't count.  A row that occurs twice is
+    reported once; texts that share an id are searched each by itself.
     """
-    chunks = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    chunks = chunks.mapInArrow(_chunks, "digest long, doc_id long, no int, start int, stop int")
+    chunks = docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("version"), "text")
+    chunks = chunks.mapInArrow(_chunks, "digest long, doc_id long, version int, no int, start int, stop int")
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last").drop("last")
     repeated = chunks.join(shared, "digest").where("doc_id > first_doc_id")
-    run = F.col("no") - F.row_number().over(Window.partitionBy("doc_id").orderBy("no"))
-    passages = repeated.withColumn("run", run).groupBy("doc_id", "run")
+    run = F.col("no") - F.dense_rank().over(Window.partitionBy("doc_id", "version").orderBy("no"))
+    passages = repeated.withColumn("run", run).groupBy("doc_id", "version", "run")
     found = passages.agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min_by("first_doc_id", "no").alias("first_doc_id"))
-    return found.where(F.col("stop") - F.col("start") >= least_chars).drop("run")
+    return found.where(F.col("stop") - F.col("start") >= least_chars).drop("run", "version")
 
 
 def cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -104,6 +104,16 @@ def test_repeats_find_shared_passages(docs, made, empty):
     assert repeats.find_repeats(empty).count() == 0
 
 
+def test_repeats_of_rows_that_occur_twice(spark):
+    shared = " ".join(words(60, 1))
+    texts = [f"{' '.join(words(30, 10 + i))} {shared} {' '.join(words(30, 20 + i))}" for i in range(3)]
+    once = [(i, t) for i, t in enumerate(texts)]
+    # The second one again, and its id once more with another text.
+    twice = [*once, once[1], (1, " ".join(words(90, 5)))]
+    found = [sorted(map(tuple, repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect())) for rows in (once, twice)]
+    assert found[0] == found[1] and [r[0] for r in found[0]] == [1, 2]
+
+
 def test_secrets_match_patterns(spark, empty):
     # Invented credentials.
     key = "9fQz3LkX0vTb7RmW2yHc5NpJ8sDgE4uA"
