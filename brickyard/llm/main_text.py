@@ -173,9 +173,14 @@ def train_labeller(sample: list[list[Block]], pages: int = PRACTICE_PAGES, turns
 
 
 def fit_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Labeller:
-    """A labeller that learns from the texts of ``sample`` pages, the same ones each time."""
-    chosen = pages.where("html is not null").select(F.substring("html", 1, SAMPLE_CHARS).alias("html")).orderBy(F.xxhash64("html"), "html").limit(sample)
-    return train_labeller([blocks(row["html"]) for row in chosen.collect()])
+    """A labeller that learns from the texts of ``sample`` pages, the same ones each time.
+
+    They are chosen by a hash of id and url, so that only the chosen pages leave their tasks.
+    """
+    full = pages.where("html is not null").select(F.xxhash64("page_id", "url").alias("draw"), "html")
+    last = full.select("draw").orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
+    chosen = full.where(F.col("draw") <= last).select(F.substring("html", 1, SAMPLE_CHARS).alias("html")).limit(sample) if last is not None else full.limit(0)
+    return train_labeller([blocks(html) for html in sorted(row["html"] for row in chosen.collect())])
 
 
 def extract_main_text(pages: DataFrame, model: Labeller) -> DataFrame:
