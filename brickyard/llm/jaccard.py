@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.llm.components import connected_components
+from brickyard.llm.marks import is_marked, key_marks
 from brickyard.llm.rows import sized
 from brickyard.llm.words import mix, powers, shingles_of, slices, words_of
 from brickyard.operators.materialize import Materialized, materialize
@@ -106,9 +107,11 @@ def light_bound(sizes: dict[int, int], met: float, percent: int = PERCENT) -> in
     return min(range(LARGEST_LIGHT + 1), key=cost)
 
 
-def _listing(shared, bound: int, percent: int):
+def _listing(shared, bound: int, percent: int, wanted=None):
+    """The lists of all texts, or only their ``wanted`` tokens."""
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = shared.value
+        cells, marks = shared.value, wanted and wanted.value
         for batch in batches:
             for start, stop in slices(batch["text"]):
                 values, bounds = _sets(batch["text"][start:stop])
@@ -133,6 +136,8 @@ def _listing(shared, bound: int, percent: int):
                     who, times, needs = np.array(owners).T
                     node, n = _digests(values, bounds)[who], np.diff(bounds)[who]
                     columns = {"token": np.concatenate(tokens).view(np.int64), "node": np.repeat(node, times), "n": np.repeat(n, times).astype(np.int32), "need": np.repeat(needs, times).astype(np.int32), "place": np.concatenate(places)}
+                    if marks is not None:
+                        columns = {name: values[kept] for kept in [is_marked(marks, columns["token"].view(np.uint64))] for name, values in columns.items()}
                     yield pa.RecordBatch.from_pydict(columns)
 
     return listed
@@ -216,13 +221,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sizes = {r["n"]: r["count"] for r in nodes.groupBy(small.alias("n")).count().collect()}
     bound = light_bound(sizes, meetings / max(HASHES * sum(sizes.values()), 1), percent)
     cells = docs.sparkSession.sparkContext.broadcast(_cells(described))
-    lists = texts.mapInArrow(_listing(cells, bound, percent), "token long, node long, n int, need int, place int")
-    lists = lists.join(sized(groups), "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+
+    def listed(wanted=None) -> DataFrame:
+        lists = texts.mapInArrow(_listing(cells, bound, percent, wanted), "token long, node long, n int, need int, place int")
+        return lists.join(sized(groups), "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+
     # Lists within one group have no new links.
     early = F.col("place") < F.col("n") + F.col("need") - F.ceil(2 * F.col("n") * percent / (100 + percent))
-    between = lists.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(early).alias("early"))
-    between = between.where("low < high and early").select("token")
-    kept = materialize(lists.join(sized(materialize(between)), "token").distinct()).df
+    between = listed().groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(early).alias("early"))
+    between = materialize(between.where("low < high and early").select("token"))
+    wanted = docs.sparkSession.sparkContext.broadcast(key_marks(between.df, "token"))
+    kept = materialize(listed(wanted).join(sized(between), "token").distinct()).df
     a, b = (kept.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "need", "place", "group")]) for side in "ab")
     # Sets of these sizes must share so many shingles, and some of them stand before these places.
     overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
