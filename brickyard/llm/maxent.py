@@ -2,9 +2,10 @@
 
 The probability of a word is that of its class, given the words before it,
 times that of the word within its class.  Classes are the most frequent word
-beginnings.  The class is a softmax over the sum of weights of its context's
-features (the words and classes before it, adjacent or skipping some), which
-hash into a table that grows with the vocabulary.  Within a class, words count
+beginnings, in groups: first the group, then the class within it is a softmax
+over the sum of weights of the context's features (the words and classes
+before it, adjacent or skipping some).  So a token has a few weights to look
+up, not one for every class.  Features hash into a table that grows with the vocabulary.  Within a class, words count
 as often as the training texts have them, plus one.
 
 Words and weights are learned from all training texts.  Each task takes
@@ -31,8 +32,11 @@ from brickyard.llm.rows import row_key
 from brickyard.llm.words import Words, mix, slices, words_of
 from brickyard.operators.materialize import materialize
 
-CLASSES = 64  # the last holds all words with a rarer beginning
-END, START = CLASSES, CLASSES + 1
+SIDE = 8  # groups, and classes in each
+END, START = SIDE * SIDE - 1, SIDE * SIDE
+CLASSES = END  # of words; the last holds all words with a rarer beginning
+# Rows of weights for each feature: one for the groups, and one for the classes of each group.
+LEVELS = 1 + SIDE
 # Distinct words for each row of the table, and the rows of the smallest one.
 WORDS_PER_ROW = 16
 LEAST_ROWS = 1 << 12
@@ -42,7 +46,7 @@ ROUNDS = 3
 STEP_TOKENS = 16_384
 RATE = 0.3
 # Rows of the table that are averaged together, about 1 MB.
-BLOCK_ROWS = 1 << 12
+BLOCK_ROWS = 1 << 15
 
 
 @dataclass
@@ -63,14 +67,14 @@ def _beginnings(words: Words) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, stop in slices(batch["text"], limit=16 << 20):
+        for start, stop in slices(batch["text"]):
             words = words_of(batch["text"][start:stop])
             found, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "beginning": _beginnings(words)[first].astype(np.int32), "n": n})
 
 
 def table_rows(vocabulary: int) -> int:
-    """Rows of the weight table for so many distinct words."""
+    """Features that the weight table tells apart, for so many distinct words."""
     return max(LEAST_ROWS, vocabulary // WORDS_PER_ROW)
 
 
@@ -97,30 +101,38 @@ def _tokens(texts: pa.Array, classes: np.ndarray, table: int) -> tuple[Words, np
     return words, kind, features, bounds
 
 
-def _log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    total = weights[features[0]]
-    for rows in features[1:]:
-        total += weights[rows]
+def _levels(features: np.ndarray, kind: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For the groups and for the classes within the tokens' groups: the rows of the weights, and what is right."""
+    group, member = np.divmod(kind, SIDE)
+    rows = features * LEVELS
+    return [(rows, group), (rows + 1 + group, member)]
+
+
+def _log_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    total = weights.take(rows[0], axis=0)
+    for more in rows[1:]:
+        total += weights.take(more, axis=0)
     total -= total.max(1, keepdims=True)
     return total - np.log(np.exp(total).sum(1, keepdims=True))
 
 
 def _descend(weights: np.ndarray, seen: np.ndarray, times: np.ndarray, kind: np.ndarray, features: np.ndarray) -> None:
     """One gradient step on the given tokens; rows that have moved much move less."""
-    slope = np.exp(_log_probabilities(weights, features))
-    slope[np.arange(len(kind)), kind] -= 1
-    # Row 0 is in every context; the others' slopes are summed row by row.
-    rows = features[1:].ravel()
-    order = np.argsort(rows, kind="stable")
-    met, first, n = np.unique(rows[order], return_index=True, return_counts=True)
-    step = np.add.reduceat(slope[order % len(kind)], first, axis=0)
-    if met[0]:
-        met, n, step = np.r_[0, met], np.r_[0, n], np.vstack([np.zeros_like(step[:1]), step])
-    step[0] += slope.sum(0)
-    n[0] += len(kind)
-    times[met] += n
-    seen[met] += (step * step).sum(1)
-    weights[met] -= RATE * step / np.sqrt(seen[met, None])
+    levels = _levels(features, kind)
+    # Sorted by the rows of the second level, the slots are also sorted by those of the first.
+    slots = levels[1][0].ravel()
+    order = np.argsort(slots)
+    tokens = order % len(kind)
+    for rows, right in levels:
+        slope = np.exp(_log_probabilities(weights, rows))
+        slope[np.arange(len(kind)), right] -= 1
+        # The slopes are summed row by row.
+        rows = rows.ravel()[order]
+        first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+        met, step = rows[first], np.add.reduceat(slope.take(tokens, axis=0), first, axis=0)
+        times[met] += np.diff(first, append=len(rows))
+        seen[met] += (step * step).sum(1)
+        weights[met] -= RATE * step / np.sqrt(seen[met, None])
 
 
 def _average(parts: pd.DataFrame) -> pd.DataFrame:
@@ -148,7 +160,7 @@ def _train(texts: DataFrame, classes: np.ndarray, weights: np.ndarray) -> np.nda
                     if own is None:
                         kinds, own = shared.value[0], shared.value[1].copy()
                         seen, times = np.ones(len(own), np.float32), np.zeros(len(own), np.float32)
-                    _, kind, features, _ = _tokens(batch["text"][first:last], kinds, len(own))
+                    _, kind, features, _ = _tokens(batch["text"][first:last], kinds, len(own) // LEVELS)
                     for at in range(0, len(kind), STEP_TOKENS):
                         _descend(own, seen, times, kind[at : at + STEP_TOKENS], features[:, at : at + STEP_TOKENS])
             for block in range(0, 0 if own is None else len(own), BLOCK_ROWS):
@@ -174,11 +186,12 @@ def _score(shared):
         model = shared.value
         for batch in batches:
             for start, stop in slices(batch["text"]):
-                words, kind, features, bounds = _tokens(batch["text"][start:stop], model.classes, len(model.weights))
-                chance = np.empty(len(kind))
+                words, kind, features, bounds = _tokens(batch["text"][start:stop], model.classes, len(model.weights) // LEVELS)
+                chance = np.zeros(len(kind))
                 for at in range(0, len(kind), STEP_TOKENS):
-                    own = kind[at : at + STEP_TOKENS]
-                    chance[at : at + STEP_TOKENS] = _log_probabilities(model.weights, features[:, at : at + STEP_TOKENS])[np.arange(len(own)), own]
+                    part = slice(at, at + STEP_TOKENS)
+                    for own, right in _levels(features[:, part], kind[part]):
+                        chance[part] += _log_probabilities(model.weights, own)[np.arange(len(right)), right]
                 by_class = np.add.reduceat(chance / math.log(10) - model.members[kind], bounds[:-1])
                 place = np.minimum(np.searchsorted(model.frequent, words.hashes), max(len(model.frequent) - 1, 0))
                 known = model.frequent[place] == words.hashes if len(model.frequent) else np.zeros(len(place), bool)
@@ -217,8 +230,9 @@ def score_documents(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Da
     sizes = np.bincount(kind, by_beginning["n"], CLASSES)
     # The end is the only member of its class.
     members = np.r_[np.log10(sizes + np.bincount(kind, by_beginning["words"], CLASSES) + 1), math.log10(trained + 1)]
-    weights = np.zeros((table_rows(vocabulary.rows), CLASSES + 1), np.float32)
-    weights[0] = np.log(np.r_[sizes, trained] + 1)
+    weights = np.zeros((table_rows(vocabulary.rows) * LEVELS, SIDE), np.float32)
+    all_sizes = (np.r_[sizes, trained] + 1).reshape(SIDE, SIDE)
+    weights[:LEVELS] = np.log(np.vstack([all_sizes.sum(1), all_sizes]))
     weights = _train(training, classes, weights)
 
     # The least count whose words are few enough to send everywhere.
