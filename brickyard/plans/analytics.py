@@ -100,3 +100,25 @@ def customer_segments_kmeans(rfm: DataFrame, k: int = 4, seed: int = 42, max_ite
     ranked = order.select("_cluster", F.row_number().over(Window.orderBy(F.desc("_spend"), "_cluster")).alias("_rank"))
     out = scored.join(F.broadcast(ranked), "_cluster")
     return out.select("cstId", "recencyDays", "orders", "totalSales", (F.col("_rank") - 1).cast("int").alias("segment"))
+
+
+def forecast_product_demand(sales: DataFrame, products: DataFrame, first_month: dt.date, months: int = 3, monthly_decay: float = 0.93) -> DataFrame:
+    """``productNumber, forecastMonth, forecastQuantity`` for ``months`` months from ``first_month``.
+
+    The forecast is each product's units a day, averaged from its first sale on,
+    times the days of the month.  A month weighs ``monthly_decay`` of the one
+    after it, so that lasting changes count and single months hardly do.  Lines
+    from ``first_month`` on are not used.
+    """
+    known = products.select("prdKey").where("prdKey is not null").distinct()
+    past = sales.where(F.col("slsOrderDt") < F.lit(first_month)).select("slsPrdKey", month_start("slsOrderDt").alias("month"), F.col("slsQuantity").cast("long").alias("units"))
+    start = F.lit(first_month)
+    weight = lambda month: F.pow(F.lit(monthly_decay), F.months_between(start, month))
+    days = lambda month: F.dayofmonth(F.last_day(month))
+    monthly = past.groupBy("slsPrdKey", "month").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+    per = monthly.groupBy("slsPrdKey").agg(F.sum(F.col("units") * weight(F.col("month"))).alias("units"), F.min("month").alias("since"))
+    span = F.sequence("since", F.add_months(start, -1), F.expr("interval 1 month"))
+    per_day = F.col("units") / F.aggregate(span, F.lit(0.0), lambda total, month: total + days(month) * weight(month))
+    ahead = F.explode(F.sequence(start, F.add_months(start, months - 1), F.expr("interval 1 month")))
+    rates = per.join(known, F.col("slsPrdKey") == F.col("prdKey"), "left_semi").select("slsPrdKey", F.greatest(per_day, F.lit(0.0)).alias("rate"), ahead.alias("forecastMonth"))
+    return rates.select(F.col("slsPrdKey").alias("productNumber"), "forecastMonth", (F.col("rate") * days(F.col("forecastMonth"))).alias("forecastQuantity"))

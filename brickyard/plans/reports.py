@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickyard.functions import rules as R
 from brickyard.operators.joins import left_lookup
 from brickyard.operators.keys import rank_desc_within
 from brickyard.operators.materialize import materialize
@@ -430,3 +431,27 @@ def products_bought_together(sales: DataFrame, products: DataFrame, block: int =
     total = F.broadcast(bought.agg(F.count_distinct("order").alias("total")))
     lift = F.col("ordersTogether").cast("double") * F.col("total") / (F.col("ordersA").cast("double") * F.col("ordersB"))
     return pairs.join(total).select("productA", "productB", "ordersTogether", "ordersA", "ordersB", lift.alias("lift"))
+
+
+def reconcile_sales_totals(raw_sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, product_count: int | None = None, customer_count: int | None = None) -> DataFrame:
+    """Per order month, what leads from the raw sales total to that of the fact.
+
+    ``repairChange`` comes from repaired amounts and ``repeatChange`` from lines
+    that match several dimension rows; ``unmatchedSales`` is what the fact holds
+    without a product or a customer.  NULL amounts count as 0.
+    """
+    repaired = R.repaired_sales("slsSales", "slsQuantity", "slsPrice").alias("repaired")
+    lines = R.parse_int_dates(raw_sales.select("slsOrderDt", "slsPrdKey", "slsCustId", F.col("slsSales").alias("raw"), repaired), ["slsOrderDt"])
+    products = product_rows.groupBy(F.col("productNumber").alias("_pn")).agg(F.count(F.lit(1)).alias("_products"))
+    customers = customer_rows.groupBy(F.col("customerId").alias("_cid")).agg(F.count(F.lit(1)).alias("_customers"))
+    found = left_lookup(lines, products, "slsPrdKey", "_pn", right_rows=product_count)
+    sums = [F.sum(F.coalesce(F.col(c).cast("long"), F.lit(0))).alias(c) for c in ("raw", "repaired")]
+    per_customer = found.groupBy(month_start("slsOrderDt").alias("orderMonth"), "slsCustId", "_products").agg(*sums)
+    found = left_lookup(per_customer, customers, "slsCustId", "_cid", right_rows=customer_count)
+    fact = F.col("repaired") * F.coalesce("_products", F.lit(1)) * F.coalesce("_customers", F.lit(1))
+    unmatched = F.when(F.col("_products").isNull() | F.col("_customers").isNull(), fact).otherwise(0)
+    totals = found.groupBy("orderMonth").agg(F.sum("raw").alias("rawSales"), F.sum("repaired").alias("repaired"), F.sum(fact).alias("factSales"), F.sum(unmatched).alias("unmatchedSales"))
+    return totals.select(
+        "orderMonth", "rawSales", (F.col("repaired") - F.col("rawSales")).alias("repairChange"),
+        (F.col("factSales") - F.col("repaired")).alias("repeatChange"), "factSales", "unmatchedSales",
+    )

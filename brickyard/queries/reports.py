@@ -11,6 +11,7 @@ from brickyard.operators.joins import left_lookup
 from brickyard.plans import reports as plan
 from brickyard.queries.common import LoadClock, raw, star
 from brickyard.queries.gold import GOLD_CTES
+from brickyard.queries.silver import date_sql
 
 AGG_SALES_MONTHLY_SQL = f"""
 WITH {GOLD_CTES},
@@ -316,3 +317,19 @@ def customer_first_category(spark: SparkSession, folder: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Products that share orders, with how much more often they do than by chance."""
     return plan.products_bought_together(raw(spark, folder, "crm_sales_details"), star(spark, folder).silver["crmPrdInfo"])
+
+
+RECONCILE_SALES_TOTALS_SQL = f"""WITH {GOLD_CTES},
+raw AS (SELECT CAST(date_trunc('month', {date_sql('slsOrderDt')}) AS DATE) AS orderMonth, sum(coalesce(slsSales, 0)) AS amount FROM crm_sales_details GROUP BY 1),
+clean AS (SELECT CAST(date_trunc('month', slsOrderDt) AS DATE) AS orderMonth, sum(coalesce(slsSales, 0)) AS amount FROM silver_sales GROUP BY 1),
+fact AS (SELECT CAST(date_trunc('month', orderDate) AS DATE) AS orderMonth, sum(coalesce(salesAmount, 0)) AS amount,
+                sum(CASE WHEN customerKey IS NULL OR productKey IS NULL THEN coalesce(salesAmount, 0) ELSE 0 END) AS unmatched FROM fact_sales GROUP BY 1)
+SELECT raw.orderMonth, CAST(raw.amount AS BIGINT) AS rawSales, CAST(clean.amount - raw.amount AS BIGINT) AS repairChange,
+       CAST(fact.amount - clean.amount AS BIGINT) AS repeatChange, CAST(fact.amount AS BIGINT) AS factSales, CAST(fact.unmatched AS BIGINT) AS unmatchedSales
+FROM raw JOIN clean ON raw.orderMonth IS NOT DISTINCT FROM clean.orderMonth JOIN fact ON raw.orderMonth IS NOT DISTINCT FROM fact.orderMonth"""
+
+
+def reconcile_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """What repairs, repeated dimension rows and missing matches do to each month's sales total."""
+    s = star(spark, folder, prepare=True)
+    return plan.reconcile_sales_totals(raw(spark, folder, "crm_sales_details"), s.product_rows, s.customer_rows, **s.counts())
