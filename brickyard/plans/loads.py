@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from brickyard.functions.rules import timestamp_ntz
 from brickyard.plans import gold, silver
 from brickyard.plans.warehouse import TableResult, Warehouse, new_batch_id
-from brickyard.sources.csv import read_source_csv, source_path
+from brickyard.sources.csv import broken_records, read_source_csv, sound_records, source_path
 from brickyard.sources.schemas import LOAD_ORDER, SOURCE_NAMES, SOURCE_SYSTEM, WAREHOUSE_NAMES
 
 SILVER_TABLES = [WAREHOUSE_NAMES[t] for t in LOAD_ORDER]
@@ -94,6 +95,25 @@ def load_bronze(
     return results
 
 
+QUARANTINE = "quarantine"
+
+
+def load_with_quarantine(spark: SparkSession, source_folder: str, root: str, run_id: str | None = None) -> list[TableResult]:
+    """Reload the six bronze tables from all sound records, and set the broken ones aside.
+
+    Broken records go to the bronze table ``quarantine`` with the reason and
+    their whole text.  It replaces that of the load before, and is published
+    together with the six tables or not at all.
+    """
+    wh = Warehouse(spark, root)
+    wh.init_layers({"bronze": bronze_schemas()})
+    frames = {WAREHOUSE_NAMES[t]: (lambda t=t: sound_records(spark, source_path(source_folder, t), t)) for t in LOAD_ORDER}
+    broken = lambda: reduce(DataFrame.unionByName, [broken_records(spark, source_path(source_folder, t), t) for t in LOAD_ORDER])
+    results = wh.write_layer("bronze", {**frames, QUARANTINE: broken}, run_id or uuid.uuid4().hex, names=SOURCE_NAMES, beside=[QUARANTINE])
+    wh.register_views("bronze")
+    return results
+
+
 def load_silver(spark: SparkSession, root: str, as_of: dt.date, load_ts: dt.datetime, run_id: str | None = None) -> list[TableResult]:
     """Rebuild the six silver tables from the published bronze layer, all or nothing."""
     wh = Warehouse(spark, root)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brickyard.sources.schemas import BRONZE_SCHEMAS, date_formats
 
@@ -51,6 +52,41 @@ def read_source_csv(spark: SparkSession, path: str, table: str, with_file_name:
     return df
 
 
+_RECORD = "_record"
+
+
+def _parsed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The extract's typed rows; ``_record`` holds the whole text of a broken record and is NULL for a sound one."""
+    schema = T.StructType([*BRONZE_SCHEMAS[table].fields, T.StructField(_RECORD, T.StringType())])
+    reader = spark.read.schema(schema).options(**_COMMON, **date_formats(table), nullValue=_NO_NULL_TOKEN, enforceSchema=True, columnPruning=False)
+    return reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=_RECORD, multiLine=has_line_breaks(spark, path)).csv(path)
+
+
+def sound_records(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The typed rows of all records with the right number of fields, each of which converts to its column's type."""
+    return _parsed(spark, path, table).where(F.col(_RECORD).isNull()).drop(_RECORD)
+
+
+def broken_records(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """All other records: ``tableName, firstField, fieldCount, columnName, fieldText, record``.
+
+    ``columnName`` and ``fieldText`` tell the leftmost field that doesn't
+    convert; they are NULL if the number of fields is wrong.
+    """
+    columns = BRONZE_SCHEMAS[table].fieldNames()
+    options = {**_COMMON, "header": "false", "nullValue": _NO_NULL_TOKEN}
+    texts = F.from_csv(_RECORD, F.lit(", ".join(f"{c} string" for c in columns)), options)
+    outside_quotes = F.regexp_replace(_RECORD, '"[^"]*"', "")
+    fields = (F.length(outside_quotes) - F.length(F.replace(outside_quotes, F.lit(","), F.lit(""))) + 1).cast("int")
+    failing = [F.when(F.col(f"_texts.{c}").isNotNull() & F.col(c).isNull(), F.struct(F.lit(c).alias("name"), F.col(f"_texts.{c}").alias("text"))) for c in columns]
+    broken = _parsed(spark, path, table).where(F.col(_RECORD).isNotNull()).withColumns({"_texts": texts, "fieldCount": fields})
+    found = broken.withColumn("_failing", F.when(F.col("fieldCount") == len(columns), F.coalesce(*failing)))
+    return found.select(
+        F.lit(table).alias("tableName"), F.nullif(F.col(f"_texts.{columns[0]}"), F.lit("")).alias("firstField"), "fieldCount",
+        F.col("_failing.name").alias("columnName"), F.col("_failing.text").alias("fieldText"), F.col(_RECORD).alias("record"),
+    )
+
+
 def write_source_csv(df: DataFrame, path: str, table: str, mode: str = "errorifexists") -> None:
     """Write a DataFrame in the extract format: NULL as an empty field, ``''`` as a quoted empty string."""
     df.write.mode(mode).options(**_COMMON, **date_formats(table)).option("emptyValue", '""').csv(path)
