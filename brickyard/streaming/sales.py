@@ -146,8 +146,8 @@ def stream_sales_quality_counts(spark: SparkSession, source: str, target: str, c
     return query
 
 
-def epoch_numbers(spark: SparkSession, target: str) -> list[int]:
-    """The epoch folders written under ``target``, from the file listing alone."""
+def epoch_folders(spark: SparkSession, target: str, pattern: str) -> set:
+    """What the groups of ``pattern`` match in the folders of the files under ``target``, from the file listing alone."""
     import re
 
     try:
@@ -155,9 +155,13 @@ def epoch_numbers(spark: SparkSession, target: str) -> list[int]:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    found = {int(m.group(1)) for f in files if (m := re.search(r"/epoch=(\d+)/", f))}
-    return sorted(found)
+        return set()
+    return {m.groups() for f in files if (m := re.search(f"/{pattern}/", f))}
+
+
+def epoch_numbers(spark: SparkSession, target: str) -> list[int]:
+    """The epochs written under ``target``."""
+    return sorted(int(epoch) for (epoch,) in epoch_folders(spark, target, r"epoch=(\d+)"))
 
 
 def latest_epoch(spark: SparkSession, target: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from brickyard.plans import silver
+from brickyard.sources.schemas import BRONZE_SCHEMAS
 from brickyard.streaming import customers, sales
 from brickyard.sources.tables import read_raw
 from tests.conftest import data_dir
@@ -64,6 +65,27 @@ def test_customer_upsert_replay_is_harmless(spark, scratch):
     assert _rows(got) == _rows(expected)
 
 
+def test_customer_upsert_writes_only_touched_buckets(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    day = dt.date(2024, 1, 1)
+
+    def arrive(rows, **kw):
+        records = [(i, f"CX{i}", name, "Lee", "S", "F", created) for i, name, created in rows]
+        spark.createDataFrame(records, BRONZE_SCHEMAS["crm_cust_info"]).coalesce(1).write.mode("append").parquet(src)
+        customers.upsert_silver_customers(spark, src, out, ckpt, **kw)
+        return customers.bucket_versions(spark, out)
+
+    first = arrive([(i, "old", day) for i in [*range(100), None]], buckets=8)
+    assert len(first) == 8
+    # One customer is renamed, one gets an older record; the number of buckets stays.
+    second = arrive([(7, "new", dt.date(2024, 2, 1))], buckets=5)
+    third = arrive([(7, "late", day)])
+    assert len(set(second.values()) - set(first.values())) == len(set(third.values()) - set(second.values())) == 1
+    rows = customers.current_silver_customers(spark, out, dt.datetime(2025, 1, 1)).collect()
+    assert len(rows) == 101 and {r["cstId"] for r in rows if r["cstFirstName"] != "old"} == {7}
+    assert [r["cstFirstName"] for r in rows if r["cstId"] == 7] == ["new"]
+
+
 def test_fact_stream_equals_batch_fact_and_replays_cleanly(spark, scratch):
     from brickyard.queries.common import star
 
