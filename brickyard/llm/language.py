@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brickyard.llm.words import slices, text_bytes
+from brickyard.llm.words import SLICE_BYTES, slices, text_bytes
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -197,9 +197,11 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float = SWITCH_P
     return pa.array(out, _LABELS)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY, text: str = "text") -> DataFrame:
     """All columns of ``docs`` but ``text``, then ``lang, score, known, spans`` for every row.
 
+    ``text`` may also name a field of a structure, such as ``doc.text``; the structure is then kept whole.
+
     The other columns may be any, also none; they shouldn't have these names.
 
     ``lang`` is ``und`` with score 0 if the text is null, has no letter or the
@@ -208,12 +210,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
+    first, _, field = text.partition(".")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = batch.drop_columns(["text"])
-            for start, stop in slices(batch["text"]):
-                texts = batch["text"][start:stop]
+            column = batch[first].field(field) if field else batch[first]
+            kept = batch if field else batch.drop_columns([first])
+            for start, stop in slices(column, limit=SLICE_BYTES // 4):
+                texts = column[start:stop]
                 if shared.value.names:
                     found = label_texts(texts, shared.value, penalty)
                 else:
@@ -221,5 +225,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
                 rows = kept.slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays([*rows.columns, *found.flatten()], names=[*rows.schema.names, *LABELS.names])
 
-    fields = [f for f in docs.schema if f.name != "text"] + LABELS.fields
+    fields = [f for f in docs.schema if field or f.name != first] + LABELS.fields
     return docs.mapInArrow(label, T.StructType(fields))
