@@ -30,11 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = fit_languages(docs.select("lang", "text"))
     if not model.names:
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
-    # Only ids and texts' hashes come back from the workers; the documents themselves stay with Spark.
-    found = identify_languages(docs.select(row_key().alias("row"), "text"), model)
-    kept = found.where((F.col("lang") != UNKNOWN) & (F.col("known") >= LEAST_LANGUAGE_SHARE)).select("row").distinct()
-    packed = docs.select(F.struct("*").alias("doc"), row_key().alias("row"))
-    return packed.join(sized(materialize(kept)), "row", "left_semi").select("doc.*")
+    found = identify_languages(docs.select(F.struct("*").alias("doc")), model, text="doc.text")
+    return found.where((F.col("lang") != UNKNOWN) & (F.col("known") >= LEAST_LANGUAGE_SHARE)).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
