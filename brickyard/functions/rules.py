@@ -127,16 +127,27 @@ def _div(a: Column, b: int) -> Column:
     return F.call_function("div", a, F.lit(b))
 
 
+def is_int_date(c: str | Column) -> Column:
+    """Whether an integer is a real ``yyyymmdd`` calendar date of the years 1000 to 9999; NULL for NULL.
+
+    Plain comparisons: several such tests in one stage stay small enough for
+    the JVM to compile.
+    """
+    c = col_of(c)
+    year, month_day, day = _div(c, 10000), c % 10000, c % 100
+    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    in_range = c.between(10_000_000, 99_999_999) & month_day.between(101, 1231) & day.between(1, 31)
+    return in_range & ~month_day.isin(230, 231, 431, 631, 931, 1131) & ((month_day != 229) | leap)
+
+
 def _calendar_date(c: Column) -> Column:
     """The date a positive 8-digit ``yyyymmdd`` integer names, or NULL when it names none.
 
     Integer arithmetic and ``make_date``: it gives the same answer as parsing
     the text with the pattern ``yyyyMMdd`` but stays inside generated code.
     """
-    year, month, day = _div(c, 10000).cast("int"), (_div(c, 100) % 100).cast("int"), (c % 100).cast("int")
-    in_range = c.between(10_000_000, 99_999_999) & month.between(1, 12) & (day >= 1)
-    first = F.make_date(F.when(in_range, year), F.when(in_range, month), F.lit(1))
-    return F.when(in_range & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
+    year = F.when(is_int_date(c), _div(c, 10000).cast("int"))
+    return F.make_date(year, (_div(c, 100) % 100).cast("int"), (c % 100).cast("int"))
 
 
 def parse_int_date(c: str | Column, strict: bool = False) -> Column:
@@ -187,7 +198,8 @@ def is_malformed_int_date(c: str | Column) -> Column:
 def is_impossible_int_date(c: str | Column) -> Column:
     """Eight characters long but no real ``yyyymmdd`` calendar date."""
     c = col_of(c)
-    return (F.length(c.cast("string")) == 8) & _calendar_date(c).isNull()
+    eight_long = c.between(10_000_000, 99_999_999) | c.between(-9_999_999, -1_000_000)
+    return eight_long & ~is_int_date(c)
 
 
 def int_divide(a: str | Column, b: str | Column) -> Column:

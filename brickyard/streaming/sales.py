@@ -118,9 +118,9 @@ def rule_violations(lines: DataFrame) -> DataFrame:
     """One row per (line, violated rule) of the running quality counts."""
     raw = lines.select(*BRONZE_SCHEMAS["crm_sales_details"].fieldNames())
     checks = {
-        "bad_order_date": R.parse_int_date("slsOrderDt").isNull(),
-        "bad_ship_date": R.parse_int_date("slsShipDt").isNull(),
-        "bad_due_date": R.parse_int_date("slsDueDt").isNull(),
+        "bad_order_date": ~F.coalesce(R.is_int_date("slsOrderDt"), F.lit(False)),
+        "bad_ship_date": ~F.coalesce(R.is_int_date("slsShipDt"), F.lit(False)),
+        "bad_due_date": ~F.coalesce(R.is_int_date("slsDueDt"), F.lit(False)),
         "order_after_ship": F.coalesce(F.col("slsOrderDt") > F.col("slsShipDt"), F.lit(False)),
         "inconsistent_measures": R.is_inconsistent_measures("slsSales", "slsQuantity", "slsPrice"),
         "null_customer": F.col("slsCustId").isNull(),

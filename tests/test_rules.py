@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from brickyard.functions import rules as R
+from brickyard.operators.materialize import materialize
+from brickyard.plans.checks import check_impossible_dates
+from brickyard.sources.schemas import BRONZE_SCHEMAS
+from brickyard.streaming.sales import rule_violations
 
 # (sales, quantity, price) -> (repaired sales, repaired price, still inconsistent after repair)
 SALES_REPAIR_CASES = [
@@ -148,3 +153,23 @@ def test_dataframe_cleansing_operators(spark):
     assert (row["name"], row["key"], row["cat"], row["cost"], row["cid"], row["lid"], row["country"], row["born"]) == (
         "Ann", "X1", "AA_BB", 0, "CX1", "CX1", "United States", None)
     assert len(out.columns) == 9
+
+
+def test_date_checks_of_order_lines_compile_to_small_methods(spark, capsys):
+    # The JVM never compiles a method of more than 8,000 bytes, and then runs it many times slower.
+    lines = spark.range(1).select(*[F.lit(1).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMAS["crm_sales_details"].fields])
+    lines = materialize(lines).df
+    for df in (check_impossible_dates(lines), rule_violations(lines)):
+        capsys.readouterr()
+        df.explain(mode="codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_is_int_date_knows_leap_days_and_month_ends(spark):
+    real = [20240229, 20000229, 10000101, 99991231, 20230430, 20231231]
+    unreal = [20230229, 19000229, 20230431, 20230230, 20231301, 20230100, 20230132, 20230001, 0, -2023010, 2023010, 202301011]
+    df = spark.createDataFrame([(v,) for v in [*real, *unreal, None]], "x int")
+    assert {r["x"] for r in df.where(R.is_int_date("x")).collect()} == set(real)
+    assert {r["x"] for r in df.where(~R.is_int_date("x")).collect()} == set(unreal)
+    assert {r["x"] for r in df.where(R.is_impossible_int_date("x")).collect()} == {v for v in unreal if len(str(v)) == 8}
