@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from brickyard.operators.joins import left_lookup, not_in
 from brickyard.operators.keys import dense_number, rank_desc_within
 from brickyard.operators.versions import derive_end_dates, latest_per_key
+from brickyard.operators.materialize import materialize
+from brickyard.plans.warehouse import Warehouse
 
 
 def _rows(df):
@@ -121,3 +123,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_stored_rows_are_compressed_with_zstd(spark, scratch):
+    Warehouse(spark, scratch).write_layer("bronze", {"t": spark.range(3)}, "run")
+    for stored in (materialize(spark.range(3)).df, Warehouse(spark, scratch).table("bronze", "t")):
+        assert all(".zstd." in name for name in stored.inputFiles())
