@@ -69,6 +69,24 @@ def test_lines_of_a_hot_customer_are_split_over_tasks(spark, scale_paths):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def test_frequent_and_missing_keys_are_dealt_over_tasks(spark, scale_paths):
+    # Half of these made-up lines have one key, a quarter none; the lookup holds that key twice.
+    lines = spark.range(8000).selectExpr("id", "case when id % 4 < 2 then 7 when id % 4 = 2 then id end as k")
+    names = spark.createDataFrame([(7, "a"), (7, "b"), (2, "c"), (None, "d")], "dk long, name string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = joins.left_lookup(lines, names, "k", "dk", right_rows=4, keys_from=lines)
+        assert found.columns == ["id", "k", "name"]
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    expected = [(i, n) for i in range(8000) for n in (("a", "b") if i % 4 < 2 else ("c",) if i == 2 else (None,))]
+    assert sorted(((r["id"], r["name"]) for r in rows), key=str) == sorted(expected, key=str)
+    for wanted in (7, None):
+        assert len({r["task"] for r in rows if r["k"] == wanted}) == 4
+
+
 def _explain(df, mode: str = "formatted") -> str:
     import contextlib
     import io
