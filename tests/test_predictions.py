@@ -6,9 +6,12 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+from pyspark.ml.recommendation import ALS
+
 from brickyard.plans.analytics import forecast_product_demand
 from brickyard.plans.extracts import compare_extracts
-from brickyard.plans.recommend import purchases, recommend_products
+from brickyard.plans.recommend import _highest, purchases, recommend_products
 from brickyard.queries import analytics
 from tests.compare import duck_rows
 from tests.conftest import data_dir
@@ -46,6 +49,25 @@ def test_purchases_of_known_products_only(spark):
     assert recommend_products(found.where("lines > 9")).collect() == []
 
 
+def test_highest_scores_are_those_of_a_full_sort():
+    scores = np.random.default_rng(3).integers(0, 9, (40, 30)).astype(np.float32)
+    scores[:, ::4] = -np.inf
+    scores[0] = -np.inf
+    scores[1, 2:] = -np.inf
+    for top in (1, 5, 50):
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :top]
+        expected = [(row, place) for row in range(40) for place in order[row] if np.isfinite(scores[row, place])]
+        assert list(zip(*_highest(scores, top))) == expected
+
+
+def test_factors_of_earlier_iterations_leave_the_disk(spark, monkeypatch):
+    intervals, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda self, *given: intervals.append(self.getCheckpointInterval()) or fit(self, *given))
+    bought = spark.createDataFrame([(1, "P", 1), (2, "P", 1), (2, "Q", 1)], "customerId long, productNumber string, lines long")
+    assert [(r["customerId"], r["productNumber"]) for r in recommend_products(bought, rank=2).collect()] == [(1, "Q")]
+    assert intervals == [1] and spark.sparkContext.getCheckpointDir()
+
+
 def test_forecast_uses_earlier_lines_only(spark):
     day = dt.date
     lines = [("P", day(2024, 1, 5), 31), ("P", day(2024, 2, 5), 29), ("P", day(2024, 3, 1), 900), ("Q", day(2024, 2, 1), None), ("R", None, 5), ("S", day(2024, 2, 1), -4), ("T", day(2024, 2, 1), 1)]
