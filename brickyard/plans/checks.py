@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from brickyard.functions import rules as R
 from brickyard.operators import quality as Q
-from brickyard.operators.joins import left_lookup, not_in, rows_missing_any
+from brickyard.operators.joins import MAX_BROADCAST_BYTES, estimated_bytes, left_lookup, not_in, rows_missing_any
+from brickyard.operators.materialize import materialize
 
 SALES_COLUMNS = ["slsOrdNum", "slsPrdKey", "slsCustId", "slsOrderDt", "slsShipDt", "slsDueDt", "slsSales", "slsQuantity", "slsPrice"]
 DATE_COLUMNS = ["slsOrderDt", "slsShipDt", "slsDueDt"]
@@ -175,9 +176,19 @@ def check_impossible_dates(raw_sales: DataFrame) -> DataFrame:
 
 
 def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
-    """Raw order lines repeated exactly, all nine columns compared with NULL equal to NULL."""
-    counted = raw_sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.where(F.col("copies") > 1)
+    """Raw order lines repeated exactly, all nine columns compared with NULL equal to NULL.
+
+    Lines are first counted by a hash, which takes far less memory and shuffles
+    less than whole lines.  Only lines whose hash repeats are then compared in full.
+    """
+    hashed = raw_sales.select(F.xxhash64(*SALES_COLUMNS).alias("_hash"), *SALES_COLUMNS)
+    repeated = materialize(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1").select("_hash"))
+    hashes = repeated.df
+    if estimated_bytes(hashes, repeated.rows) <= MAX_BROADCAST_BYTES:
+        hashes = F.broadcast(hashes)
+    # With the hash among the keys, lines that the join has shuffled by it stay where they are.
+    counted = hashed.join(hashes, "_hash", "left_semi").groupBy("_hash", *SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") > 1).drop("_hash")
 
 
 def _string_columns(df: DataFrame) -> list[str]:

@@ -59,3 +59,14 @@ def test_birth_date_range_and_sales_date_order(spark):
         "slsSales int, slsQuantity int, slsPrice int",
     )
     assert sorted(r["slsOrdNum"] for r in checks.check_sales_date_order(lines).collect()) == ["SO1", "SO2"]
+
+
+def test_only_lines_with_a_repeated_hash_are_compared_in_full(spark, capsys):
+    schema = "slsOrdNum string, slsPrdKey string, slsCustId int, slsOrderDt int, slsShipDt int, slsDueDt int, slsSales int, slsQuantity int, slsPrice int"
+    twice, missing = ("A", "P", 1, 2, 3, 4, 5, 6, 7), (None,) * 9
+    # The last two lines differ, but share a hash, because it leaves out NULLs.
+    other = [("A", "P", 1, 2, 3, 4, 5, 6, 8), ("B", "P", 9, None, 3, 4, 5, 6, 7), ("B", "P", None, 9, 3, 4, 5, 6, 7)]
+    found = checks.duplicate_sales_lines(spark.createDataFrame([twice, missing, *other, missing, twice, missing], schema))
+    assert sorted((tuple(r) for r in found.collect()), key=str) == [(*twice, 2), (*missing, 3)]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
