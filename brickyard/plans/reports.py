@@ -222,6 +222,29 @@ def _monthly_trend(monthly: DataFrame) -> DataFrame:
     )
 
 
+# Lines without an order number are dealt into so many parts.
+ORDERLESS_PARTS = 64
+
+
+def totals_per_key(fact: DataFrame, key: str, dates: bool = False) -> DataFrame:
+    """Sales, units and distinct orders of every ``key`` that isn't NULL, with ``dates`` also its first and last order date.
+
+    Nearly every line has its own pair of key and order, so summing pairs next
+    to the scan would fill a task's memory without saving rows.  The lines are
+    dealt out by pair first: each task then holds its share of the pairs only.
+    """
+    orderless = F.when(F.col("orderNumber").isNull(), F.pmod(F.xxhash64(*fact.columns), F.lit(ORDERLESS_PARTS)).cast("int")).otherwise(0)
+    pair = [key, "orderNumber", "_part"]
+    lines = fact.where(F.col(key).isNotNull()).withColumn("_part", orderless)
+    lines = lines.select(*pair, "salesAmount", "quantity", *["orderDate"] * dates).repartition(*pair)
+    sums = {"totalSales": "salesAmount", "totalQuantity": "quantity"}
+    ends = {"firstOrderDate": F.min, "lastOrderDate": F.max} if dates else {}
+    per_order = lines.groupBy(*pair).agg(*[F.sum(c).alias(name) for name, c in sums.items()], *[end("orderDate").alias(name) for name, end in ends.items()])
+    return per_order.groupBy(key).agg(
+        F.count("orderNumber").alias("orders"), *[F.sum(name).alias(name) for name in sums], *[end(name).alias(name) for name, end in ends.items()]
+    )
+
+
 def report_customer_orders(fact: DataFrame, dim_customer: DataFrame, customer_count: int | None = None) -> DataFrame:
     """Orders, spend, units and first and last order per customer key.
 
@@ -260,11 +283,7 @@ def product_performance(fact: DataFrame, dim_products: DataFrame, product_count:
     Cost is constant per product row, so total cost is cost times the summed
     quantity; the fact is aggregated per key before meeting the dimension.
     """
-    per = fact.where(F.col("productKey").isNotNull()).groupBy("productKey").agg(
-        F.sum("salesAmount").cast("long").alias("totalSales"),
-        F.sum("quantity").cast("long").alias("totalQuantity"),
-        F.count_distinct("orderNumber").cast("long").alias("orders"),
-    )
+    per = totals_per_key(fact, "productKey")
     d = dim_products.select(F.col("productKey").alias("_pk"), "productNumber", "productName", "category", "cost")
     joined = left_lookup(per, d, "productKey", "_pk", right_rows=product_count)
     total_cost = (F.col("cost").cast("long") * F.col("totalQuantity")).alias("totalCost")

@@ -6,11 +6,14 @@ over many ranges.  Results must still equal the SQL statements.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from brickyard.operators import joins
 from brickyard.operators.materialize import materialize
+from brickyard.plans import reports as report_plans
 from brickyard.queries import checks, gold, reports, silver
 from tests.compare import diff
 from tests.conftest import data_dir
@@ -87,6 +90,22 @@ def test_frequent_and_missing_keys_are_dealt_over_tasks(spark, scale_paths):
         assert len({r["task"] for r in rows if r["k"] == wanted}) == 4
 
 
+@pytest.mark.parametrize("key,dates", [("productKey", False), ("customerKey", True)])
+def test_orders_are_counted_after_lines_are_dealt_out(spark, key, dates):
+    # Made-up lines: two for each of 500 orders, 100 without an order number, and 10 without the key.
+    numbered = "'SO' || id % 500"
+    lines = spark.range(1110).selectExpr(
+        f"case when id < 1000 then {numbered} when id >= 1100 then 'SO1' end as orderNumber", f"case when id < 1100 then id % 2 end as {key}",
+        "date_add(date'2024-01-01', cast(id % 500 as int)) as orderDate", "cast(3 as int) as salesAmount", "case when id % 2 = 0 then 1 end as quantity",
+    )
+    found = report_plans.totals_per_key(lines, key, dates)
+    ends = [(dt.date(2024, 1, 1) + dt.timedelta(a), dt.date(2024, 1, 1) + dt.timedelta(b)) for a, b in ((0, 498), (1, 499))]
+    expected = [(0, 250, 1650, 550, *ends[0] * dates), (1, 250, 1650, None, *ends[1] * dates)]
+    assert sorted(tuple(r) for r in found.collect()) == expected
+    before_first_shuffle = _explain(found, "simple").rsplit("Exchange", 1)[1]
+    assert "Range" in before_first_shuffle and "Aggregate" not in before_first_shuffle
+
+
 def _explain(df, mode: str = "formatted") -> str:
     import contextlib
     import io
