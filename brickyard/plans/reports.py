@@ -251,13 +251,7 @@ def report_customer_orders(fact: DataFrame, dim_customer: DataFrame, customer_co
     The fact is aggregated per key first; only the small per-customer result
     meets the dimension.
     """
-    per = fact.where(F.col("customerKey").isNotNull()).groupBy("customerKey").agg(
-        F.count_distinct("orderNumber").cast("long").alias("orders"),
-        F.sum("salesAmount").cast("long").alias("totalSales"),
-        F.sum("quantity").cast("long").alias("totalQuantity"),
-        F.min("orderDate").alias("firstOrderDate"),
-        F.max("orderDate").alias("lastOrderDate"),
-    )
+    per = totals_per_key(fact, "customerKey", dates=True)
     d = dim_customer.select(F.col("customerKey").alias("_ck"), "customerId", "customerNumber")
     joined = left_lookup(per, d, "customerKey", "_ck", right_rows=customer_count)
     return joined.select(
